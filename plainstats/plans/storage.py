@@ -1,0 +1,34 @@
+"""Where jobs put their results and where lineage is cut.
+
+Jobs that write results and iterative computations need a folder every
+executor can reach. That folder is the one the cluster names in
+``spark.checkpoint.dir``; it is read from the session and never invented here.
+"""
+
+from __future__ import annotations
+
+import os
+import uuid
+
+from pyspark.sql import SparkSession
+
+
+def shared_dir(spark: SparkSession) -> str:
+    """The cluster's shared folder, from ``spark.checkpoint.dir``.
+
+    Raises when the session names none: a machine-local folder would not be
+    visible to the executors of a cluster.
+    """
+    configured = spark.conf.get("spark.checkpoint.dir", None)
+    if not configured:
+        configured = spark.sparkContext.getCheckpointDir()
+    if not configured:
+        raise RuntimeError(
+            "spark.checkpoint.dir is not set; set it to a folder shared by all executors"
+        )
+    return configured
+
+
+def job_dir(spark: SparkSession, name: str) -> str:
+    """A new, unique folder for one run of job ``name`` under the shared folder."""
+    return os.path.join(shared_dir(spark), "plainstats", f"{name}-{uuid.uuid4().hex}")
