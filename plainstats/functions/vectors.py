@@ -1,15 +1,13 @@
 """Column expressions for fixed-width numeric vectors (``ARRAY<DOUBLE>``).
 
-Everything is written element by element for a width known when the plan is
-built, so Spark compiles it into plain arithmetic inside whole-stage code
+Checks are written element by element for a width known when the plan is
+built, so Spark compiles them into plain comparisons inside whole-stage code
 generation instead of interpreting higher-order array functions per row.
 """
 
 from __future__ import annotations
 
-from collections.abc import Sequence
 from functools import reduce
-from operator import add
 
 from pyspark.sql import Column
 from pyspark.sql import functions as F
@@ -52,21 +50,3 @@ def reject_reason(vector: str | Column, width: int = POINT_WIDTH) -> Column:
 def is_valid(vector: str | Column, width: int = POINT_WIDTH) -> Column:
     """True for a non-null vector of exactly ``width`` finite, non-null elements."""
     return reject_reason(vector, width).isNull()
-
-
-def squared_distance(xs: Sequence[Column], centre: Sequence[float]) -> Column:
-    """Squared Euclidean distance from element columns ``xs`` to a fixed centre.
-
-    Terms are added in element order.
-    """
-    terms = [(x - F.lit(float(c))) * (x - F.lit(float(c))) for x, c in zip(xs, centre)]
-    return reduce(add, terms)
-
-
-def first_min_index(values: Sequence[Column]) -> tuple[Column, Column]:
-    """``(index, value)`` of the smallest of ``values``; the lowest index wins ties."""
-    if len(values) == 1:
-        return F.lit(0), values[0]
-    best = F.least(*values)
-    index = F.coalesce(*[F.when(v == best, F.lit(j)) for j, v in enumerate(values)])
-    return index, best

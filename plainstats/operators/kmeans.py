@@ -1,13 +1,14 @@
 """k-means clustering (Lloyd's algorithm) on DataFrames, for many centre sets at once.
 
-Points stay on the executors. Centres are few (``k`` vectors per set), so they
-travel inside the plan as literals: every pass compiles the distances to the
-current centres into plain arithmetic, assigns each point to its nearest
-centre (the lowest cluster index wins ties), and aggregates per-cluster sums
-and counts with a partial aggregate. Only those sums, ``k`` rows per set,
-come back to the driver, which computes the new centres and the shift. The
-next pass starts again from the cached points, so the plan does not grow with
-the number of passes.
+Points stay on the executors. Centres are few (``k`` vectors per set, checked
+against a bound), so they travel to the tasks with the function that uses
+them. Inside each task, a batch of points arrives through Arrow and NumPy
+computes the squared distance to every centre, keeps the nearest (the lowest
+cluster index wins ties), and adds the batch's points into per-cluster sums
+and counts. Only those partial sums, ``k`` rows per set and batch, go through
+the shuffle; Spark adds them up per cluster. The driver receives ``k`` rows per
+set, computes the new centres and the shift, and starts the next pass from
+the cached points, so the plan does not grow with the number of passes.
 
 A pass moves each centre that received points to their mean; a centre that
 received none stays. The pass's shift is the sum over moved centres of the
@@ -17,31 +18,24 @@ threshold, at least once and at most ``max_iter`` times.
 
 from __future__ import annotations
 
-from collections.abc import Mapping, Sequence
+from collections.abc import Iterator, Mapping, Sequence
 from dataclasses import dataclass, field
 
-from pyspark.sql import Column, DataFrame, SparkSession, Window
+import numpy as np
+import pandas as pd
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
-from pyspark.sql import types as T
 
-from plainstats.functions.vectors import element, first_min_index, squared_distance
+from plainstats.functions.vectors import element
 
-# Centres are compiled into the plan; this bounds the number of distance terms
-# (centres times width, summed over the sets) that one plan may hold.
-MAX_CENTRE_TERMS = 50_000
+# Bound on the centre coordinates (centres times width, summed over the sets)
+# shipped to every task and held by the driver.
+MAX_CENTRE_TERMS = 1_000_000
 
 CentreSets = Mapping[str, Sequence[Sequence[float]]]
 
-CENTRE_SCHEMA = T.StructType(
-    [
-        T.StructField("model", T.StringType()),
-        T.StructField("cluster", T.IntegerType()),
-        T.StructField("centroid", T.ArrayType(T.DoubleType())),
-    ]
-)
-
 
-def load_centre_sets(centres: DataFrame, max_rows: int = 10_000) -> dict[str, list[list[float]]]:
+def load_centre_sets(centres: DataFrame, max_rows: int = 100_000) -> dict[str, list[list[float]]]:
     """Read ``model, cluster, centroid`` rows into ``{model: [centre, ...]}``.
 
     Cluster indexes must run 0..k-1 within a model. The table is checked to
@@ -58,6 +52,7 @@ def load_centre_sets(centres: DataFrame, max_rows: int = 10_000) -> dict[str, li
         if sorted(by_index) != list(range(len(by_index))):
             raise ValueError(f"clusters of {model!r} are not numbered 0..k-1")
         out[model] = [by_index[j] for j in range(len(by_index))]
+    _check_size(out)
     return out
 
 
@@ -74,52 +69,92 @@ def _width(sets: CentreSets) -> int:
     return widths.pop()
 
 
+def _x_names(width: int) -> list[str]:
+    return [f"_x{i}" for i in range(width)]
+
+
 def with_elements(points: DataFrame, width: int, features: str = "features") -> DataFrame:
-    """Points with their coordinates as columns ``_x0 .. _x{width-1}``."""
-    return points.select("*", *[element(features, i).alias(f"_x{i}") for i in range(width)])
+    """Points with their coordinates as double columns ``_x0 .. _x{width-1}``."""
+    return points.select("*", *[element(features, i).alias(n) for i, n in enumerate(_x_names(width))])
 
 
-def _xs(width: int) -> list[Column]:
-    return [F.col(f"_x{i}") for i in range(width)]
+def nearest(x: np.ndarray, centres: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    """Index of, and squared distance to, the nearest centre for each row of ``x``.
+
+    Squares are added in coordinate order; ``argmin`` keeps the first
+    (lowest) index among equal distances.
+    """
+    dist = np.zeros((x.shape[0], centres.shape[0]))
+    for i in range(x.shape[1]):
+        diff = x[:, i : i + 1] - centres[None, :, i]
+        dist += diff * diff
+    index = dist.argmin(axis=1) if centres.shape[0] else np.zeros(x.shape[0], dtype=int)
+    return index, dist[np.arange(x.shape[0]), index]
 
 
-def _assignments(points_x: DataFrame, sets: CentreSets, keep: Sequence[str]) -> DataFrame:
-    """One row per point and centre set: ``*keep, _x*, model, cluster, sq_distance``."""
+def _matrices(sets: CentreSets) -> list[tuple[str, np.ndarray]]:
     _check_size(sets)
-    width = _width(sets)
-    xs = _xs(width)
-    dist_cols = {}
-    for m, (model, centres) in enumerate(sets.items()):
-        for j, c in enumerate(centres):
-            dist_cols[f"_d{m}_{j}"] = squared_distance(xs, c)
-    # Distances in their own projection, so each is computed once per row.
-    dists = points_x.select(*keep, *xs, *[v.alias(k) for k, v in dist_cols.items()])
-    per_model = []
-    for m, (model, centres) in enumerate(sets.items()):
-        index, best = first_min_index([F.col(f"_d{m}_{j}") for j in range(len(centres))])
-        per_model.append(
-            F.struct(
-                F.lit(model).alias("model"),
-                index.cast("int").alias("cluster"),
-                best.alias("sq_distance"),
-            )
-        )
-    return dists.select(*keep, *xs, F.inline(F.array(*per_model)))
+    return [(model, np.asarray(cs, dtype=float)) for model, cs in sets.items()]
 
 
 def assign(points: DataFrame, sets: CentreSets, id_col: str = "point_id", features: str = "features") -> DataFrame:
     """Nearest centre of every point in every set: ``point_id, model, cluster, sq_distance``."""
     width = _width(sets)
-    return _assignments(with_elements(points, width, features), sets, keep=[id_col]).select(
-        id_col, "model", "cluster", "sq_distance"
-    )
+    names = _x_names(width)
+    mats = _matrices(sets)
+
+    def label(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
+        for batch in batches:
+            x = batch[names].to_numpy(dtype=float)
+            for model, centres in mats:
+                index, dist = nearest(x, centres)
+                yield pd.DataFrame(
+                    {id_col: batch[id_col].to_numpy(), "model": model,
+                     "cluster": index.astype("int32"), "sq_distance": dist}
+                )
+
+    schema = f"{id_col} bigint, model string, cluster int, sq_distance double"
+    return with_elements(points.select(id_col, features), width, features).select(id_col, *names).mapInPandas(label, schema)
+
 
+def partial_sums(points_x: DataFrame, sets: CentreSets, width: int) -> DataFrame:
+    """Per set and cluster: points, coordinate sums and squared distances.
 
-def _sums(points_x: DataFrame, sets: CentreSets, width: int) -> DataFrame:
-    assigned = _assignments(points_x, sets, keep=[])
-    return assigned.groupBy("model", "cluster").agg(
-        F.count(F.lit(1)).alias("n"),
-        *[F.sum(f"_x{i}").alias(f"_s{i}") for i in range(width)],
+    Each batch is reduced in the task to at most ``k`` rows per set before the
+    shuffle. Returns ``model, cluster, n, _s0.., cost``; only clusters that
+    received points appear.
+    """
+    names = _x_names(width)
+    mats = _matrices(sets)
+
+    def reduce_batches(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
+        for batch in batches:
+            x = batch[names].to_numpy(dtype=float)
+            if not len(x):
+                continue
+            for model, centres in mats:
+                index, dist = nearest(x, centres)
+                k = centres.shape[0]
+                counts = np.bincount(index, minlength=k)
+                sums = np.zeros((k, width))
+                np.add.at(sums, index, x)
+                costs = np.bincount(index, weights=dist, minlength=k)
+                hit = np.nonzero(counts)[0]
+                frame = {"model": model, "cluster": hit.astype("int32"), "n": counts[hit].astype("int64")}
+                frame.update({f"_s{i}": sums[hit, i] for i in range(width)})
+                frame["cost"] = costs[hit]
+                yield pd.DataFrame(frame)
+
+    schema = "model string, cluster int, n bigint, " + ", ".join(f"_s{i} double" for i in range(width)) + ", cost double"
+    return (
+        points_x.select(*names)
+        .mapInPandas(reduce_batches, schema)
+        .groupBy("model", "cluster")
+        .agg(
+            F.sum("n").alias("n"),
+            *[F.sum(f"_s{i}").alias(f"_s{i}") for i in range(width)],
+            F.sum("cost").alias("cost"),
+        )
     )
 
 
@@ -129,17 +164,15 @@ def cluster_sums(points: DataFrame, sets: CentreSets, features: str = "features"
     Only clusters that receive at least one point appear.
     """
     width = _width(sets)
-    sums = _sums(with_elements(points.select(features), width, features), sets, width)
+    sums = partial_sums(with_elements(points.select(features), width, features), sets, width)
     return sums.select("model", "cluster", "n", F.array(*[F.col(f"_s{i}") for i in range(width)]).alias("total"))
 
 
 def cost(points: DataFrame, sets: CentreSets, features: str = "features") -> DataFrame:
     """Points and total squared distance to the nearest centre per set: ``model, n_points, cost``."""
     width = _width(sets)
-    assigned = _assignments(with_elements(points.select(features), width, features), sets, keep=[])
-    return assigned.groupBy("model").agg(
-        F.count(F.lit(1)).alias("n_points"), F.sum("sq_distance").alias("cost")
-    )
+    sums = partial_sums(with_elements(points.select(features), width, features), sets, width)
+    return sums.groupBy("model").agg(F.sum("n").alias("n_points"), F.sum("cost").alias("cost"))
 
 
 @dataclass
@@ -182,12 +215,12 @@ def lloyd(
         model: ModelResult(centres=[list(map(float, c)) for c in cs], sizes=[0] * len(cs))
         for model, cs in sets.items()
     }
-    points_x = with_elements(points.select(features), width, features).select(*_xs(width)).persist()
+    points_x = with_elements(points.select(features), width, features).select(*_x_names(width)).persist()
     try:
         active = [m for m in results if max_iter > 0]
         while active:
             current = {m: results[m].centres for m in active}
-            rows = _sums(points_x, current, width).collect()
+            rows = partial_sums(points_x, current, width).collect()
             by_model: dict[str, dict[int, tuple[int, list[float]]]] = {m: {} for m in active}
             for r in rows:
                 by_model[r["model"]][int(r["cluster"])] = (
