@@ -45,12 +45,12 @@ MERGE_CUTOFFS = ("2026-11-15T00:00:00Z", "2027-02-01T00:00:00Z")
 def run_word_count(lines: DataFrame, output: str, max_length: int | None = None) -> None:
     """Count tokens per source and write them partitioned by source."""
     counts = words.word_counts(tokens(lines), max_length=max_length)
-    write_by_source(counts, output)
+    write_by_source(counts, output, order=("word",))
 
 
 def run_avg_word_length(lines: DataFrame, output: str) -> None:
     """Mean token length by initial per source, written partitioned by source."""
-    write_by_source(words.avg_length_by_initial(tokens(lines)), output)
+    write_by_source(words.avg_length_by_initial(tokens(lines)), output, order=("initial",))
 
 
 def _text_job(spark: SparkSession, tables_dir: str, name: str) -> tuple[DataFrame, str]:
@@ -85,7 +85,7 @@ def token_table_job(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Write every token occurrence partitioned by source; read it back."""
     lines, out = _text_job(spark, tables_dir, "token_table")
     path = os.path.join(out, "tokens")
-    write_by_source(token_occurrences(lines), path)
+    write_by_source(token_occurrences(lines), path, order=("line_no", "pos"))
     return read_by_source(spark, path, TOKEN_SCHEMA).select(
         "source", "line_no", "pos", "word", "initial", "word_length"
     )
@@ -95,7 +95,7 @@ def text_lines_dedup_job(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Land every line once, partitioned by source; read it back."""
     lines, out = _text_job(spark, tables_dir, "text_lines")
     path = os.path.join(out, "lines")
-    write_by_source(distinct_lines(lines, ("text", "written_at", "arrived_at")), path)
+    write_by_source(distinct_lines(lines, ("text", "written_at", "arrived_at")), path, order=("line_no",))
     return read_by_source(spark, path, LINE_SCHEMA).select(
         "source", "line_no", "text", "written_at", "arrived_at"
     )

@@ -54,8 +54,19 @@ def read_text_dir(spark: SparkSession, path: str) -> DataFrame:
     )
 
 
-def write_by_source(df: DataFrame, path: str, fmt: str = "parquet") -> None:
-    """Write ``df`` partitioned by ``source``, replacing only the sources it holds."""
+def write_by_source(
+    df: DataFrame, path: str, fmt: str = "parquet", order: tuple[str, ...] = ()
+) -> None:
+    """Write ``df`` partitioned by ``source``, replacing only the sources it holds.
+
+    With ``order``, rows are first range-partitioned on ``(source, *order)``:
+    each task then writes one contiguous range, so a source's rows land in a
+    few files sorted by ``order`` instead of one small file per task and
+    source, and a source holding a large share of the rows is still split
+    over several tasks.
+    """
+    if order:
+        df = df.repartitionByRange("source", *order)
     (
         df.write.mode("overwrite")
         .option("partitionOverwriteMode", "dynamic")

@@ -61,7 +61,10 @@ def tokens(
     """
     if dedup:
         lines = distinct_lines(lines, [c for c in (*by, text) if c not in LINE_KEY])
-    return lines.select(*by, F.explode(split_words(text)).alias("word")).where(
+    # explode_outer: a plain explode lets the optimizer infer a filter on the
+    # split array and push it below the deduplication, splitting every line
+    # twice. Null and empty pieces are dropped by the filter either way.
+    return lines.select(*by, F.explode_outer(split_words(text)).alias("word")).where(
         F.col("word") != ""
     )
 
@@ -82,7 +85,7 @@ def token_occurrences(lines: DataFrame, dedup: bool = True) -> DataFrame:
         "source",
         "line_no",
         F.when(F.get("parts", 0) == "", 0).otherwise(1).alias("shift"),
-        F.posexplode("parts").alias("idx", "word"),
+        F.posexplode_outer("parts").alias("idx", "word"),
     )
     return parts.where(F.col("word") != "").select(
         "source",
