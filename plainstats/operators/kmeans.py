@@ -280,3 +280,12 @@ def seed_sample(points: DataFrame, k: int, seed: int = 1, id_cols: Sequence[str]
     ).limit(k)
     w = Window.orderBy("_key", *id_cols)
     return top.select((F.row_number().over(w) - 1).cast("int").alias("cluster"), *id_cols, "centroid")
+
+
+def cluster_spread(points: DataFrame, sets: CentreSets, id_col: str = "point_id", features: str = "features") -> DataFrame:
+    """How tight each cluster is: ``model, cluster, n, mean_sq_distance, max_sq_distance``."""
+    return assign(points, sets, id_col, features).groupBy("model", "cluster").agg(
+        F.count(F.lit(1)).alias("n"),
+        F.avg("sq_distance").alias("mean_sq_distance"),
+        F.max("sq_distance").alias("max_sq_distance"),
+    )

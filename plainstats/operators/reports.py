@@ -154,3 +154,25 @@ def distinct_count_sql(spark: SparkSession, view: str = "employees") -> DataFram
 def count_and_mean_sql(spark: SparkSession, view: str = "employees") -> DataFrame:
     """SQL form of ``count_and_mean`` over a registered view."""
     return spark.sql(TITLE_STATS_SQL.format(view=view))
+
+
+def title_variants(df: DataFrame, column: str = "job_title") -> DataFrame:
+    """Values that differ only in case or edge spaces, grouped for cleaning.
+
+    One row per lower-cased, trimmed value written in more than one way:
+    ``title_key, n_variants, n_rows, variants`` (the spellings, sorted). The
+    list is bounded by the distinct spellings of one value, not by its rows.
+    """
+    key = F.lower(F.trim(F.col(column)))
+    spellings = df.where(F.col(column).isNotNull()).groupBy(key.alias("title_key"), F.col(column).alias("_v")).agg(
+        F.count(F.lit(1)).alias("_n")
+    )
+    return (
+        spellings.groupBy("title_key")
+        .agg(
+            F.count(F.lit(1)).alias("n_variants"),
+            F.sum("_n").alias("n_rows"),
+            F.sort_array(F.collect_list("_v")).alias("variants"),
+        )
+        .where(F.col("n_variants") > 1)
+    )

@@ -168,3 +168,20 @@ def approx_vocabulary_size(tokens: DataFrame, rsd: float = 0.01) -> DataFrame:
     return tokens.groupBy("source").agg(
         F.approx_count_distinct("word", rsd).cast("bigint").alias("n_words_approx")
     )
+
+
+def late_line_share(lines: DataFrame, delay_seconds: int = 3600, dedup: bool = True) -> DataFrame:
+    """Per source: lines, lines that arrived more than ``delay_seconds`` after
+    they were written, and their share: ``source, n_lines, n_late, share_late``.
+
+    Late lines are what a streaming report with a watermark of that delay on
+    writing time would refuse, so this sizes the cost of finalising windows.
+    """
+    if dedup:
+        lines = distinct_lines(lines, ("written_at", "arrived_at"))
+    late = F.col("arrived_at").cast("long") - F.col("written_at").cast("long") > delay_seconds
+    return (
+        lines.groupBy("source")
+        .agg(F.count(F.lit(1)).alias("n_lines"), F.count(F.when(late, 1)).alias("n_late"))
+        .withColumn("share_late", F.col("n_late") / F.col("n_lines"))
+    )

@@ -106,3 +106,8 @@ def points_space_parse(spark: SparkSession, tables_dir: str) -> DataFrame:
 def points_rejects(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Point ids unfit for clustering, with the first reason that applies."""
     return point_rejects(read_table(spark, tables_dir, "points"))
+
+
+def cluster_spread(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Points and mean and largest squared distance to their given centre, per cluster."""
+    return kmeans.cluster_spread(valid_points(spark, tables_dir), centre_sets(spark, tables_dir))

@@ -101,3 +101,8 @@ def duplicate_ids(spark: SparkSession, tables_dir: str) -> DataFrame:
 def salary_quantiles_approx(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Approximate median and 90th percentile salary per job title."""
     return reports.quantiles_approx(_staff(spark, tables_dir))
+
+
+def title_variants(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Job titles written in more than one way (case or edge spaces)."""
+    return reports.title_variants(_staff(spark, tables_dir))

@@ -107,3 +107,8 @@ def approx_vocabulary_size(spark: SparkSession, tables_dir: str) -> DataFrame:
 def approx_top_words(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Approximate ten most frequent tokens per source, from bounded summaries."""
     return approx.approx_top_words(_lines(spark, tables_dir), k=TOP_WORDS_K)
+
+
+def late_line_share(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Per source: lines, lines arriving over an hour after writing, and their share."""
+    return words.late_line_share(_lines(spark, tables_dir))

@@ -266,7 +266,8 @@ def streaming_kmeans_writer(state: str, decay: float) -> Callable[[DataFrame, in
 
     Batch N reads the centres stored by the latest earlier batch and writes
     its own folder, replacing it if the batch is replayed, so a restart never
-    applies a batch twice. Only ``k`` rows per batch reach the driver.
+    applies a batch twice. Old points lose weight once per batch that brings
+    points. Only ``k`` rows per batch reach the driver.
     """
 
     def update(batch: DataFrame, batch_id: int) -> None:
@@ -283,6 +284,8 @@ def streaming_kmeans_writer(state: str, decay: float) -> Callable[[DataFrame, in
         for r in sums_df.collect():
             counts[r["cluster"]] = r["n"]
             sums[r["cluster"]] = [r[f"_s{i}"] for i in range(width)]
+        if not counts.any():
+            return  # a batch without points neither moves nor ages the centres
         new, total = decayed_centre_update(centres, weights, counts, sums, decay)
         spark.createDataFrame(
             [(j, [float(x) for x in c], float(w)) for j, (c, w) in enumerate(zip(new, total))],
