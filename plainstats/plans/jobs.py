@@ -9,6 +9,7 @@ returns the written result read back.
 from __future__ import annotations
 
 import os
+import uuid
 from datetime import datetime, timezone
 
 from pyspark.sql import DataFrame, SparkSession
@@ -103,7 +104,7 @@ def text_lines_dedup_job(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 # Incremental word counts -------------------------------------------------------
 
-_PROGRESS_SCHEMA = "version int, cutoff timestamp"
+_PROGRESS_SCHEMA = "version int, cutoff timestamp, counts string"
 
 
 def _timestamp(value: str | datetime) -> datetime:
@@ -113,41 +114,41 @@ def _timestamp(value: str | datetime) -> datetime:
 
 
 def create_word_count_store(spark: SparkSession, store: str) -> None:
-    """Start an empty store of merged word counts: no counts, no cutoff reached."""
-    spark.createDataFrame([], _PROGRESS_SCHEMA).write.mode("overwrite").parquet(os.path.join(store, "progress"))
+    """Start a new, empty store of merged word counts: no counts, no cutoff reached."""
+    spark.createDataFrame([], _PROGRESS_SCHEMA).write.parquet(os.path.join(store, "progress"))
 
 
-def _progress(spark: SparkSession, store: str) -> tuple[int, datetime | None]:
-    """Version and cutoff of the last completed run (0 and None before the first)."""
+def _progress(spark: SparkSession, store: str) -> tuple[int, datetime | None, str | None]:
+    """Version, cutoff and counts folder of the last completed run."""
     path = os.path.join(store, "progress")
     rows = spark.read.schema(_PROGRESS_SCHEMA).parquet(path).orderBy(F.desc("version")).limit(1).collect()
     if not rows:
-        return 0, None
+        return 0, None, None
     cutoff = rows[0]["cutoff"]
-    return int(rows[0]["version"]), cutoff.replace(tzinfo=timezone.utc) if cutoff.tzinfo is None else cutoff
+    cutoff = cutoff.replace(tzinfo=timezone.utc) if cutoff.tzinfo is None else cutoff
+    return int(rows[0]["version"]), cutoff, rows[0]["counts"]
 
 
 def stored_word_counts(spark: SparkSession, store: str) -> DataFrame:
     """The counts of the last completed run in ``store``: ``source, word, n``."""
-    version, _ = _progress(spark, store)
-    path = os.path.join(store, "counts", f"version={version}")
-    if version == 0:
+    _, _, counts = _progress(spark, store)
+    if counts is None:
         return spark.createDataFrame([], "source string, word string, n bigint")
-    return spark.read.schema(WORD_COUNT_SCHEMA).parquet(path).select("source", "word", "n")
+    return spark.read.schema(WORD_COUNT_SCHEMA).parquet(counts).select("source", "word", "n")
 
 
 def merge_word_counts(lines: DataFrame, store: str, cutoff: str | datetime) -> bool:
     """Add the counts of lines that arrived up to ``cutoff`` to the counts in ``store``.
 
     ``store`` is a folder made by ``create_word_count_store``. Lines are
-    those with ``arrived_at`` after the cutoff of the last completed
-    run and at or before ``cutoff``. The merged counts are written as a new
-    version, and only then is the run recorded with its cutoff, so a run that
-    stops half-way is simply redone and no line is counted twice. Returns
-    False when ``cutoff`` was already reached.
+    those with ``arrived_at`` after the cutoff of the last completed run and at
+    or before ``cutoff``. The merged counts go to a new folder, and only then
+    is the run recorded with its cutoff and that folder, so a run that stops
+    half-way is simply redone and no line is counted twice. Returns False when
+    ``cutoff`` was already reached.
     """
     spark = lines.sparkSession
-    version, previous = _progress(spark, store)
+    version, previous, _ = _progress(spark, store)
     cutoff_ts = _timestamp(cutoff)
     if previous is not None and cutoff_ts <= previous:
         return False
@@ -160,8 +161,9 @@ def merge_word_counts(lines: DataFrame, store: str, cutoff: str | datetime) -> b
         .groupBy("source", "word")
         .agg(F.sum("n").cast("bigint").alias("n"))
     )
-    write_table(merged.select("word", "n", "source"), os.path.join(store, "counts", f"version={version + 1}"))
-    spark.createDataFrame([(version + 1, cutoff_ts)], _PROGRESS_SCHEMA).write.mode("append").parquet(
+    counts = os.path.join(store, "counts", f"version={version + 1}-{uuid.uuid4().hex}")
+    write_table(merged.select("word", "n", "source"), counts)
+    spark.createDataFrame([(version + 1, cutoff_ts, counts)], _PROGRESS_SCHEMA).write.mode("append").parquet(
         os.path.join(store, "progress")
     )
     return True
@@ -264,7 +266,11 @@ def run_kmeans(
     lines = spark.read.parquet(input_path).where(F.col("file").endswith(".csv"))
     parsed = parse_point_lines(lines)
     if rejects_path is not None:
-        write_table(parsed.where(F.col("reason").isNotNull()).select("file", "line_no", "line", "reason"), rejects_path)
+        write_table(
+            parsed.where(F.col("reason").isNotNull()).select("file", "line_no", "line", "reason"),
+            rejects_path,
+            mode="overwrite",
+        )
     points = parsed.where(F.col("reason").isNull()).select("file", "line_no", "features")
     seeds = kmeans.seed_sample(points, int(k), seed, id_cols=("file", "line_no")).collect()
     if not seeds:
@@ -274,7 +280,7 @@ def run_kmeans(
     frame = spark.createDataFrame(
         [(j, [float(x) for x in c]) for j, c in enumerate(result.centres)], CENTROID_SCHEMA
     )
-    write_table(frame.coalesce(1).orderBy("cluster"), output_path)
+    write_table(frame.coalesce(1).orderBy("cluster"), output_path, mode="overwrite")
     return result
 
 

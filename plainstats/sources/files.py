@@ -85,6 +85,10 @@ def read_by_source(spark: SparkSession, path: str, schema: T.StructType | str, f
     return spark.read.schema(schema).format(fmt).load(path)
 
 
-def write_table(df: DataFrame, path: str, fmt: str = "parquet") -> None:
-    """Write ``df`` as a table at ``path``, replacing what was there."""
-    df.write.mode("overwrite").format(fmt).save(path)
+def write_table(df: DataFrame, path: str, fmt: str = "parquet", mode: str = "errorifexists") -> None:
+    """Write ``df`` as a table at ``path``.
+
+    By default the write fails if ``path`` already holds data; pass
+    ``mode="overwrite"`` where replacing an earlier result is the intent.
+    """
+    df.write.mode(mode).format(fmt).save(path)

@@ -8,8 +8,8 @@ watermark delay instead of growing forever.
 
 Running aggregates are written to a result table through ``foreachBatch``:
 every micro-batch writes the rows it changed into the table's own
-``batch_id=N`` folder, replacing that folder if the batch is replayed after a
-restart, so each batch lands exactly once. The current value of a key is its
+``batch_id=N`` folder, replacing that folder (which only this query writes)
+if the batch is replayed after a restart, so each batch lands exactly once. The current value of a key is its
 row from the highest batch. Progress, state and the batch ids live in the
 query's checkpoint folder, so a stopped query resumes where it stopped,
 without losing or recounting input.
@@ -258,7 +258,7 @@ def create_centre_state(spark: SparkSession, state: str, initial: list[list[floa
     spark.createDataFrame(
         [(j, [float(x) for x in c], 0.0) for j, c in enumerate(initial)],
         "cluster int, centroid array<double>, weight double",
-    ).write.mode("overwrite").parquet(os.path.join(state, "batch_id=-1"))
+    ).write.parquet(os.path.join(state, "batch_id=-1"))
 
 
 def streaming_kmeans_writer(state: str, decay: float) -> Callable[[DataFrame, int], None]:
