@@ -35,20 +35,24 @@ def _folder_path(path: str) -> str:
     return bare.rstrip("/") or "/"
 
 
-def read_text_dir(spark: SparkSession, path: str) -> DataFrame:
+def read_text_dir(spark: SparkSession, path: str, line_sep: str | None = None) -> DataFrame:
     """Lines of every file directly inside ``path``: ``source, text``.
 
-    One row per line, blank lines included. Spark skips names starting with
-    ``_`` or ``.``. The file name and folder are percent-decoded from the scan
-    metadata (after protecting ``+``, which URL decoding would turn into a
-    space); a line is kept when its file's folder is ``path`` itself.
+    One row per line, blank lines included. Lines end at ``\n``, ``\r\n`` or
+    ``\r`` unless ``line_sep`` names the one separator to use. Spark skips
+    names starting with ``_`` or ``.``. The file name and folder are
+    percent-decoded from the scan metadata (after protecting ``+``, which URL
+    decoding would turn into a space); a line is kept when its file's folder
+    is ``path`` itself.
     """
+    reader = spark.read.option("recursiveFileLookup", "true")
+    if line_sep is not None:
+        reader = reader.option("lineSep", line_sep)
     folder = F.regexp_replace(
         _decoded(F.regexp_extract(F.col("_metadata.file_path"), r"^(.*)/[^/]*$", 1)), _SCHEME, ""
     )
     return (
-        spark.read.option("recursiveFileLookup", "true")
-        .text(path)
+        reader.text(path)
         .where(folder == F.lit(_folder_path(path)))
         .select(_decoded(F.col("_metadata.file_name")).alias("source"), F.col("value").alias("text"))
     )

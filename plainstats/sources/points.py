@@ -18,14 +18,13 @@ identical deliveries of one point.
 
 from __future__ import annotations
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from plainstats.functions.text import BLANK_LINE
 from plainstats.functions.vectors import POINT_WIDTH, reject_reason
 
 NUMBER_PATTERN = r"^[+-]?([0-9]+(\.[0-9]*)?|\.[0-9]+)([eE][+-]?[0-9]+)?\z"
-SEPARATORS = {".csv": ",", ".txt": " "}
 
 
 def _parse_number(field: Column) -> Column:
@@ -103,3 +102,13 @@ def point_rejects(points: DataFrame, width: int = POINT_WIDTH) -> DataFrame:
         .where(F.col("reason").isNotNull())
         .distinct()
     )
+
+
+def read_point_files(spark: SparkSession, path: str) -> DataFrame:
+    """Lines of the point files in a folder: ``file, line`` (no line numbers).
+
+    Each file's name (with its ``.csv`` or ``.txt`` extension) decides its
+    separator when the lines are parsed with ``parse_point_lines``.
+    """
+    name = F.url_decode(F.replace(F.col("_metadata.file_name"), F.lit("+"), F.lit("%2B")))
+    return spark.read.option("lineSep", "\n").text(path).select(name.alias("file"), F.col("value").alias("line"))
