@@ -28,15 +28,20 @@ def number_rows(
     """``df`` with a BIGINT column ``name`` numbering rows 1, 2, ... in ``order_by`` order.
 
     Ordering is ascending with nulls first. Rows equal in every ``order_by``
-    column land in the same range; their relative numbering is arbitrary.
+    column are numbered in an arbitrary order among themselves.
     """
     spark = df.sparkSession
     if num_ranges is None:
         num_ranges = int(spark.conf.get("spark.sql.shuffle.partitions"))
     order = [F.col(c).asc_nulls_first() for c in order_by]
+    # A unique tie-breaker lets rows equal in every ordering column (even a
+    # third of the table) spread over several ranges instead of one.
+    tie = F.col("_tie")
     tagged = (
-        df.repartitionByRange(num_ranges, *order)
-        .sortWithinPartitions(*order)
+        df.withColumn("_tie", F.monotonically_increasing_id())
+        .repartitionByRange(num_ranges, *order, tie)
+        .sortWithinPartitions(*order, tie)
+        .drop("_tie")
         .select(
             "*",
             F.spark_partition_id().alias("_range"),
