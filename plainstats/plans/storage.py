@@ -21,7 +21,10 @@ def shared_dir(spark: SparkSession) -> str:
     """
     configured = spark.conf.get("spark.checkpoint.dir", None)
     if not configured:
-        configured = spark.sparkContext.getCheckpointDir()
+        try:
+            configured = spark.sparkContext.getCheckpointDir()
+        except Exception:  # sessions without a SparkContext (Spark Connect)
+            configured = None
     if not configured:
         raise RuntimeError(
             "spark.checkpoint.dir is not set; set it to a folder shared by all executors"

@@ -66,3 +66,74 @@ def test_streaming_centres_follow_new_points(spark):
     new, total = streaming.decayed_centre_update(centres, weights, counts, sums, decay=0.5)
     np.testing.assert_allclose(new, [[1.0, 1.0], [10.0, 10.0]])
     np.testing.assert_allclose(total, [4.0, 0.0])
+
+
+def _land_by(df, key, folder, start=0):
+    """Land each ``key`` group as its own file, in key order, with rising file times."""
+    import time
+
+    for i, value in enumerate(sorted(r[key] for r in df.select(key).distinct().collect())):
+        part = os.path.join(folder, f"{start + i:04d}")
+        df.where(F.col(key) == value).coalesce(1).write.parquet(part)
+        time.sleep(0.05)
+
+
+def test_title_stats_stream_one_extract_file_at_a_time(spark, tables, scratch_dir):
+    from plainstats.operators import reports
+    from plainstats.sources.staff import parse_staff_lines
+
+    lines = spark.read.parquet(f"{tables}/staff_lines.parquet")
+    landing, table, ckpt = (os.path.join(scratch_dir, x) for x in ("landing", "table", "ckpt"))
+    files = sorted(r["file"] for r in lines.select("file").distinct().collect())
+    first, rest = files[: len(files) // 2], files[len(files) // 2 :]
+    _land_by(lines.where(F.col("file").isin(first)), "file", landing)
+    schema = streaming.STAFF_LINE_SCHEMA
+
+    def run():
+        stream = streaming.read_stream(spark, landing + "/*", schema, files_per_batch=1)
+        q = streaming.start(streaming.running_title_stats(stream), table, ckpt)
+        q.awaitTermination()
+        return q
+
+    run()
+    _land_by(lines.where(F.col("file").isin(rest)), "file", landing, start=len(first))
+    q = run()
+    assert len([p for p in q.recentProgress if p["numInputRows"] > 0]) == len(rest)
+    got = streaming.current_rows(spark, table, "job_title string, n bigint, avg_salary double", ("job_title",))
+    want = reports.count_and_mean(parse_staff_lines(lines))
+    g = sorted((r["job_title"] or "", r["n"], round(r["avg_salary"] or 0, 6)) for r in got.collect())
+    w = sorted((r["job_title"] or "", r["n"], round(r["avg_salary"] or 0, 6)) for r in want.collect())
+    assert g == w
+
+
+def test_point_labels_written_once_across_batches_and_restarts(spark, tables, scratch_dir):
+    from plainstats.operators import kmeans
+    from plainstats.plans import clustering
+
+    points = spark.read.parquet(f"{tables}/points.parquet")
+    sets = {"k6": clustering.centre_sets(spark, tables)["k6"]}
+    landing, out, ckpt = (os.path.join(scratch_dir, x) for x in ("landing", "labels", "ckpt"))
+    # Copies of early points delivered again in a later file, as the source does.
+    again = points.orderBy("arrived_at").limit(30)
+    cuts = ["2026-01-01", "2026-11-01", "2026-12-01", "2028-01-01"]
+    for i, (lo, hi) in enumerate(zip(cuts, cuts[1:])):
+        part = points.where((F.col("arrived_at") >= F.lit(lo)) & (F.col("arrived_at") < F.lit(hi)))
+        if i == 0:
+            part = part.unionByName(again)
+        part.coalesce(1).write.parquet(os.path.join(landing, f"{i:04d}"))
+
+    def run():
+        stream = streaming.read_stream(spark, landing + "/*", streaming.POINT_SCHEMA, files_per_batch=1)
+        labels = kmeans.assign(streaming.distinct_point_stream(stream), sets).select("point_id", "cluster", "sq_distance")
+        (
+            labels.writeStream.format("parquet").option("path", out).option("checkpointLocation", ckpt)
+            .trigger(availableNow=True).start().awaitTermination()
+        )
+
+    run()
+    run()
+    got = spark.read.parquet(out)
+    assert got.count() == got.select("point_id").distinct().count()
+    want = clustering.cluster_assignment(spark, tables).where(F.col("model") == "k6").select("point_id", "cluster")
+    assert got.select("point_id", "cluster").exceptAll(want).count() == 0
+    assert want.exceptAll(got.select("point_id", "cluster")).count() == 0
