@@ -3,9 +3,10 @@
 ``row_number()`` over a window with no partition moves every row into a single
 task. Instead the rows are range-partitioned on the order, sorted within each
 range, and tagged with their index inside the range. The tagged rows are
-checkpointed to the shared checkpoint folder, so the ranges are fixed once
-and survive a lost executor; then a table of one row per range gives each
-range its offset, and a row's position is its range's offset plus its index.
+written once as a table in the cluster's shared folder, so the ranges are
+fixed once and survive a lost executor; then a table of one row per range
+gives each range its offset, and a row's position is its range's offset plus
+its index.
 The offset table has exactly one row per range, so broadcasting it is safe.
 """
 
@@ -16,6 +17,8 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
+from plainstats.storage import job_dir
+
 _PART_SHIFT = 33  # monotonically_increasing_id() puts the partition index above bit 33
 
 
@@ -47,8 +50,10 @@ def number_rows(
             F.spark_partition_id().alias("_range"),
             F.monotonically_increasing_id().alias("_tag"),
         )
-        .checkpoint(eager=True)
     )
+    path = job_dir(spark, "numbered_rows")
+    tagged.write.parquet(path)
+    tagged = spark.read.schema(tagged.schema).parquet(path)
     sizes = tagged.groupBy("_range").agg(F.count(F.lit(1)).alias("_size"))
     offsets = sizes.select(
         "_range",

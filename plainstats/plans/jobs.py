@@ -17,7 +17,7 @@ from pyspark.sql import functions as F
 
 from plainstats.operators import kmeans, words
 from plainstats.plans import clustering
-from plainstats.plans.storage import job_dir
+from plainstats.storage import job_dir
 from plainstats.sources.files import read_by_source, write_by_source, write_table
 from plainstats.sources.points import clean_points, parse_point_lines, point_rejects
 from plainstats.sources.staff import parse_staff_lines, staff_line_rejects

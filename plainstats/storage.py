@@ -1,8 +1,9 @@
 """Where jobs put their results and where lineage is cut.
 
-Jobs that write results and iterative computations need a folder every
-executor can reach. That folder is the one the cluster names in
-``spark.checkpoint.dir``; it is read from the session and never invented here.
+Jobs that write results and computations that cut lineage need a folder
+every executor can reach. That folder is the one the cluster names in
+``spark.checkpoint.dir`` (or, failing that, under the SQL warehouse); it is
+read from the session and never invented here.
 """
 
 from __future__ import annotations
@@ -14,10 +15,10 @@ from pyspark.sql import SparkSession
 
 
 def shared_dir(spark: SparkSession) -> str:
-    """The cluster's shared folder, from ``spark.checkpoint.dir``.
+    """The cluster's shared folder: ``spark.checkpoint.dir``, else the warehouse.
 
-    Raises when the session names none: a machine-local folder would not be
-    visible to the executors of a cluster.
+    Both are settings of the session that name storage every executor can
+    reach; neither is invented here. Raises when the session names neither.
     """
     configured = spark.conf.get("spark.checkpoint.dir", None)
     if not configured:
@@ -25,6 +26,9 @@ def shared_dir(spark: SparkSession) -> str:
             configured = spark.sparkContext.getCheckpointDir()
         except Exception:  # sessions without a SparkContext (Spark Connect)
             configured = None
+    if not configured:
+        warehouse = spark.conf.get("spark.sql.warehouse.dir", None)
+        configured = os.path.join(warehouse, "_plainstats") if warehouse else None
     if not configured:
         raise RuntimeError(
             "spark.checkpoint.dir is not set; set it to a folder shared by all executors"

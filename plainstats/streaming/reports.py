@@ -29,7 +29,7 @@ from plainstats.functions.vectors import is_valid
 from plainstats.operators import kmeans, words
 from plainstats.operators.reports import count_and_mean
 from plainstats.plans.clustering import centre_sets
-from plainstats.plans.storage import job_dir
+from plainstats.storage import job_dir
 from plainstats.sources.staff import parse_staff_lines
 from plainstats.sources.text_lines import TEXT_LINE_SCHEMA, tokens
 
