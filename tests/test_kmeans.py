@@ -2,6 +2,8 @@
 
 from __future__ import annotations
 
+import os
+
 import numpy as np
 import pytest
 from pyspark.sql import functions as F
@@ -158,3 +160,14 @@ def test_kmeans_job_refuses_bad_calls(spark, tables, scratch_dir):
         jobs.run_kmeans(spark, f"{tables}/point_lines.parquet", f"{scratch_dir}/c", 0, 0.001)
     with pytest.raises(ValueError):
         jobs.run_kmeans(spark, "", f"{scratch_dir}/c", 3, 0.001)
+
+
+def test_kmeans_job_fails_clearly_without_valid_points(spark, scratch_dir):
+    # Made-up point lines, none of them a usable 8-number point.
+    lines = spark.createDataFrame(
+        [("p.csv", 1, "x,1"), ("p.csv", 2, "1,2,3"), ("p.csv", 3, "")], "file string, line_no bigint, line string"
+    )
+    src = os.path.join(scratch_dir, "lines")
+    lines.write.parquet(src)
+    with pytest.raises(ValueError, match="no valid point"):
+        jobs.run_kmeans(spark, src, os.path.join(scratch_dir, "c"), 2, 0.01)

@@ -137,3 +137,64 @@ def test_point_labels_written_once_across_batches_and_restarts(spark, tables, sc
     want = clustering.cluster_assignment(spark, tables).where(F.col("model") == "k6").select("point_id", "cluster")
     assert got.select("point_id", "cluster").exceptAll(want).count() == 0
     assert want.exceptAll(got.select("point_id", "cluster")).count() == 0
+
+
+def _land_rows(spark, rows, schema, folder, name):
+    spark.createDataFrame(rows, schema).coalesce(1).write.parquet(os.path.join(folder, name))
+
+
+def test_hourly_counts_drop_lines_arriving_too_late(spark, scratch_dir):
+    from datetime import datetime
+
+    def ts(h, m=0):
+        return datetime(2026, 10, 1, h, m)
+
+    # Made-up lines: one on-time hour, then a line far behind the watermark and one within it.
+    schema = "source string, line_no bigint, text string, written_at timestamp, arrived_at timestamp"
+    landing, table, ckpt = (os.path.join(scratch_dir, x) for x in ("landing", "table", "ckpt"))
+    _land_rows(spark, [("s", 1, "a b", ts(9, 10), ts(9, 11)), ("s", 2, "a", ts(12, 30), ts(12, 31))], schema, landing, "0")
+
+    def run():
+        stream = streaming.read_stream(spark, landing + "/*", TEXT_LINE_SCHEMA, files_per_batch=1)
+        result = streaming.finalised_hourly_word_counts(stream, delay="2 hours")
+        streaming.start(result, table, ckpt, output_mode="append").awaitTermination()
+
+    run()
+    _land_rows(
+        spark,
+        [("s", 3, "late", ts(7, 0), ts(13, 0)), ("s", 4, "a", ts(11, 0), ts(13, 0)), ("s", 5, "x", ts(16, 0), ts(16, 1))],
+        schema, landing, "1",
+    )
+    run()
+    got = {
+        (r["window_start"].hour, r["word"]): r["n"]
+        for r in spark.read.schema("window_start timestamp, source string, word string, n bigint").parquet(table).collect()
+    }
+    assert ("late" not in {w for _, w in got})
+    assert got[(9, "a")] == 1 and got[(9, "b")] == 1
+    assert got[(11, "a")] == 1
+    assert (16, "x") not in got  # its hour is still open
+
+
+def test_streaming_centres_over_two_batches(spark, scratch_dir):
+    import numpy as np
+
+    state = os.path.join(scratch_dir, "centres")
+    initial = [[0.0, 0.0], [10.0, 10.0]]
+    streaming.create_centre_state(spark, state, initial)
+    update = streaming.streaming_kmeans_writer(state, decay=0.5)
+    # Made-up points in two batches.
+    first = [[1.0, 1.0], [3.0, 3.0], [9.0, 9.0]]
+    second = [[0.0, 2.0], [11.0, 11.0], [13.0, 13.0]]
+    update(spark.createDataFrame([(p,) for p in first], "features array<double>"), 0)
+    update(spark.createDataFrame([(p,) for p in second], "features array<double>"), 1)
+    got = sorted(streaming.latest_centres(spark, state).collect(), key=lambda r: r["cluster"])
+    c0 = (np.array([2.0, 2.0]) * 2 * 0.5 + np.array([0.0, 2.0])) / (2 * 0.5 + 1)
+    c1 = (np.array([9.0, 9.0]) * 1 * 0.5 + np.array([24.0, 24.0])) / (1 * 0.5 + 2)
+    np.testing.assert_allclose(got[0]["centroid"], c0)
+    np.testing.assert_allclose(got[1]["centroid"], c1)
+    assert got[0]["weight"] == 2.0 and got[1]["weight"] == 2.5
+    # Replaying a batch after a restart gives the same centres.
+    update(spark.createDataFrame([(p,) for p in second], "features array<double>"), 1)
+    again = sorted(streaming.latest_centres(spark, state).collect(), key=lambda r: r["cluster"])
+    assert [r["centroid"] for r in again] == [r["centroid"] for r in got]
