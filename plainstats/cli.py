@@ -8,6 +8,7 @@ Examples::
     spark-submit plainstats/cli.py word-count-dir /data/corpus /results/counts
     spark-submit plainstats/cli.py kmeans /data/point_lines /results/centroids 6 0.001 \
         --rejects /results/rejected_point_lines
+    spark-submit plainstats/cli.py kmeans /data/points.csv /results/centroids 6 0.001 --format csv
     spark-submit plainstats/cli.py staff-reports /data/staff_lines
 
 Input tables are Parquet; ``word-count-dir`` reads a folder of plain-text
@@ -37,6 +38,7 @@ def _parser() -> argparse.ArgumentParser:
     k.add_argument("--rejects")
     k.add_argument("--max-iter", type=int, default=100)
     k.add_argument("--seed", type=int, default=1)
+    k.add_argument("--format", choices=("lines", "csv"), default="lines")
     r = sub.add_parser("staff-reports")
     r.add_argument("input")
     r.add_argument("--first", type=int, default=5)
@@ -64,7 +66,7 @@ def run(argv: list[str], spark: SparkSession) -> int:
     elif args.command == "kmeans":
         result = jobs.run_kmeans(
             spark, args.input, args.output, args.k, args.threshold,
-            rejects_path=args.rejects, seed=args.seed, max_iter=args.max_iter,
+            rejects_path=args.rejects, seed=args.seed, max_iter=args.max_iter, input_format=args.format,
         )
         print(f"passes={result.passes} shift={result.shift} converged={result.converged}")
     elif args.command == "staff-reports":

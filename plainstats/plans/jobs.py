@@ -19,7 +19,7 @@ from plainstats.operators import kmeans, words
 from plainstats.plans import clustering
 from plainstats.storage import job_dir
 from plainstats.sources.files import read_by_source, write_by_source, write_table
-from plainstats.sources.points import clean_points, parse_point_lines, point_rejects
+from plainstats.sources.points import clean_points, parse_point_lines, point_rejects, read_point_files
 from plainstats.sources.staff import parse_staff_lines, staff_line_rejects
 from plainstats.sources.tables import read_table
 from plainstats.sources.text_lines import distinct_lines, token_occurrences, tokens
@@ -248,14 +248,20 @@ def run_kmeans(
     rejects_path: str | None = None,
     seed: int = KMEANS_JOB_SEED,
     max_iter: int = clustering.MAX_PASSES,
+    input_format: str = "lines",
 ) -> kmeans.ModelResult:
-    """Cluster the points of the comma-separated files in a table of point lines.
-
-    ``input_path`` is a Parquet table of ``file, line_no, line``; only files
-    ending in ``.csv`` are read. Lines are parsed and validated once; lines
-    that are not exactly 8 numbers are written to ``rejects_path``. Seeds are
-    ``k`` distinct lines drawn repeatably with ``seed``. The final centres
-    are written to ``output_path`` in cluster order, replacing what was there.
+    """Cluster the points of comma-separated files with k-means and write the centres.
+
+    With ``input_format="lines"`` (the default), ``input_path`` is a Parquet
+    table of ``file, line_no, line`` and only files ending in ``.csv`` are
+    read. With ``input_format="csv"`` it is a comma-separated file or a folder
+    of them, read as text; a line is then identified by its file and its
+    position in the scan, which is stable for a fixed set of files.
+
+    Lines are parsed and validated once; lines that are not exactly 8
+    numbers are written to ``rejects_path``. Seeds are ``k`` distinct lines
+    drawn repeatably with ``seed``. The final centres are written to
+    ``output_path`` in cluster order, replacing what was there.
     """
     if not input_path or not output_path:
         raise ValueError("input_path and output_path are required")
@@ -263,7 +269,12 @@ def run_kmeans(
         raise ValueError("k must be at least 1")
     if threshold is None or threshold < 0:
         raise ValueError("threshold must be a non-negative number")
-    lines = spark.read.parquet(input_path).where(F.col("file").endswith(".csv"))
+    if input_format == "lines":
+        lines = spark.read.parquet(input_path).where(F.col("file").endswith(".csv"))
+    elif input_format == "csv":
+        lines = read_point_files(spark, input_path).withColumn("line_no", F.monotonically_increasing_id())
+    else:
+        raise ValueError(f"unknown input_format {input_format!r}")
     parsed = parse_point_lines(lines)
     if rejects_path is not None:
         write_table(
@@ -272,11 +283,17 @@ def run_kmeans(
             mode="overwrite",
         )
     points = parsed.where(F.col("reason").isNull()).select("file", "line_no", "features")
+    if input_format == "csv":
+        points = points.persist()
     seeds = kmeans.seed_sample(points, int(k), seed, id_cols=("file", "line_no")).collect()
     if not seeds:
         raise ValueError("no valid point remains in the input")
     centres = [[float(x) for x in r["centroid"]] for r in sorted(seeds, key=lambda r: r["cluster"])]
-    result = kmeans.lloyd(points, {"kmeans": centres}, threshold=threshold, max_iter=max_iter)["kmeans"]
+    try:
+        result = kmeans.lloyd(points, {"kmeans": centres}, threshold=threshold, max_iter=max_iter)["kmeans"]
+    finally:
+        if input_format == "csv":
+            points.unpersist()
     frame = spark.createDataFrame(
         [(j, [float(x) for x in c]) for j, c in enumerate(result.centres)], CENTROID_SCHEMA
     )

@@ -171,3 +171,22 @@ def test_kmeans_job_fails_clearly_without_valid_points(spark, scratch_dir):
     lines.write.parquet(src)
     with pytest.raises(ValueError, match="no valid point"):
         jobs.run_kmeans(spark, src, os.path.join(scratch_dir, "c"), 2, 0.01)
+
+
+def test_kmeans_job_reads_comma_separated_files(spark, scratch_dir):
+    # Made-up points in two files: two well separated groups, one bad line.
+    rng = np.random.default_rng(0)
+    a = rng.normal(0.0, 1.0, size=(40, 8))
+    b = rng.normal(50.0, 1.0, size=(40, 8))
+    folder = os.path.join(scratch_dir, "csv")
+    os.makedirs(folder)
+    for name, block in (("a.csv", a), ("b.csv", b)):
+        with open(os.path.join(folder, name), "w") as f:
+            f.write("\n".join(",".join(repr(float(x)) for x in row) for row in block) + "\nx,1\n")
+    out, rejects = os.path.join(scratch_dir, "centres"), os.path.join(scratch_dir, "rejects")
+    res = jobs.run_kmeans(spark, folder, out, 2, 1e-9, rejects_path=rejects, input_format="csv")
+    centres = sorted((r["centroid"] for r in spark.read.parquet(out).collect()), key=lambda c: c[0])
+    np.testing.assert_allclose(centres[0], a.mean(0), rtol=1e-9)
+    np.testing.assert_allclose(centres[1], b.mean(0), rtol=1e-9)
+    assert res.sizes and sorted(res.sizes) == [40, 40]
+    assert spark.read.parquet(rejects).count() == 2
