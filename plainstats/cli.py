@@ -5,14 +5,15 @@ Examples::
     spark-submit plainstats/cli.py word-count /data/text_lines /results/counts
     spark-submit plainstats/cli.py short-word-count /data/text_lines /results/counts_at_most_5
     spark-submit plainstats/cli.py avg-word-length /data/text_lines /results/averages
-    spark-submit plainstats/cli.py word-count-dir /data/corpus /results/counts
+    spark-submit plainstats/cli.py word-count --dir /data/corpus /results/counts
     spark-submit plainstats/cli.py kmeans /data/point_lines /results/centroids 6 0.001 \
         --rejects /results/rejected_point_lines
     spark-submit plainstats/cli.py kmeans /data/points.csv /results/centroids 6 0.001 --format csv
     spark-submit plainstats/cli.py staff-reports /data/staff_lines
 
-Input tables are Parquet; ``word-count-dir`` reads a folder of plain-text
-files, one per source. The session comes from ``spark-submit``.
+Input tables are Parquet; with ``--dir`` the text commands read a folder of
+plain-text files instead, one per source. The session comes from
+``spark-submit``.
 """
 
 from __future__ import annotations
@@ -26,10 +27,11 @@ from pyspark.sql import SparkSession
 def _parser() -> argparse.ArgumentParser:
     p = argparse.ArgumentParser(prog="plainstats")
     sub = p.add_subparsers(dest="command", required=True)
-    for name in ("word-count", "short-word-count", "avg-word-length", "word-count-dir"):
+    for name in ("word-count", "short-word-count", "avg-word-length"):
         s = sub.add_parser(name)
         s.add_argument("input")
         s.add_argument("output")
+        s.add_argument("--dir", action="store_true", help="input is a folder of plain-text files, one per source")
     k = sub.add_parser("kmeans")
     k.add_argument("input")
     k.add_argument("output")
@@ -54,15 +56,16 @@ def run(argv: list[str], spark: SparkSession) -> int:
     from plainstats.sources.text_lines import tokens
 
     args = _parser().parse_args(argv)
-    if args.command == "word-count":
-        jobs.run_word_count(spark.read.parquet(args.input), args.output)
-    elif args.command == "short-word-count":
-        jobs.run_word_count(spark.read.parquet(args.input), args.output, max_length=words.SHORT_WORD_MAX_LENGTH)
-    elif args.command == "avg-word-length":
-        jobs.run_avg_word_length(spark.read.parquet(args.input), args.output)
-    elif args.command == "word-count-dir":
-        counts = words.word_counts(tokens(read_text_dir(spark, args.input), dedup=False))
-        write_by_source(counts, args.output, order=("word",))
+    if args.command in ("word-count", "short-word-count", "avg-word-length"):
+        if args.dir:
+            toks = tokens(read_text_dir(spark, args.input), dedup=False)
+        else:
+            toks = tokens(spark.read.parquet(args.input))
+        if args.command == "avg-word-length":
+            write_by_source(words.avg_length_by_initial(toks), args.output, order=("initial",))
+        else:
+            limit = words.SHORT_WORD_MAX_LENGTH if args.command == "short-word-count" else None
+            write_by_source(words.word_counts(toks, max_length=limit), args.output, order=("word",))
     elif args.command == "kmeans":
         result = jobs.run_kmeans(
             spark, args.input, args.output, args.k, args.threshold,

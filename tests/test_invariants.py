@@ -55,3 +55,18 @@ def test_command_line_word_count_and_kmeans(spark, tables, scratch_dir):
     centres = os.path.join(scratch_dir, "centroids")
     assert cli.run(["kmeans", f"{tables}/point_lines.parquet", centres, "3", "0.01"], spark) == 0
     assert spark.read.parquet(centres).count() == 3
+
+
+def test_command_line_reads_a_text_folder(spark, scratch_dir):
+    folder = os.path.join(scratch_dir, "corpus")
+    os.makedirs(folder)
+    # Made-up texts for the test.
+    with open(os.path.join(folder, "poems"), "w", encoding="utf-8") as f:
+        f.write("\tThe cat  the cat,\n\napple apples cat\n")
+    with open(os.path.join(folder, "notes"), "w", encoding="utf-8") as f:
+        f.write("cat été\n")
+    out = os.path.join(scratch_dir, "short")
+    assert cli.run(["short-word-count", "--dir", folder, out], spark) == 0
+    got = {(r["source"], r["word"]): r["n"] for r in spark.read.schema("word string, n bigint, source string").parquet(out).collect()}
+    assert got == {("poems", "The"): 1, ("poems", "the"): 1, ("poems", "cat"): 2, ("poems", "cat,"): 1,
+                   ("poems", "apple"): 1, ("notes", "cat"): 1, ("notes", "été"): 1}
