@@ -37,3 +37,22 @@ def test_first_n_per_group_limits_before_the_shuffle(spark, tables):
 def test_top_words_limit_before_the_shuffle(spark, tables):
     plan = _plan(text_reports.top_words_per_source(spark, tables))
     assert "WindowGroupLimit" in plan
+
+
+def _formatted(df) -> str:
+    import contextlib
+    import io
+
+    df.collect()
+    buf = io.StringIO()
+    with contextlib.redirect_stdout(buf):
+        df.explain("formatted")
+    return buf.getvalue()
+
+
+def test_tokenising_runs_inside_generated_code(spark, tables):
+    plan = _formatted(text_reports.word_count(spark, tables))
+    final = plan.split("== Final Plan ==")[1].split("== Initial Plan ==")[0]
+    assert "Generate [codegen id" in plan
+    assert final.count("Exchange") == 2
+    assert "split(" not in plan.split("(1) Scan parquet")[1].split("(4)")[0]
