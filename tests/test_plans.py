@@ -56,3 +56,15 @@ def test_tokenising_runs_inside_generated_code(spark, tables):
     assert "Generate [codegen id" in plan
     assert final.count("Exchange") == 2
     assert "split(" not in plan.split("(1) Scan parquet")[1].split("(4)")[0]
+
+
+def test_arrival_cutoffs_reach_the_scan(spark, tables):
+    from pyspark.sql import functions as F
+
+    from plainstats.operators import words
+    from plainstats.sources.text_lines import tokens
+
+    lines = spark.read.parquet(f"{tables}/text_lines.parquet")
+    new = lines.where((F.col("arrived_at") <= F.lit("2026-11-15 00:00:00").cast("timestamp")) & (F.col("arrived_at") > F.lit("2026-10-15 00:00:00").cast("timestamp")))
+    plan = words.word_counts(tokens(new))._jdf.queryExecution().sparkPlan().toString()
+    assert "PushedFilters: [IsNotNull(arrived_at), LessThanOrEqual(arrived_at" in plan
