@@ -13,16 +13,23 @@ source and task instead of every distinct token.
 
 from __future__ import annotations
 
+import sys
 from collections import Counter, defaultdict
 from collections.abc import Iterator
 
 import pandas as pd
+from pyspark import cloudpickle
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from plainstats.operators.words import top_words
 from plainstats.sources.text_lines import distinct_lines
 
+# The functions below run inside Python workers. Shipping this module's code
+# with them (rather than a reference to it) means executors need not have the
+# package installed.
+cloudpickle.register_pickle_by_value(sys.modules[__name__])
+
 DEFAULT_CAPACITY = 1000
 
 SUMMARY_SCHEMA = "source string, word string, n bigint, dropped bigint"

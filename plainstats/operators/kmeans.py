@@ -18,16 +18,23 @@ threshold, at least once and at most ``max_iter`` times.
 
 from __future__ import annotations
 
+import sys
 from collections.abc import Iterator, Mapping, Sequence
 from dataclasses import dataclass, field
 
 import numpy as np
 import pandas as pd
+from pyspark import cloudpickle
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from plainstats.functions.vectors import element
 
+# The functions below run inside Python workers. Shipping this module's code
+# with them (rather than a reference to it) means executors need not have the
+# package installed.
+cloudpickle.register_pickle_by_value(sys.modules[__name__])
+
 # Bound on the centre coordinates (centres times width, summed over the sets)
 # shipped to every task and held by the driver.
 MAX_CENTRE_TERMS = 1_000_000
