@@ -28,10 +28,10 @@ spark.stop()
 
 def test_worker_functions_run_without_the_package_on_the_workers_path():
     env = {k: v for k, v in os.environ.items() if k != "PYTHONPATH"}
-    with tempfile.TemporaryDirectory(prefix="run-", dir="/tmp") as cwd:
-        out = subprocess.run(
-            [sys.executable, "-c", SCRIPT.format(root=str(ROOT))],
-            cwd=cwd, env=env, capture_output=True, text=True, timeout=600,
-        )
+    cwd = tempfile.mkdtemp(prefix="run-", dir="/tmp")
+    out = subprocess.run(
+        [sys.executable, "-c", SCRIPT.format(root=str(ROOT))],
+        cwd=cwd, env=env, capture_output=True, text=True, timeout=600,
+    )
     assert out.returncode == 0, out.stderr[-2000:]
     assert "[0, 1] a 2" in out.stdout
