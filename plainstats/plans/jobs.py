@@ -104,13 +104,16 @@ def text_lines_dedup_job(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 # Incremental word counts -------------------------------------------------------
 
-_PROGRESS_SCHEMA = "version int, cutoff timestamp, counts string"
+# Cutoffs are kept as microseconds since the epoch, free of any time zone.
+_PROGRESS_SCHEMA = "version int, cutoff_us bigint, counts string"
 
 
-def _timestamp(value: str | datetime) -> datetime:
-    if isinstance(value, datetime):
-        return value if value.tzinfo else value.replace(tzinfo=timezone.utc)
-    return datetime.fromisoformat(value.replace("Z", "+00:00"))
+def _epoch_us(value: str | datetime) -> int:
+    if isinstance(value, str):
+        value = datetime.fromisoformat(value.replace("Z", "+00:00"))
+    if value.tzinfo is None:
+        value = value.replace(tzinfo=timezone.utc)
+    return int(round(value.timestamp() * 1_000_000))
 
 
 def create_word_count_store(spark: SparkSession, store: str) -> None:
@@ -118,15 +121,13 @@ def create_word_count_store(spark: SparkSession, store: str) -> None:
     spark.createDataFrame([], _PROGRESS_SCHEMA).write.parquet(os.path.join(store, "progress"))
 
 
-def _progress(spark: SparkSession, store: str) -> tuple[int, datetime | None, str | None]:
-    """Version, cutoff and counts folder of the last completed run."""
+def _progress(spark: SparkSession, store: str) -> tuple[int, int | None, str | None]:
+    """Version, cutoff (epoch microseconds) and counts folder of the last completed run."""
     path = os.path.join(store, "progress")
     rows = spark.read.schema(_PROGRESS_SCHEMA).parquet(path).orderBy(F.desc("version")).limit(1).collect()
     if not rows:
         return 0, None, None
-    cutoff = rows[0]["cutoff"]
-    cutoff = cutoff.replace(tzinfo=timezone.utc) if cutoff.tzinfo is None else cutoff
-    return int(rows[0]["version"]), cutoff, rows[0]["counts"]
+    return int(rows[0]["version"]), int(rows[0]["cutoff_us"]), rows[0]["counts"]
 
 
 def stored_word_counts(spark: SparkSession, store: str) -> DataFrame:
@@ -149,12 +150,12 @@ def merge_word_counts(lines: DataFrame, store: str, cutoff: str | datetime) -> b
     """
     spark = lines.sparkSession
     version, previous, _ = _progress(spark, store)
-    cutoff_ts = _timestamp(cutoff)
-    if previous is not None and cutoff_ts <= previous:
+    cutoff_us = _epoch_us(cutoff)
+    if previous is not None and cutoff_us <= previous:
         return False
-    new = lines.where(F.col("arrived_at") <= F.lit(cutoff_ts))
+    new = lines.where(F.col("arrived_at") <= F.timestamp_micros(F.lit(cutoff_us)))
     if previous is not None:
-        new = new.where(F.col("arrived_at") > F.lit(previous))
+        new = new.where(F.col("arrived_at") > F.timestamp_micros(F.lit(previous)))
     merged = (
         stored_word_counts(spark, store)
         .unionByName(words.word_counts(tokens(new)))
@@ -163,7 +164,7 @@ def merge_word_counts(lines: DataFrame, store: str, cutoff: str | datetime) -> b
     )
     counts = os.path.join(store, "counts", f"version={version + 1}-{uuid.uuid4().hex}")
     write_table(merged.select("word", "n", "source"), counts)
-    spark.createDataFrame([(version + 1, cutoff_ts, counts)], _PROGRESS_SCHEMA).write.mode("append").parquet(
+    spark.createDataFrame([(version + 1, cutoff_us, counts)], _PROGRESS_SCHEMA).write.mode("append").parquet(
         os.path.join(store, "progress")
     )
     return True
