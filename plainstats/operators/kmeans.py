@@ -85,18 +85,34 @@ def with_elements(points: DataFrame, width: int, features: str = "features") ->
     return points.select("*", *[element(features, i).alias(n) for i, n in enumerate(_x_names(width))])
 
 
+# Rows of a batch compared with all centres at once are capped so that the
+# distance matrix stays near 32 MB whatever k is.
+_MAX_DISTANCE_CELLS = 4_000_000
+
+
 def nearest(x: np.ndarray, centres: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
     """Index of, and squared distance to, the nearest centre for each row of ``x``.
 
     Squares are added in coordinate order; ``argmin`` keeps the first
-    (lowest) index among equal distances.
+    (lowest) index among equal distances. Rows are taken in chunks so the
+    distance matrix stays bounded for large k.
     """
-    dist = np.zeros((x.shape[0], centres.shape[0]))
-    for i in range(x.shape[1]):
-        diff = x[:, i : i + 1] - centres[None, :, i]
-        dist += diff * diff
-    index = dist.argmin(axis=1) if centres.shape[0] else np.zeros(x.shape[0], dtype=int)
-    return index, dist[np.arange(x.shape[0]), index]
+    n, k = x.shape[0], centres.shape[0]
+    index = np.zeros(n, dtype=np.int64)
+    best = np.zeros(n)
+    if k == 0 or n == 0:
+        return index, best
+    step = max(1, _MAX_DISTANCE_CELLS // k)
+    for start in range(0, n, step):
+        chunk = x[start : start + step]
+        dist = np.zeros((chunk.shape[0], k))
+        for i in range(x.shape[1]):
+            diff = chunk[:, i : i + 1] - centres[None, :, i]
+            dist += diff * diff
+        j = dist.argmin(axis=1)
+        index[start : start + step] = j
+        best[start : start + step] = dist[np.arange(chunk.shape[0]), j]
+    return index, best
 
 
 def _matrices(sets: CentreSets) -> list[tuple[str, np.ndarray]]:

@@ -190,3 +190,13 @@ def test_kmeans_job_reads_comma_separated_files(spark, scratch_dir):
     np.testing.assert_allclose(centres[1], b.mean(0), rtol=1e-9)
     assert res.sizes and sorted(res.sizes) == [40, 40]
     assert spark.read.parquet(rejects).count() == 2
+
+
+def test_nearest_matches_brute_force_across_chunks():
+    rng = np.random.default_rng(1)
+    x = rng.normal(size=(3000, 3))
+    centres = rng.normal(size=(2500, 3))
+    idx, dist = kmeans.nearest(x, centres)
+    full = ((x[:, None, :] - centres[None]) ** 2).sum(-1)
+    np.testing.assert_array_equal(idx, full.argmin(1))
+    np.testing.assert_allclose(dist, full.min(1), rtol=1e-12)
