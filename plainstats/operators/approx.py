@@ -1,18 +1,23 @@
-"""Approximate frequent tokens per source from bounded per-task summaries.
-
-Each task keeps exact counts for the lines it holds, then forwards only its
-``capacity`` most frequent tokens per source, with the count of the first token
-it dropped. Summing the forwarded counts over tasks gives, for every token, an
-estimate that is never above its true count and falls short by at most the
-sum of those dropped counts. A dropped count in a task is at most that task's
-occurrences divided by ``capacity + 1``, so the total error for a source with
-N occurrences is below ``N / (capacity + 1)``; with the default capacity of
-1000 that is under 0.1% of N. The shuffle carries at most ``capacity`` rows per
-source and task instead of every distinct token.
+"""Approximate frequent tokens per source from bounded, mergeable summaries.
+
+Each task keeps, per source, a Misra-Gries summary of at most ``capacity``
+counters. Every Arrow batch of lines is counted exactly, added to the
+summary, and when more than ``capacity`` counters remain, the
+``(capacity + 1)``-th largest count is subtracted from all of them and the
+ones that fall to zero are dropped. Each such cut removes at least
+``capacity + 1`` times its size from the summary, so the cuts of a task add up
+to at most its occurrences divided by ``capacity + 1``. The summaries of all
+tasks are summed per (source, token) in Spark: every estimate is at most the
+true count and falls short by less than ``N / (capacity + 1)`` for a source
+with N occurrences, under 0.1% of N with the default capacity of 1000.
+
+Memory per task is one batch plus ``capacity`` counters per source, and the
+shuffle carries at most ``capacity`` rows per source and task.
 """
 
 from __future__ import annotations
 
+import heapq
 import sys
 from collections import Counter, defaultdict
 from collections.abc import Iterator
@@ -35,25 +40,37 @@ DEFAULT_CAPACITY = 1000
 SUMMARY_SCHEMA = "source string, word string, n bigint, dropped bigint"
 
 
+def _cut(summary: Counter, capacity: int) -> tuple[Counter, int]:
+    """Subtract the (capacity + 1)-th largest count; keep what stays positive."""
+    if len(summary) <= capacity:
+        return summary, 0
+    cut = heapq.nlargest(capacity + 1, summary.values())[-1]
+    return Counter({w: c - cut for w, c in summary.items() if c > cut}), cut
+
+
 def _summarise(capacity: int):
     def summarise(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
-        counts: dict[str, Counter] = defaultdict(Counter)
+        summaries: dict[str, Counter] = defaultdict(Counter)
+        cuts: dict[str, int] = defaultdict(int)
         for batch in batches:
+            counts: dict[str, Counter] = defaultdict(Counter)
             for source, text in zip(batch["source"], batch["text"]):
                 if isinstance(text, str):
                     # str.split() with no argument splits on exactly the
                     # whitespace that defines a token.
                     counts[source].update(text.split())
-        for source, counter in counts.items():
-            ranked = counter.most_common(capacity + 1)
-            dropped = ranked[capacity][1] if len(ranked) > capacity else 0
-            kept = ranked[:capacity]
+            for source, counter in counts.items():
+                summary = summaries[source]
+                summary.update(counter)
+                summaries[source], cut = _cut(summary, capacity)
+                cuts[source] += cut
+        for source, summary in summaries.items():
             yield pd.DataFrame(
                 {
-                    "source": [source] * len(kept),
-                    "word": [w for w, _ in kept],
-                    "n": [c for _, c in kept],
-                    "dropped": [dropped] * len(kept),
+                    "source": [source] * len(summary),
+                    "word": list(summary.keys()),
+                    "n": list(summary.values()),
+                    "dropped": [cuts[source]] * len(summary),
                 }
             )
 
@@ -63,7 +80,11 @@ def _summarise(capacity: int):
 def frequent_token_summaries(
     lines: DataFrame, capacity: int = DEFAULT_CAPACITY, dedup: bool = True
 ) -> DataFrame:
-    """Per task and source, the ``capacity`` most frequent tokens with exact task counts."""
+    """Per task and source, at most ``capacity`` tokens with their summary counts.
+
+    ``dropped`` is the task's total cut for the source: the most any count of
+    that source can fall short in this task.
+    """
     if dedup:
         lines = distinct_lines(lines)
     return lines.select("source", "text").mapInPandas(_summarise(capacity), SUMMARY_SCHEMA)
