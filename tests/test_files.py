@@ -48,3 +48,12 @@ def test_rewrite_replaces_only_sources_present(spark, scratch_dir):
     write_by_source(words.word_counts(tokens(second)), out)
     got = {(r["source"], r["word"], r["n"]) for r in read_by_source(spark, out, SCHEMA).collect()}
     assert got == {("a", "z", 2), ("b", "y", 1)}
+
+
+def test_directory_scan_line_endings(spark, scratch_dir):
+    corpus = os.path.join(scratch_dir, "corpus")
+    _write(os.path.join(corpus, "mixed"), "a b\r\nc\rd e\n")
+    default = sorted(r["text"] for r in read_text_dir(spark, corpus).collect())
+    assert default == ["a b", "c", "d e"]
+    only_lf = sorted(r["text"] for r in read_text_dir(spark, corpus, line_sep="\n").collect())
+    assert only_lf == ["a b\r", "c\rd e"]
