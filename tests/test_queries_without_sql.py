@@ -50,3 +50,18 @@ def test_top_words_ties_break_by_code_point(spark, tables):
         assert [r["rank"] for r in ranked] == list(range(1, len(ranked) + 1))
         keys = [(-r["n"], r["word"].encode("utf-8")) for r in ranked]
         assert keys == sorted(keys)
+
+
+def test_hourly_counts_sum_to_the_per_source_counts(spark, tables):
+    hourly = streaming.hourly_word_count_stream(spark, tables)
+    summed = hourly.groupBy("source", "word").agg(F.sum("n").alias("n"))
+    whole = text_reports.word_count(spark, tables)
+    assert summed.exceptAll(whole).count() == 0 and whole.exceptAll(summed).count() == 0
+
+
+def test_initial_profile_agrees_with_mean_length_and_counts(spark, tables):
+    profile = text_reports.initial_profile(spark, tables)
+    means = text_reports.avg_word_length(spark, tables)
+    joined = profile.join(means.withColumnRenamed("avg_length", "m"), ["source", "initial"], "full")
+    assert joined.where(F.col("m").isNull() | F.col("avg_length").isNull()).count() == 0
+    assert joined.where(F.abs(F.col("m") - F.col("avg_length")) > 1e-9).count() == 0
