@@ -185,3 +185,14 @@ def late_line_share(lines: DataFrame, delay_seconds: int = 3600, dedup: bool = T
         .agg(F.count(F.lit(1)).alias("n_lines"), F.count(F.when(late, 1)).alias("n_late"))
         .withColumn("share_late", F.col("n_late") / F.col("n_lines"))
     )
+
+
+def counts_per_period(tokens: DataFrame, period: str = "1 day", time_col: str = "written_at") -> DataFrame:
+    """Token occurrences per UTC period of ``time_col``: ``period_start, source, word, n``.
+
+    Periods are fixed windows aligned to the epoch, so a day runs from UTC
+    midnight to UTC midnight whatever the session's time zone.
+    """
+    return tokens.groupBy(
+        F.window(time_col, period).start.alias("period_start"), "source", "word"
+    ).agg(F.count(F.lit(1)).alias("n"))

@@ -112,3 +112,9 @@ def approx_top_words(spark: SparkSession, tables_dir: str) -> DataFrame:
 def late_line_share(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Per source: lines, lines arriving over an hour after writing, and their share."""
     return words.late_line_share(_lines(spark, tables_dir))
+
+
+def daily_word_count(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Token occurrences per source and UTC day of writing: ``period_start, source, word, n``."""
+    toks = tokens(_lines(spark, tables_dir), by=("source", "written_at"))
+    return words.counts_per_period(toks, "1 day")

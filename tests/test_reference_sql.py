@@ -62,6 +62,7 @@ EXACT = [
     (streaming.staff_title_stats_stream, "parsed_staff_title_headcount_and_mean_salary"),
     (streaming.point_assignment_stream, "nearest_k6_centre"),
     (text_reports.late_line_share, "late_lines_per_source"),
+    (text_reports.daily_word_count, "daily_word_counts_per_source"),
     (staff_reports.title_variants, "staff_title_spellings"),
     (clustering.cluster_spread, "cluster_spread_per_model"),
 ]
