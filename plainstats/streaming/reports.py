@@ -39,6 +39,7 @@ DEDUP_DELAY = "1 hour"
 LATE_LINE_DELAY = "2 hours"
 STREAM_CENTRE_SET = "k6"
 DECAY = 0.5
+SNAPSHOTS = "_snapshots"
 
 
 # Sources ------------------------------------------------------------------------
@@ -82,14 +83,76 @@ def changelog_writer(table: str) -> Callable[[DataFrame, int], None]:
     return write
 
 
-def current_rows(spark: SparkSession, table: str, schema: str, key: Sequence[str]) -> DataFrame:
-    """Latest row per key of a result table written by ``changelog_writer``."""
+def _latest_snapshot(spark: SparkSession, table: str) -> int | None:
+    """Batch id covered by the newest snapshot of a result table, if any."""
+    path = os.path.join(table, SNAPSHOTS)
+    try:
+        row = spark.read.schema("upto bigint").parquet(path).agg(F.max("upto")).first()
+    except Exception as exc:  # no snapshot has been written yet
+        if "PATH_NOT_FOUND" in str(exc) or "does not exist" in str(exc):
+            return None
+        raise
+    return None if row is None or row[0] is None else int(row[0])
+
+
+def _value_columns(schema: str, key: Sequence[str]) -> list[str]:
+    return [c.split()[0] for c in schema.split(",") if c.split()[0] not in key]
+
+
+def _rows_since_snapshot(
+    spark: SparkSession, table: str, schema: str, key: Sequence[str], until: int | None = None
+) -> DataFrame:
+    """The newest snapshot's rows (as batch ``upto``) and the batches after it."""
+    values = _value_columns(schema, key)
     rows = spark.read.schema(f"{schema}, batch_id bigint").parquet(table)
-    values = [c.split()[0] for c in schema.split(",") if c.split()[0] not in key]
+    if until is not None:
+        rows = rows.where(F.col("batch_id") <= until)
+    rows = rows.select(*key, *values, "batch_id")
+    upto = _latest_snapshot(spark, table)
+    if upto is None:
+        return rows
+    snapshot = (
+        spark.read.schema(f"{schema}, upto bigint")
+        .parquet(os.path.join(table, SNAPSHOTS))
+        .where(F.col("upto") == upto)
+        .select(*key, *values, F.col("upto").alias("batch_id"))
+    )
+    return snapshot.unionByName(rows.where(F.col("batch_id") > upto))
+
+
+def _latest(rows: DataFrame, key: Sequence[str], values: Sequence[str]) -> DataFrame:
     latest = F.max_by(F.struct(*values), "batch_id")
     return rows.groupBy(*key).agg(latest.alias("_v")).select(*key, *[F.col(f"_v.{v}").alias(v) for v in values])
 
 
+def current_rows(spark: SparkSession, table: str, schema: str, key: Sequence[str]) -> DataFrame:
+    """Latest row per key of a result table written by ``changelog_writer``.
+
+    When the table has a snapshot (``compact_changelog``), only the newest
+    snapshot and the batches after it are read.
+    """
+    return _latest(_rows_since_snapshot(spark, table, schema, key), key, _value_columns(schema, key))
+
+
+def compact_changelog(spark: SparkSession, table: str, schema: str, key: Sequence[str]) -> int | None:
+    """Write the current rows of a result table as a new snapshot; return the batch it covers.
+
+    Reads then start from the newest snapshot instead of every batch folder,
+    so their cost stays bounded while the stream runs. The snapshot covers the
+    batches present when it starts, so it can run beside the stream. Batch
+    folders are left in place for the table's owner to expire.
+    """
+    last = spark.read.schema(f"{schema}, batch_id bigint").parquet(table).agg(F.max("batch_id")).first()[0]
+    upto = _latest_snapshot(spark, table)
+    if last is None or (upto is not None and last <= upto):
+        return upto
+    rows = _rows_since_snapshot(spark, table, schema, key, until=int(last))
+    _latest(rows, key, _value_columns(schema, key)).write.parquet(
+        os.path.join(table, SNAPSHOTS, f"upto={int(last)}")
+    )
+    return int(last)
+
+
 def start(
     result: DataFrame,
     table: str,
@@ -98,6 +161,10 @@ def start(
     available_now: bool = True,
 ) -> StreamingQuery:
     """Start writing a streaming result into a changelog result table."""
+    spark = result.sparkSession
+    # An empty snapshot folder up front: readers then find "no snapshot yet"
+    # without probing a missing path.
+    spark.createDataFrame([], "upto bigint").write.mode("ignore").parquet(os.path.join(table, SNAPSHOTS))
     writer = (
         result.writeStream.outputMode(output_mode)
         .foreachBatch(changelog_writer(table))

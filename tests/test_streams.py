@@ -198,3 +198,21 @@ def test_streaming_centres_over_two_batches(spark, scratch_dir):
     update(spark.createDataFrame([(p,) for p in second], "features array<double>"), 1)
     again = sorted(streaming.latest_centres(spark, state).collect(), key=lambda r: r["cluster"])
     assert [r["centroid"] for r in again] == [r["centroid"] for r in got]
+
+
+def test_compacted_change_log_reads_the_same(spark, scratch_dir):
+    table = os.path.join(scratch_dir, "table")
+    schema = "source string, word string, n bigint"
+    write = streaming.changelog_writer(table)
+    write(spark.createDataFrame([("a", "x", 1), ("a", "y", 2)], schema), 0)
+    write(spark.createDataFrame([("a", "x", 3)], schema), 1)
+    before = sorted(streaming.current_rows(spark, table, schema, ("source", "word")).collect())
+    assert streaming.compact_changelog(spark, table, schema, ("source", "word")) == 1
+    assert streaming.compact_changelog(spark, table, schema, ("source", "word")) == 1
+    write(spark.createDataFrame([("a", "y", 5), ("b", "z", 1)], schema), 2)
+    after = sorted(streaming.current_rows(spark, table, schema, ("source", "word")).collect())
+    assert before == sorted([("a", "x", 3), ("a", "y", 2)])
+    assert [tuple(r) for r in after] == [("a", "x", 3), ("a", "y", 5), ("b", "z", 1)]
+    assert streaming.compact_changelog(spark, table, schema, ("source", "word")) == 2
+    again = sorted(streaming.current_rows(spark, table, schema, ("source", "word")).collect())
+    assert again == after
