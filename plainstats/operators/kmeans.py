@@ -198,6 +198,26 @@ def cost(points: DataFrame, sets: CentreSets, features: str = "features") -> Dat
     return sums.groupBy("model").agg(F.sum("n").alias("n_points"), F.sum("cost").alias("cost"))
 
 
+# Bytes of coordinates per task and pass that are worth a task of their own.
+_TARGET_PARTITION_BYTES = 128 * 1024 * 1024
+
+
+def _one_wave(cached: DataFrame, width: int) -> DataFrame:
+    """Read cached points in as few tasks as the cluster runs at once.
+
+    Every pass pays a fixed cost per task, so the cached points are read
+    through a narrow ``coalesce`` down to the cluster's parallelism, unless
+    that would put more than about 128 MB of coordinates in one task.
+    """
+    rows = cached.count()
+    try:
+        cores = cached.sparkSession.sparkContext.defaultParallelism
+    except Exception:  # sessions without a SparkContext (Spark Connect)
+        return cached
+    target = max(cores, -(-rows * width * 8 // _TARGET_PARTITION_BYTES))
+    return cached.coalesce(target) if target < cached.rdd.getNumPartitions() else cached
+
+
 @dataclass
 class ModelResult:
     """Outcome of k-means for one centre set."""
@@ -225,7 +245,8 @@ def lloyd(
     """Run k-means from every centre set until its shift is at most ``threshold``.
 
     ``points`` must hold only valid points of the centres' width. They are
-    cached for the duration of the loop and released afterwards. Each pass is
+    cached for the duration of the loop, read in about one wave of tasks per
+    pass, and released afterwards. Each pass is
     one Spark job over all unfinished sets; ``max_iter=0`` returns the given
     centres unchanged.
     """
@@ -238,7 +259,8 @@ def lloyd(
         model: ModelResult(centres=[list(map(float, c)) for c in cs], sizes=[0] * len(cs))
         for model, cs in sets.items()
     }
-    points_x = with_elements(points.select(features), width, features).select(*_x_names(width)).persist()
+    cached = with_elements(points.select(features), width, features).select(*_x_names(width)).persist()
+    points_x = _one_wave(cached, width)
     try:
         active = [m for m in results if max_iter > 0]
         while active:
@@ -272,7 +294,7 @@ def lloyd(
                     still.append(m)
             active = still
     finally:
-        points_x.unpersist()
+        cached.unpersist()
     return results
 
 
