@@ -53,7 +53,10 @@ def tables(data_root) -> str:
 @pytest.fixture(scope="session")
 def odd_tables(data_root) -> str:
     """A small copy of the tables with nulls, repeated rows and repeated keys."""
-    return os.path.join(data_root, "odd")
+    folder = os.path.join(data_root, "odd")
+    if not os.path.isdir(folder):
+        pytest.skip(f"no odd tables under {data_root}")
+    return folder
 
 
 def duck_for(folder: str) -> duckdb.DuckDBPyConnection:

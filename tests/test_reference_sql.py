@@ -2,6 +2,8 @@
 
 from __future__ import annotations
 
+import os
+
 import pytest
 
 from conftest import duck_for
@@ -83,6 +85,8 @@ def _id(p):
 def test_matches_reference_sql(spark, data_root, folder, case):
     fn, sql = case
     tables = f"{data_root}/{folder}"
+    if not os.path.isdir(tables):
+        pytest.skip(f"no {folder} tables under {data_root}")
     assert_same_rows(fn(spark, tables), duck_for(tables).sql(load_sql(sql)).df())
 
 
