@@ -70,3 +70,18 @@ def test_command_line_reads_a_text_folder(spark, scratch_dir):
     got = {(r["source"], r["word"]): r["n"] for r in spark.read.schema("word string, n bigint, source string").parquet(out).collect()}
     assert got == {("poems", "The"): 1, ("poems", "the"): 1, ("poems", "cat"): 2, ("poems", "cat,"): 1,
                    ("poems", "apple"): 1, ("notes", "cat"): 1, ("notes", "été"): 1}
+
+
+def test_reports_over_landed_lines_need_one_shuffle(spark, tables, scratch_dir):
+    from plainstats.sources.files import write_by_source
+    from plainstats.sources.text_lines import distinct_lines
+
+    landed = os.path.join(scratch_dir, "landed")
+    raw = spark.read.parquet(f"{tables}/text_lines.parquet")
+    write_by_source(distinct_lines(raw, ("text", "written_at", "arrived_at")), landed, order=("line_no",))
+    lines = spark.read.parquet(landed)
+    counts = words.word_counts(tokens(lines, dedup=False))
+    whole = words.word_counts(tokens(raw))
+    assert counts.exceptAll(whole).count() == 0 and whole.exceptAll(counts).count() == 0
+    plan = counts._jdf.queryExecution().executedPlan().toString()
+    assert plan.count("Exchange") == 1
