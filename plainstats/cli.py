@@ -6,6 +6,7 @@ Examples::
     spark-submit plainstats/cli.py short-word-count /data/text_lines /results/counts_at_most_5
     spark-submit plainstats/cli.py avg-word-length /data/text_lines /results/averages
     spark-submit plainstats/cli.py word-count --dir /data/corpus /results/counts
+    spark-submit plainstats/cli.py land-lines /data/text_lines /landed/text_lines
     spark-submit plainstats/cli.py kmeans /data/point_lines /results/centroids 6 0.001 \
         --rejects /results/rejected_point_lines
     spark-submit plainstats/cli.py kmeans /data/points.csv /results/centroids 6 0.001 --format csv
@@ -32,6 +33,9 @@ def _parser() -> argparse.ArgumentParser:
         s.add_argument("input")
         s.add_argument("output")
         s.add_argument("--dir", action="store_true", help="input is a folder of plain-text files, one per source")
+    land = sub.add_parser("land-lines", help="write every text line once, partitioned by source")
+    land.add_argument("input")
+    land.add_argument("output")
     k = sub.add_parser("kmeans")
     k.add_argument("input")
     k.add_argument("output")
@@ -53,7 +57,7 @@ def run(argv: list[str], spark: SparkSession) -> int:
     from plainstats.plans import jobs
     from plainstats.sources.files import read_text_dir, write_by_source
     from plainstats.sources.staff import parse_staff_lines, register_view
-    from plainstats.sources.text_lines import tokens
+    from plainstats.sources.text_lines import distinct_lines, tokens
 
     args = _parser().parse_args(argv)
     if args.command in ("word-count", "short-word-count", "avg-word-length"):
@@ -66,6 +70,9 @@ def run(argv: list[str], spark: SparkSession) -> int:
         else:
             limit = words.SHORT_WORD_MAX_LENGTH if args.command == "short-word-count" else None
             write_by_source(words.word_counts(toks, max_length=limit), args.output, order=("word",))
+    elif args.command == "land-lines":
+        lines = distinct_lines(spark.read.parquet(args.input), ("text", "written_at", "arrived_at"))
+        write_by_source(lines, args.output, order=("line_no",))
     elif args.command == "kmeans":
         result = jobs.run_kmeans(
             spark, args.input, args.output, args.k, args.threshold,

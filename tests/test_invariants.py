@@ -85,3 +85,11 @@ def test_reports_over_landed_lines_need_one_shuffle(spark, tables, scratch_dir):
     assert counts.exceptAll(whole).count() == 0 and whole.exceptAll(counts).count() == 0
     plan = counts._jdf.queryExecution().executedPlan().toString()
     assert plan.count("Exchange") == 1
+
+
+def test_command_line_lands_lines_once(spark, tables, scratch_dir):
+    out = os.path.join(scratch_dir, "landed")
+    assert cli.run(["land-lines", f"{tables}/text_lines.parquet", out], spark) == 0
+    landed = spark.read.parquet(out)
+    raw = spark.read.parquet(f"{tables}/text_lines.parquet")
+    assert landed.count() == raw.select("source", "line_no").distinct().count()
