@@ -8,6 +8,8 @@ The package is organised by what the code is:
 - ``plans``: named reports and batch jobs over a folder of tables, including
   jobs that write their results.
 - ``streaming``: Structured Streaming versions of the running reports.
+- ``storage``: the session's shared folder for written results.
+- ``cli``: a command line for the batch jobs (``spark-submit``).
 """
 
 __version__ = "0.1.0"
