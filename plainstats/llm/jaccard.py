@@ -7,8 +7,8 @@ n-gram incidence matrix with its transpose; it is computed by column blocks.
 The first block holds each document's rarest n-grams, as many as two linked
 documents cannot both lack. Its product gives the pairs that can reach the
 threshold at all. Bounds derived from the set sizes then discard most of them:
-linked sets are of similar size, and the parity of their members in 512 cells
-may differ in few cells. The other columns are accumulated only for the rest.
+linked sets are of similar size, and when their members are dealt into cells,
+few cells may differ in parity. The other columns are accumulated only for the rest.
 
 Equal sets form one class before any pair is made. In a group of many near
 copies each first meets the one with the smallest class id, and only members of
@@ -47,7 +47,10 @@ FREQUENT_SHARE = 1e-5
 MAX_BROADCAST_CLASSES = 2_000_000
 
 _HASH_BYTES = 5
+
+#: Parity cells of the first comparison and of a finer one for the pairs that pass it.
 _CELLS = 512
+_FINE_CELLS = 4096
 
 SETS = "doc_id bigint, class_id bigint, size int, members binary, parity array<bigint>"
 
@@ -78,9 +81,9 @@ def _unpacked(packed: bytes) -> np.ndarray:
     return wide.view("<u8").ravel()
 
 
-def _parity(members: np.ndarray) -> np.ndarray:
+def _parity(members: np.ndarray, cells: int) -> np.ndarray:
     """For each cell whether an odd number of members fall into it."""
-    cells = np.bincount((members % np.uint64(_CELLS)).astype(np.int64), minlength=_CELLS) & 1
+    cells = np.bincount((members % np.uint64(cells)).astype(np.int64), minlength=cells) & 1
     return np.packbits(cells.astype(np.uint8)).view(np.int64)
 
 
@@ -95,7 +98,7 @@ def ngram_sets(docs: DataFrame, words: int) -> DataFrame:
                 members = ngram_hashes(text or "", words, hashes)
                 packed = _packed(members)
                 class_id = int.from_bytes(blake2b(packed, digest_size=8).digest(), "little", signed=True)
-                rows.append((doc_id, class_id, len(members), packed, _parity(members)))
+                rows.append((doc_id, class_id, len(members), packed, _parity(members, _CELLS)))
             yield pd.DataFrame(rows, columns=["doc_id", "class_id", "size", "members", "parity"])
 
     return docs.select("doc_id", "text").mapInPandas(make, SETS)
@@ -132,10 +135,10 @@ def _frequent(sets: DataFrame, percent: int) -> np.ndarray:
 
 
 def _first_blocks(sets: DataFrame, percent: int) -> DataFrame:
-    """(ngram, class_id, size) of the first block: frequent n-grams come last in the order."""
+    """(ngram, class_id) of the first block: frequent n-grams come last in the order."""
     frequent = _frequent(sets, percent)
 
-    def entries(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
+    def dealt(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
         for batch in batches:
             blocks = [np.zeros(0, np.uint64)]
             for packed, size in zip(batch["members"], batch["size"]):
@@ -147,12 +150,11 @@ def _first_blocks(sets: DataFrame, percent: int) -> DataFrame:
                 {
                     "ngram": np.concatenate(blocks).astype(np.int64),
                     "class_id": np.repeat(batch["class_id"].to_numpy(), lengths),
-                    "size": np.repeat(batch["size"].to_numpy(), lengths),
                 }
             )
 
     return sets.where("size > 0").select("members", "class_id", "size").mapInPandas(
-        entries, "ngram bigint, class_id bigint, size int"
+        dealt, "ngram bigint, class_id bigint"
     )
 
 
@@ -162,17 +164,32 @@ def _can_link(a: str, b: str, percent: int) -> Column:
     return 100 * small.cast("long") >= percent * large.cast("long")
 
 
-def _parities_allow(a: str, b: str, percent: int) -> Column:
+def _parities_allow(a: str, b: str, percent: int, cells: int = _CELLS) -> Column:
     """Every cell that differs stands for a member that only one set has."""
     differ = sum(
-        F.bit_count(F.col(f"{a}parity")[k].bitwiseXOR(F.col(f"{b}parity")[k])) for k in range(_CELLS // 64)
+        F.bit_count(F.col(f"{a}parity")[k].bitwiseXOR(F.col(f"{b}parity")[k])) for k in range(cells // 64)
     )
     return (100 + percent) * differ <= (100 - percent) * (F.col(f"{a}size") + F.col(f"{b}size"))
 
 
+def _with_both(pairs: DataFrame, sets: DataFrame, *columns: Column) -> DataFrame:
+    """``pairs(a, b)`` with the given columns of both classes, as ``a_...`` and ``b_...``."""
+    classes = landed(pairs.select(F.explode(F.array("a", "b")).alias("class_id")).distinct(), "classes")
+    needed = sets.join(broadcast_if_small(classes, MAX_BROADCAST_CLASSES), "class_id", "left_semi")
+    values = needed.select("class_id", F.struct(*columns).alias("v")).groupBy("class_id").agg(F.first("v").alias("v"))
+    for side in ("a", "b"):
+        own = values.select(F.col("class_id").alias(side), F.col("v").alias(f"{side}_v"))
+        pairs = pairs.join(own, side)
+    names = values.schema["v"].dataType.names
+    return pairs.select("a", "b", *[F.col(f"{side}_v.{name}").alias(f"{side}_{name}") for side in "ab" for name in names])
+
+
 def _linked(pairs: DataFrame, sets: DataFrame, percent: int) -> DataFrame:
     """Those of ``pairs(a, b)`` whose full sets are similar enough."""
 
+    def fine_parity(members: pd.Series) -> pd.Series:
+        return members.map(lambda packed: _parity(_unpacked(packed), _FINE_CELLS))
+
     def similar(left: pd.Series, right: pd.Series) -> pd.Series:
         found = []
         for x, y in zip(left, right):
@@ -181,19 +198,11 @@ def _linked(pairs: DataFrame, sets: DataFrame, percent: int) -> DataFrame:
             found.append(100 * both >= percent * (len(x) + len(y) - both))
         return pd.Series(found, dtype=bool)
 
-    pairs = landed(pairs, "pairs")
-    classes = pairs.select(F.explode(F.array("a", "b")).alias("class_id")).distinct()
-    members = landed(
-        sets.select("class_id", "members")
-        .join(broadcast_if_small(landed(classes, "classes"), MAX_BROADCAST_CLASSES), "class_id", "left_semi")
-        .groupBy("class_id")
-        .agg(F.first("members").alias("members")),
-        "members",
-    )
-    both = pairs.join(members.select(F.col("class_id").alias("a"), F.col("members").alias("x")), "a").join(
-        members.select(F.col("class_id").alias("b"), F.col("members").alias("y")), "b"
-    )
-    return landed(both.where(F.pandas_udf(similar, "boolean")("x", "y")).select("a", "b"), "similar")
+    parity = F.pandas_udf(fine_parity, "array<bigint>")("members").alias("parity")
+    compared = _with_both(landed(pairs, "pairs"), sets, F.col("size"), parity)
+    close = landed(compared.where(_parities_allow("a_", "b_", percent, _FINE_CELLS)).select("a", "b"), "pairs")
+    full = _with_both(close, sets, F.col("members"))
+    return landed(full.where(F.pandas_udf(similar, "boolean")("a_members", "b_members")).select("a", "b"), "similar")
 
 
 def similar_groups(docs: DataFrame, words: int = WORDS, percent: int = PERCENT) -> DataFrame:
@@ -203,39 +212,30 @@ def similar_groups(docs: DataFrame, words: int = WORDS, percent: int = PERCENT)
     ``doc_id`` that links lead to, its own included.
     """
     sets = landed(ngram_sets(docs, words), "ngram-sets")
-    parities = sets.groupBy("class_id").agg(F.first("parity").alias("parity"))
+    classes = sets.groupBy("class_id").agg(F.first("size").alias("size"), F.first("parity").alias("parity"))
 
     entries = _first_blocks(sets, percent)
-    shared = (
-        entries.groupBy("ngram")
-        .agg(F.min(F.struct("class_id", "size")).alias("first"), F.max("class_id").alias("last"), F.count("*").alias("n"))
-        .where("first.class_id != last")
-    )
-    columns = landed(
-        entries.join(shared, "ngram").select(
-            "ngram", "class_id", "size", "n", F.col("first.class_id").alias("first_id"), F.col("first.size").alias("first_size")
-        ),
-        "shared-ngrams",
-    )
-    first_parities = parities.select(F.col("class_id").alias("first_id"), F.col("parity").alias("first_parity"))
+    shared = entries.groupBy("ngram").agg(F.min("class_id").alias("first_id"), F.count("*").alias("n")).where("n > 1")
+    columns = landed(entries.join(shared, "ngram"), "shared-ngrams")
+    first = classes.select(*[F.col(c).alias(f"first_{c}") for c in ("class_id", "size", "parity")])
     with_first = (
         columns.where("class_id != first_id")
-        .where(_can_link("", "first_", percent))
-        .select("class_id", "size", "first_id", "first_size")
+        .select("class_id", F.col("first_id").alias("first_class_id"))
         .distinct()
-        .join(parities, "class_id")
-        .join(first_parities, "first_id")
-        .where(_parities_allow("", "first_", percent))
+        .join(classes, "class_id")
+        .join(first, "first_class_id")
+        .where(_can_link("", "first_", percent) & _parities_allow("", "first_", percent))
+        .select(F.col("class_id").alias("a"), F.col("first_class_id").alias("b"))
     )
-    links = _linked(with_first.select(F.col("class_id").alias("a"), F.col("first_id").alias("b")), sets, percent)
+    links = _linked(with_first, sets, percent)
 
     roots = components(links).withColumnRenamed("node", "class_id")
     # With two entries the only pair has been compared.
     rest = (
         columns.where("n > 2")
-        .select("ngram", "class_id", "size")
+        .select("ngram", "class_id")
         .distinct()
-        .join(parities, "class_id")
+        .join(classes, "class_id")
         .join(roots, "class_id", "left")
         .withColumn("root", F.coalesce("root", "class_id"))
     )
