@@ -19,6 +19,7 @@ from plainstats.llm import (
     licences,
     passages,
     quality,
+    repeated_bytes,
     repetition,
 )
 from plainstats.sources.tables import read_table
@@ -63,6 +64,11 @@ def benchmark_leaks(spark: SparkSession, tables_dir: str) -> DataFrame:
     )
 
 
+def repeated_strings(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """What remains of each document without strings of 200 bytes that occur elsewhere."""
+    return repeated_bytes.without_repeated_bytes(read_table(spark, tables_dir, "documents"))
+
+
 def near_copy_groups(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Groups of documents whose four-word shingles agree to 85%."""
     return jaccard.similar_groups(read_table(spark, tables_dir, "documents"), words=4, percent=85)
