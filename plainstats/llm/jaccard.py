@@ -49,8 +49,8 @@ MAX_BROADCAST_CLASSES = 2_000_000
 _HASH_BYTES = 5
 
 #: Parity cells of the first comparison and of a finer one for the pairs that pass it.
-_CELLS = 512
-_FINE_CELLS = 4096
+_CELLS = 2048
+_FINE_CELLS = 16384
 
 SETS = "doc_id bigint, class_id bigint, size int, members binary, parity array<bigint>"
 
