@@ -25,7 +25,8 @@ from plainstats.llm.hashing import SubstringHashes, mixed, word_bounds
 
 BUCKET_BITS = 17
 DIMENSIONS = 16
-EPOCHS = 5
+#: Gradient steps, one document each; fewer documents are seen more often.
+STEPS = 20_000
 LEARNING_RATE = 2.0
 
 #: Labelled documents that training sees, about; chosen by a hash of their id.
@@ -70,8 +71,9 @@ def train(texts: list[str], labels: list[int], seed: int = 7) -> tuple[np.ndarra
     for text, label in zip(texts, labels):
         buckets, counts = np.unique(features(text, hashes), return_counts=True)
         examples.append((buckets, (counts / max(1, counts.sum())).astype(np.float32), label))
-    steps, done = EPOCHS * len(examples), 0
-    for _ in range(EPOCHS):
+    passes = -(-STEPS // len(examples))
+    steps, done = passes * len(examples), 0
+    for _ in range(passes):
         for k in rng.permutation(len(examples)):
             buckets, weights, label = examples[k]
             rate = np.float32(LEARNING_RATE * (1 - done / steps))
