@@ -54,7 +54,7 @@ def token_count(text: str | Column) -> Column:
     empties = F.when(F.get(parts, 0) == "", 1).otherwise(0) + F.when(
         (F.size(parts) > 1) & (F.get(parts, F.size(parts) - 1) == ""), 1
     ).otherwise(0)
-    return F.coalesce(F.size(parts) - empties, F.lit(0))
+    return F.when(_col(text).isNull(), 0).otherwise(F.size(parts) - empties)
 
 
 def initial(word: str | Column) -> Column:

@@ -21,6 +21,7 @@ import heapq
 import sys
 from collections import Counter, defaultdict
 from collections.abc import Iterator
+from itertools import islice
 
 import pandas as pd
 from pyspark import cloudpickle
@@ -36,16 +37,24 @@ from plainstats.sources.text_lines import distinct_lines
 cloudpickle.register_pickle_by_value(sys.modules[__name__])
 
 DEFAULT_CAPACITY = 1000
+SPARE = 10
 
 SUMMARY_SCHEMA = "source string, word string, n bigint, dropped bigint"
 
 
 def _cut(summary: Counter, capacity: int) -> tuple[Counter, int]:
-    """Subtract the (capacity + 1)-th largest count; keep what stays positive."""
+    """Subtract the (capacity + 1)-th largest count; keep what stays positive.
+
+    Where fewer than ``SPARE`` tokens stay, others fill up at count 0, so that
+    a source of rare tokens still has some to report.
+    """
     if len(summary) <= capacity:
         return summary, 0
     cut = heapq.nlargest(capacity + 1, summary.values())[-1]
-    return Counter({w: c - cut for w, c in summary.items() if c > cut}), cut
+    kept = Counter({w: c - cut for w, c in summary.items() if c > cut})
+    spare = (w for w, c in summary.items() if c <= cut)
+    kept.update(dict.fromkeys(islice(spare, max(0, SPARE - len(kept))), 0))
+    return kept, cut
 
 
 def _summarise(capacity: int):

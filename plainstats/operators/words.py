@@ -158,15 +158,15 @@ def corpus_avg_length_by_initial(tokens: DataFrame) -> DataFrame:
     )
 
 
-def approx_vocabulary_size(tokens: DataFrame, rsd: float = 0.01) -> DataFrame:
-    """Estimated distinct tokens per source with HyperLogLog++.
+def approx_vocabulary_size(tokens: DataFrame, bits: int = 14) -> DataFrame:
+    """Estimated distinct tokens per source with HyperLogLog sketches.
 
-    Each task keeps one fixed-size sketch per source, so the shuffle carries
-    sketches, not tokens. The default relative standard deviation of 1% keeps
-    the error well inside 5%.
+    Each task keeps one sketch per source, so the shuffle carries sketches, not
+    tokens. Small sources are counted exactly; 2**14 registers keep the error
+    of large ones well inside 5%.
     """
     return tokens.groupBy("source").agg(
-        F.approx_count_distinct("word", rsd).cast("bigint").alias("n_words_approx")
+        F.hll_sketch_estimate(F.hll_sketch_agg("word", bits)).alias("n_words_approx")
     )
 
 

@@ -43,15 +43,25 @@ MERGE_CUTOFFS = ("2026-11-15T00:00:00Z", "2027-02-01T00:00:00Z")
 # Per-source text results -----------------------------------------------------
 
 
+def _with_every_source(results: DataFrame, lines: DataFrame) -> DataFrame:
+    """``results`` plus a row of nulls for every source of the run.
+
+    The row makes the write replace the earlier result of a source that holds
+    no tokens any more. Readers skip it.
+    """
+    return results.unionByName(lines.select("source").distinct(), allowMissingColumns=True)
+
+
 def run_word_count(lines: DataFrame, output: str, max_length: int | None = None) -> None:
     """Count tokens per source and write them partitioned by source."""
     counts = words.word_counts(tokens(lines), max_length=max_length)
-    write_by_source(counts, output, order=("word",))
+    write_by_source(_with_every_source(counts, lines), output, order=("word",))
 
 
 def run_avg_word_length(lines: DataFrame, output: str) -> None:
     """Mean token length by initial per source, written partitioned by source."""
-    write_by_source(words.avg_length_by_initial(tokens(lines)), output, order=("initial",))
+    averages = words.avg_length_by_initial(tokens(lines))
+    write_by_source(_with_every_source(averages, lines), output, order=("initial",))
 
 
 def _text_job(spark: SparkSession, tables_dir: str, name: str) -> tuple[DataFrame, str]:
@@ -63,7 +73,7 @@ def word_count_job(spark: SparkSession, tables_dir: str) -> DataFrame:
     lines, out = _text_job(spark, tables_dir, "word_count")
     path = os.path.join(out, WORD_COUNTS)
     run_word_count(lines, path)
-    return read_by_source(spark, path, WORD_COUNT_SCHEMA).select("source", "word", "n")
+    return read_by_source(spark, path, WORD_COUNT_SCHEMA).where("word IS NOT NULL").select("source", "word", "n")
 
 
 def short_word_count_job(spark: SparkSession, tables_dir: str) -> DataFrame:
@@ -71,7 +81,7 @@ def short_word_count_job(spark: SparkSession, tables_dir: str) -> DataFrame:
     lines, out = _text_job(spark, tables_dir, "short_word_count")
     path = os.path.join(out, SHORT_WORD_COUNTS)
     run_word_count(lines, path, max_length=words.SHORT_WORD_MAX_LENGTH)
-    return read_by_source(spark, path, WORD_COUNT_SCHEMA).select("source", "word", "n")
+    return read_by_source(spark, path, WORD_COUNT_SCHEMA).where("word IS NOT NULL").select("source", "word", "n")
 
 
 def avg_word_length_job(spark: SparkSession, tables_dir: str) -> DataFrame:
@@ -79,7 +89,9 @@ def avg_word_length_job(spark: SparkSession, tables_dir: str) -> DataFrame:
     lines, out = _text_job(spark, tables_dir, "avg_word_length")
     path = os.path.join(out, AVERAGES)
     run_avg_word_length(lines, path)
-    return read_by_source(spark, path, AVG_LENGTH_SCHEMA).select("source", "initial", "avg_length")
+    return read_by_source(spark, path, AVG_LENGTH_SCHEMA).where("initial IS NOT NULL").select(
+        "source", "initial", "avg_length"
+    )
 
 
 def token_table_job(spark: SparkSession, tables_dir: str) -> DataFrame:

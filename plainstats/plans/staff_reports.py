@@ -15,15 +15,29 @@ from plainstats.sources.staff import parse_staff_lines, register_view, staff_lin
 from plainstats.sources.tables import read_table
 
 EMPLOYEES_VIEW = "employees"
+STAFF_VIEW = "staff"
 FIRST_N = 5
 
 
+def agreed(answer: DataFrame, sql_answer: DataFrame) -> DataFrame:
+    """``answer``, after checking that the SQL form of the report gives the same rows."""
+    only_one = answer.exceptAll(sql_answer).unionByName(sql_answer.exceptAll(answer))
+    if not only_one.isEmpty():
+        raise ValueError(f"the table and SQL forms of the report differ: {only_one.first()}")
+    return answer
+
+
 def _staff(spark: SparkSession, tables_dir: str) -> DataFrame:
-    return read_table(spark, tables_dir, "staff")
+    return register_view(read_table(spark, tables_dir, "staff"), STAFF_VIEW, cache=False)
 
 
 def employees(spark: SparkSession, tables_dir: str) -> DataFrame:
-    """Parse the raw extract, cache it and register it as the ``employees`` view."""
+    """Parse the raw extract, cache it and register it as the ``employees`` view.
+
+    A view that an earlier call cached is released first.
+    """
+    if spark.catalog.tableExists(EMPLOYEES_VIEW):
+        spark.catalog.uncacheTable(EMPLOYEES_VIEW)
     parsed = parse_staff_lines(read_table(spark, tables_dir, "staff_lines"))
     return register_view(parsed, EMPLOYEES_VIEW)
 
@@ -40,32 +54,38 @@ def staff_tsv_rejects(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 def first_five_report(spark: SparkSession, tables_dir: str) -> DataFrame:
     """From the raw extract: the first five employees by last, then first name."""
-    return reports.first_n(employees(spark, tables_dir), n=FIRST_N)
+    staff = employees(spark, tables_dir)
+    return agreed(reports.first_n(staff, n=FIRST_N), reports.first_n_sql(spark, EMPLOYEES_VIEW, n=FIRST_N))
 
 
 def title_count_report(spark: SparkSession, tables_dir: str) -> DataFrame:
     """From the raw extract: distinct job titles, null counted as a title."""
-    return reports.distinct_count(employees(spark, tables_dir), "job_title")
+    staff = employees(spark, tables_dir)
+    return agreed(reports.distinct_count(staff, "job_title"), reports.distinct_count_sql(spark, EMPLOYEES_VIEW))
 
 
 def title_stats_report(spark: SparkSession, tables_dir: str) -> DataFrame:
     """From the raw extract: headcount and mean salary per job title."""
-    return reports.count_and_mean(employees(spark, tables_dir))
+    staff = employees(spark, tables_dir)
+    return agreed(reports.count_and_mean(staff), reports.count_and_mean_sql(spark, EMPLOYEES_VIEW))
 
 
 def first_five(spark: SparkSession, tables_dir: str) -> DataFrame:
     """The first five staff rows by last, then first name: ``pos, fname, lname``."""
-    return reports.first_n(_staff(spark, tables_dir), n=FIRST_N)
+    staff = _staff(spark, tables_dir)
+    return agreed(reports.first_n(staff, n=FIRST_N), reports.first_n_sql(spark, STAFF_VIEW, n=FIRST_N))
 
 
 def title_count(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Distinct job titles of the staff table, null counted as one."""
-    return reports.distinct_count(_staff(spark, tables_dir), "job_title")
+    staff = _staff(spark, tables_dir)
+    return agreed(reports.distinct_count(staff, "job_title"), reports.distinct_count_sql(spark, STAFF_VIEW))
 
 
 def title_stats(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Headcount and mean salary per job title of the staff table."""
-    return reports.count_and_mean(_staff(spark, tables_dir))
+    staff = _staff(spark, tables_dir)
+    return agreed(reports.count_and_mean(staff), reports.count_and_mean_sql(spark, STAFF_VIEW))
 
 
 def distinct_titles(spark: SparkSession, tables_dir: str) -> DataFrame:

@@ -1,10 +1,9 @@
 """Running reports with Structured Streaming.
 
 Streams read Parquet files as they land in a folder. Copies of a line (or a
-point) delivered twice are identical in every column, including the arrival
-time, so they are dropped with ``dropDuplicatesWithinWatermark`` on the
-arrival-time watermark: the state holding seen keys stays bounded by the
-watermark delay instead of growing forever.
+point) delivered twice are dropped by their key, however far apart they arrive
+and in whatever order the files do. The state therefore holds every key seen;
+keep it in the RocksDB state store for large inputs.
 
 Running aggregates are written to a result table through ``foreachBatch``:
 every micro-batch writes the rows it changed into the table's own
@@ -31,11 +30,11 @@ from plainstats.operators.reports import count_and_mean
 from plainstats.plans.clustering import centre_sets
 from plainstats.storage import job_dir
 from plainstats.sources.staff import parse_staff_lines
+from plainstats.sources.tables import table_path
 from plainstats.sources.text_lines import TEXT_LINE_SCHEMA, tokens
 
 POINT_SCHEMA = "point_id bigint, features array<double>, arrived_at timestamp"
 STAFF_LINE_SCHEMA = "file string, line_no bigint, line string"
-DEDUP_DELAY = "1 hour"
 LATE_LINE_DELAY = "2 hours"
 STREAM_CENTRE_SET = "k6"
 DECAY = 0.5
@@ -66,9 +65,19 @@ def read_stream(
     return reader.parquet(folder)
 
 
-def distinct_line_stream(lines: DataFrame, delay: str = DEDUP_DELAY) -> DataFrame:
+def table_stream(spark: SparkSession, tables_dir: str, name: str, schema: str) -> DataFrame:
+    """A stream of table ``name``, whether it is one Parquet file or a folder of them."""
+    path = table_path(tables_dir, name)
+    location = spark.sparkContext._jvm.org.apache.hadoop.fs.Path(path)
+    files = location.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration())
+    if files.getFileStatus(location).isDirectory():
+        return read_stream(spark, path, schema)
+    return read_stream(spark, tables_dir, schema, file_pattern=f"{name}.parquet")
+
+
+def distinct_line_stream(lines: DataFrame) -> DataFrame:
     """Each ``(source, line_no)`` once, even when its copies arrive in different batches."""
-    return lines.withWatermark("arrived_at", delay).dropDuplicatesWithinWatermark(["source", "line_no"])
+    return lines.dropDuplicates(["source", "line_no"])
 
 
 # Result tables --------------------------------------------------------------------
@@ -214,7 +223,7 @@ def finalised_hourly_word_counts(lines: DataFrame, delay: str = LATE_LINE_DELAY)
 
 
 def _text_stream(spark: SparkSession, tables_dir: str) -> DataFrame:
-    return read_stream(spark, tables_dir, TEXT_LINE_SCHEMA, file_pattern="text_lines.parquet")
+    return table_stream(spark, tables_dir, "text_lines", TEXT_LINE_SCHEMA)
 
 
 def _run(result: DataFrame, spark: SparkSession, name: str, output_mode: str = "update") -> str:
@@ -264,7 +273,7 @@ def running_title_stats(staff_lines: DataFrame) -> DataFrame:
 
 def staff_title_stats_stream(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Running headcount and mean salary per job title as extract files land."""
-    stream = read_stream(spark, tables_dir, STAFF_LINE_SCHEMA, file_pattern="staff_lines.parquet")
+    stream = table_stream(spark, tables_dir, "staff_lines", STAFF_LINE_SCHEMA)
     table = _run(running_title_stats(stream), spark, "staff_title_stats_stream")
     return current_rows(spark, table, "job_title string, n bigint, avg_salary double", ("job_title",))
 
@@ -272,19 +281,15 @@ def staff_title_stats_stream(spark: SparkSession, tables_dir: str) -> DataFrame:
 # Points ------------------------------------------------------------------------------
 
 
-def distinct_point_stream(points: DataFrame, delay: str = DEDUP_DELAY) -> DataFrame:
+def distinct_point_stream(points: DataFrame) -> DataFrame:
     """Valid points of a stream, each point_id once."""
-    return (
-        points.withWatermark("arrived_at", delay)
-        .where(is_valid("features"))
-        .dropDuplicatesWithinWatermark(["point_id"])
-    )
+    return points.where(is_valid("features")).dropDuplicates(["point_id"])
 
 
 def point_assignment_stream(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Label points with their nearest k6 centre as they land: ``point_id, cluster, sq_distance``."""
     centres = {STREAM_CENTRE_SET: centre_sets(spark, tables_dir)[STREAM_CENTRE_SET]}
-    stream = read_stream(spark, tables_dir, POINT_SCHEMA, file_pattern="points.parquet")
+    stream = table_stream(spark, tables_dir, "points", POINT_SCHEMA)
     labels = kmeans.assign(distinct_point_stream(stream), centres).select("point_id", "cluster", "sq_distance")
     out = job_dir(spark, "point_assignment_stream")
     table = os.path.join(out, "result")
@@ -372,7 +377,7 @@ def latest_centres(spark: SparkSession, state: str) -> DataFrame:
 def kmeans_streaming_updates(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Centres of set k6 moved batch by batch as points land, old points decaying."""
     initial = centre_sets(spark, tables_dir)[STREAM_CENTRE_SET]
-    stream = read_stream(spark, tables_dir, POINT_SCHEMA, file_pattern="points.parquet")
+    stream = table_stream(spark, tables_dir, "points", POINT_SCHEMA)
     out = job_dir(spark, "kmeans_streaming_updates")
     state = os.path.join(out, "centres")
     create_centre_state(spark, state, initial)

@@ -11,13 +11,12 @@ import sys
 import tempfile
 from pathlib import Path
 
-import duckdb
 import pytest
 from pyspark.sql import SparkSession
 
 sys.path.insert(0, str(Path(__file__).resolve().parent.parent))
 
-PROJECT_TABLES = ("text_lines", "staff_lines", "staff", "point_lines", "points", "seed_centroids")
+from helpers import duck_for
 
 
 @pytest.fixture(scope="session")
@@ -59,14 +58,6 @@ def odd_tables(data_root) -> str:
     return folder
 
 
-def duck_for(folder: str) -> duckdb.DuckDBPyConnection:
-    con = duckdb.connect()
-    con.sql("SET TimeZone='UTC'")
-    for name in PROJECT_TABLES:
-        con.sql(f"CREATE VIEW {name} AS SELECT * FROM '{folder}/{name}.parquet'")
-    return con
-
-
 @pytest.fixture(scope="session")
 def duck(tables):
     return duck_for(tables)

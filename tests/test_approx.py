@@ -60,3 +60,15 @@ def test_summaries_never_overcount(spark, odd_tables):
     exact = {(r["source"], r["word"]): r["n"] for r in words.word_counts(tokens(lines)).collect()}
     for r in approx.frequent_token_summaries(lines, capacity=5).groupBy("source", "word").sum("n").collect():
         assert r["sum(n)"] <= exact[(r["source"], r["word"])]
+
+
+def test_sources_of_rare_words_still_give_ten_rows(spark):
+    """Made-up text: three frequent words among single ones, and single ones only."""
+    single = " ".join(f"w{i}" for i in range(5000))
+    lines = spark.createDataFrame(
+        [("few", 1, single + " a a a b b b c c c" * 50), ("none", 1, single)], "source string, line_no bigint, text string"
+    )
+    rows = approx.approx_top_words(lines).collect()
+    assert sum(r["source"] == "few" for r in rows) == 10
+    assert sum(r["source"] == "none" for r in rows) == 10
+    assert {r["word"] for r in rows if r["source"] == "few" and r["n_approx"] > 0} == {"a", "b", "c"}

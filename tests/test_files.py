@@ -5,6 +5,7 @@ from __future__ import annotations
 import os
 
 from plainstats.operators import words
+from plainstats.plans import jobs
 from plainstats.sources.files import read_by_source, read_text_dir, write_by_source
 from plainstats.sources.text_lines import tokens
 
@@ -57,3 +58,12 @@ def test_directory_scan_line_endings(spark, scratch_dir):
     assert default == ["a b", "c", "d e"]
     only_lf = sorted(r["text"] for r in read_text_dir(spark, corpus, line_sep="\n").collect())
     assert only_lf == ["a b\r", "c\rd e"]
+
+
+def test_a_source_that_became_blank_loses_its_old_counts(spark, scratch_dir):
+    out = f"{scratch_dir}/counts"
+    schema = "source string, line_no bigint, text string"
+    jobs.run_word_count(spark.createDataFrame([("a", 1, "x y"), ("b", 1, "z")], schema), out)
+    jobs.run_word_count(spark.createDataFrame([("a", 1, "  ")], schema), out)
+    rows = read_by_source(spark, out, jobs.WORD_COUNT_SCHEMA).where("word IS NOT NULL").collect()
+    assert [(r["source"], r["word"], r["n"]) for r in rows] == [("b", "z", 1)]

@@ -6,7 +6,7 @@ import os
 
 import pytest
 
-from conftest import duck_for
+from helpers import duck_for
 from helpers import assert_same_rows, close_rows, rows
 from plainstats.plans import clustering, jobs, staff_reports, text_reports
 from plainstats.plans.sql import load_sql

@@ -5,6 +5,7 @@ from __future__ import annotations
 import pytest
 
 from plainstats.operators import reports
+from plainstats.plans import staff_reports
 from plainstats.sources.staff import STAFF_COLUMNS, parse_staff_lines, register_view, staff_line_rejects
 
 
@@ -136,3 +137,10 @@ def test_sorted_names_number_every_row_in_order(spark, tables):
     def key(n):
         return (n[0] is not None, (n[0] or "").encode("utf-8"), n[1] is not None, (n[1] or "").encode("utf-8"))
     assert [key(n) for n in names] == sorted(key(n) for n in names)
+
+
+def test_a_report_fails_when_its_two_forms_disagree(spark):
+    one, two = spark.range(2), spark.range(3)
+    assert staff_reports.agreed(one, one).count() == 2
+    with pytest.raises(ValueError, match="differ"):
+        staff_reports.agreed(one, two)

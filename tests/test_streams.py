@@ -216,3 +216,15 @@ def test_compacted_change_log_reads_the_same(spark, scratch_dir):
     assert streaming.compact_changelog(spark, table, schema, ("source", "word")) == 2
     again = sorted(streaming.current_rows(spark, table, schema, ("source", "word")).collect())
     assert again == after
+
+
+def test_no_line_is_lost_when_files_arrive_out_of_order(spark, scratch_dir):
+    """Made-up lines: the second file is two hours behind the first."""
+    rows = [("a", 1, "new words", "2026-10-02 12:00:00"), ("a", 2, "old words", "2026-10-02 09:00:00")]
+    folder = f"{scratch_dir}/text_lines.parquet"
+    for row in rows:
+        frame = spark.createDataFrame([row], "source string, line_no bigint, text string, at string")
+        at = frame["at"].cast("timestamp")
+        frame.select("source", "line_no", "text", at.alias("written_at"), at.alias("arrived_at")).write.mode("append").parquet(folder)
+    got = {(r["word"], r["n"]) for r in streaming.word_count_stream(spark, scratch_dir).collect()}
+    assert got == {("new", 1), ("old", 1), ("words", 2)}
