@@ -97,27 +97,38 @@ def probability(text: str, odds: np.ndarray, bias: float, hashes: SubstringHashe
     return float(1 / (1 + np.exp(-total)))
 
 
-def sample(docs: DataFrame, labels: DataFrame, rows: int = SAMPLE_ROWS) -> tuple[list[str], list[int]]:
-    """About ``rows`` labelled texts, or all if there are fewer.
+def sample(docs: DataFrame, labels: DataFrame, rows: int = SAMPLE_ROWS) -> DataFrame:
+    """``(doc_id, text, quality)`` of about ``rows`` labelled documents, or of all if there are fewer.
 
     ``labels`` has ``doc_id`` and ``quality``; rows with a null in either are
     ignored.
     """
     known = labels.select("doc_id", F.col("quality").cast("int").alias("quality")).dropna().where("quality IN (0, 1)")
-    total = known.count()
-    if not total:
-        return [], []
     parts = 1_000_000
-    chosen = known.where(F.pmod(F.xxhash64("doc_id"), F.lit(parts)) < min(parts, parts * rows // total))
-    drawn = docs.select("doc_id", "text").join(chosen, "doc_id").select("doc_id", "text", "quality").collect()
-    drawn.sort(key=lambda row: row["doc_id"])
-    return [row["text"] or "" for row in drawn], [row["quality"] for row in drawn]
+    share = min(parts, parts * rows // max(1, known.count()))
+    chosen = known.where(F.pmod(F.xxhash64("doc_id"), F.lit(parts)) < share)
+    return docs.select("doc_id", "text").join(chosen, "doc_id")
+
+
+def learned(examples: DataFrame) -> tuple[np.ndarray, float]:
+    """The model of a bounded sample, trained in one task; without examples, one that always says 0.5."""
+
+    def fit(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
+        rows = pd.concat(list(batches) or [pd.DataFrame(columns=["doc_id", "text", "quality"])])
+        if len(rows):
+            rows = rows.sort_values("doc_id")
+            odds, bias = train([text or "" for text in rows["text"]], rows["quality"].tolist())
+            yield pd.DataFrame({"odds": [odds.astype(np.float32).tobytes()], "bias": [bias]})
+
+    model = examples.repartition(1).mapInPandas(fit, "odds binary, bias double").collect()
+    if not model:
+        return np.zeros(1 << BUCKET_BITS, np.float32), 0.0
+    return np.frombuffer(model[0]["odds"], np.float32), model[0]["bias"]
 
 
 def quality_score(docs: DataFrame, labels: DataFrame, rows: int = SAMPLE_ROWS) -> Column:
     """The trained model as an expression on the column ``text``."""
-    texts, marks = sample(docs, labels, rows)
-    odds, bias = train(texts, marks) if texts else (np.zeros(1 << BUCKET_BITS, np.float32), 0.0)
+    odds, bias = learned(sample(docs, labels, rows))
 
     def score(batches: Iterator[pd.Series]) -> Iterator[pd.Series]:
         hashes = SubstringHashes()
