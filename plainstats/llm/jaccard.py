@@ -11,10 +11,11 @@ linked sets are of similar size, and when their members are dealt into cells,
 few cells may differ in parity. The other columns are accumulated only for the rest.
 
 Equal sets form one class before any pair is made. In a group of many near
-copies each first meets the one with the smallest class id, and only members of
+copies each first meets a few members chosen by hash, and only members of
 different components are paired afterwards, so a group of linked copies costs a
-number of pairs in proportion to its size. All pairs of different texts that
-matter for the components are compared in full.
+number of pairs in proportion to its size. Columns whose members are all in one
+component, and columns equal to another one, add nothing and are left out. All
+pairs of different texts that matter for the components are compared in full.
 
 Words are runs without ASCII whitespace, with A-Z in lower case. A text with
 fewer words than an n-gram has its whole sequence as one; a null text or one
@@ -52,6 +53,9 @@ _HASH_BYTES = 5
 _CELLS = 2048
 _FINE_CELLS = 16384
 
+#: Members of a group that all others meet first.
+_PIVOTS = 3
+
 SETS = "doc_id bigint, class_id bigint, size int, members binary, parity array<bigint>"
 
 
@@ -164,10 +168,10 @@ def _can_link(a: str, b: str, percent: int) -> Column:
     return 100 * small.cast("long") >= percent * large.cast("long")
 
 
-def _parities_allow(a: str, b: str, percent: int, cells: int = _CELLS) -> Column:
+def _parities_allow(a: str, b: str, percent: int) -> Column:
     """Every cell that differs stands for a member that only one set has."""
     differ = sum(
-        F.bit_count(F.col(f"{a}parity")[k].bitwiseXOR(F.col(f"{b}parity")[k])) for k in range(cells // 64)
+        F.bit_count(F.col(f"{a}parity")[k].bitwiseXOR(F.col(f"{b}parity")[k])) for k in range(_CELLS // 64)
     )
     return (100 + percent) * differ <= (100 - percent) * (F.col(f"{a}size") + F.col(f"{b}size"))
 
@@ -188,7 +192,14 @@ def _linked(pairs: DataFrame, sets: DataFrame, percent: int) -> DataFrame:
     """Those of ``pairs(a, b)`` whose full sets are similar enough."""
 
     def fine_parity(members: pd.Series) -> pd.Series:
-        return members.map(lambda packed: _parity(_unpacked(packed), _FINE_CELLS))
+        return members.map(lambda packed: _parity(_unpacked(packed), _FINE_CELLS).tobytes())
+
+    def allowed(left: pd.Series, right: pd.Series, sizes: pd.Series) -> pd.Series:
+        differ = [
+            int(np.bitwise_count(np.frombuffer(x, np.uint64) ^ np.frombuffer(y, np.uint64)).sum())
+            for x, y in zip(left, right)
+        ]
+        return (100 + percent) * pd.Series(differ, dtype="int64") <= (100 - percent) * sizes
 
     def similar(left: pd.Series, right: pd.Series) -> pd.Series:
         found = []
@@ -198,13 +209,31 @@ def _linked(pairs: DataFrame, sets: DataFrame, percent: int) -> DataFrame:
             found.append(100 * both >= percent * (len(x) + len(y) - both))
         return pd.Series(found, dtype=bool)
 
-    parity = F.pandas_udf(fine_parity, "array<bigint>")("members").alias("parity")
+    parity = F.pandas_udf(fine_parity, "binary")("members").alias("parity")
     compared = _with_both(landed(pairs, "pairs"), sets, F.col("size"), parity)
-    close = landed(compared.where(_parities_allow("a_", "b_", percent, _FINE_CELLS)).select("a", "b"), "pairs")
+    sizes = F.col("a_size").cast("long") + F.col("b_size")
+    may_link = F.pandas_udf(allowed, "boolean")("a_parity", "b_parity", sizes)
+    close = landed(compared.where(may_link).select("a", "b"), "pairs")
     full = _with_both(close, sets, F.col("members"))
     return landed(full.where(F.pandas_udf(similar, "boolean")("a_members", "b_members")).select("a", "b"), "similar")
 
 
+def _open_columns(entries: DataFrame) -> DataFrame:
+    """The rows of ``entries(ngram, class_id, root)`` that can still join components.
+
+    An n-gram whose classes have one root cannot, and of n-grams with the same
+    classes one is enough.
+    """
+    columns = entries.groupBy("ngram").agg(
+        F.min("root").alias("low"),
+        F.max("root").alias("high"),
+        F.count("*").alias("n"),
+        F.bit_xor(F.xxhash64("class_id")).alias("members"),
+    )
+    needed = columns.where("low != high").groupBy("n", "members").agg(F.min("ngram").alias("ngram"))
+    return entries.join(needed.select("ngram"), "ngram", "left_semi")
+
+
 def similar_groups(docs: DataFrame, words: int = WORDS, percent: int = PERCENT) -> DataFrame:
     """One row per document: ``(doc_id, n_shingles, component_id)``.
 
@@ -215,12 +244,13 @@ def similar_groups(docs: DataFrame, words: int = WORDS, percent: int = PERCENT)
     classes = sets.groupBy("class_id").agg(F.first("size").alias("size"), F.first("parity").alias("parity"))
 
     entries = _first_blocks(sets, percent)
-    shared = entries.groupBy("ngram").agg(F.min("class_id").alias("first_id"), F.count("*").alias("n")).where("n > 1")
+    turn = F.xxhash64("class_id", F.pmod("ngram", F.lit(_PIVOTS)))
+    shared = entries.groupBy("ngram").agg(F.min_by("class_id", turn).alias("first_id"), F.count("*").alias("n")).where("n > 1")
     columns = landed(entries.join(shared, "ngram"), "shared-ngrams")
     first = classes.select(*[F.col(c).alias(f"first_{c}") for c in ("class_id", "size", "parity")])
     with_first = (
         columns.where("class_id != first_id")
-        .select("class_id", F.col("first_id").alias("first_class_id"))
+        .select(F.greatest("class_id", "first_id").alias("class_id"), F.least("class_id", "first_id").alias("first_class_id"))
         .distinct()
         .join(classes, "class_id")
         .join(first, "first_class_id")
@@ -231,14 +261,14 @@ def similar_groups(docs: DataFrame, words: int = WORDS, percent: int = PERCENT)
 
     roots = components(links).withColumnRenamed("node", "class_id")
     # With two entries the only pair has been compared.
-    rest = (
+    rooted = (
         columns.where("n > 2")
         .select("ngram", "class_id")
         .distinct()
-        .join(classes, "class_id")
         .join(roots, "class_id", "left")
         .withColumn("root", F.coalesce("root", "class_id"))
     )
+    rest = landed(_open_columns(rooted), "open-columns").join(classes, "class_id")
     left, right = (rest.select("ngram", *[F.col(c).alias(side + c) for c in ("class_id", "size", "parity", "root")]) for side in ("a_", "b_"))
     across = left.join(right, "ngram").where(
         (F.col("a_class_id") < F.col("b_class_id"))
