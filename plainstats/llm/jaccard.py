@@ -7,8 +7,9 @@ n-gram incidence matrix with its transpose; it is computed by column blocks.
 The first block holds each document's rarest n-grams, as many as two linked
 documents cannot both lack. Its product gives the pairs that can reach the
 threshold at all. Bounds derived from the set sizes then discard most of them:
-linked sets are of similar size, and when their members are dealt into cells,
-few cells may differ in parity. The other columns are accumulated only for the rest.
+linked sets are of similar size, enough members must follow the first n-gram that
+they share, and when their members are dealt into cells, few cells may differ in
+parity. The other columns are accumulated only for the rest.
 
 Equal sets form one class before any pair is made. In a group of many near
 copies each first meets a few members chosen by hash, and only members of
@@ -139,26 +140,37 @@ def _frequent(sets: DataFrame, percent: int) -> np.ndarray:
 
 
 def _first_blocks(sets: DataFrame, percent: int) -> DataFrame:
-    """(ngram, class_id) of the first block: frequent n-grams come last in the order."""
+    """The n-grams of the first blocks: frequent ones come last in the order.
+
+    ``left`` counts a set's members from this one on. ``leads`` says that they
+    are enough if this is the first n-gram shared with a set at least as large;
+    of two linked sets the smaller one has such an n-gram.
+    """
     frequent = _frequent(sets, percent)
 
     def dealt(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
         for batch in batches:
             blocks = [np.zeros(0, np.uint64)]
+            left = [np.zeros(0, np.int32)]
             for packed, size in zip(batch["members"], batch["size"]):
                 members = _unpacked(packed)
                 common = np.isin(members, frequent, assume_unique=True)
                 blocks.append(np.concatenate([members[~common], members[common]])[: _first_block_size(size, percent)])
+                left.append(np.arange(size, size - len(blocks[-1]), -1, dtype=np.int32))
             lengths = [len(block) for block in blocks[1:]]
+            left = np.concatenate(left)
+            sizes = np.repeat(batch["size"].to_numpy(np.int64), lengths)
             yield pd.DataFrame(
                 {
                     "ngram": np.concatenate(blocks).astype(np.int64),
                     "class_id": np.repeat(batch["class_id"].to_numpy(), lengths),
+                    "left": left,
+                    "leads": (100 + percent) * left.astype(np.int64) >= 2 * percent * sizes,
                 }
             )
 
     return sets.where("size > 0").select("members", "class_id", "size").mapInPandas(
-        dealt, "ngram bigint, class_id bigint"
+        dealt, "ngram bigint, class_id bigint, left int, leads boolean"
     )
 
 
@@ -168,6 +180,12 @@ def _can_link(a: str, b: str, percent: int) -> Column:
     return 100 * small.cast("long") >= percent * large.cast("long")
 
 
+def _may_start_overlap(percent: int) -> Column:
+    """Enough members follow in both sets if this is the first n-gram that they share."""
+    follow = F.least("a_left", "b_left").cast("long")
+    return (100 + percent) * follow >= percent * (F.col("a_size").cast("long") + F.col("b_size"))
+
+
 def _parities_allow(a: str, b: str, percent: int) -> Column:
     """Every cell that differs stands for a member that only one set has."""
     differ = sum(
@@ -219,18 +237,19 @@ def _linked(pairs: DataFrame, sets: DataFrame, percent: int) -> DataFrame:
 
 
 def _open_columns(entries: DataFrame) -> DataFrame:
-    """The rows of ``entries(ngram, class_id, root)`` that can still join components.
+    """The rows of ``entries(ngram, class_id, left, root)`` that can still join components.
 
     An n-gram whose classes have one root cannot, and of n-grams with the same
-    classes one is enough.
+    classes the first is enough: more members follow it in every set.
     """
     columns = entries.groupBy("ngram").agg(
         F.min("root").alias("low"),
         F.max("root").alias("high"),
         F.count("*").alias("n"),
         F.bit_xor(F.xxhash64("class_id")).alias("members"),
+        F.max("left").alias("left"),
     )
-    needed = columns.where("low != high").groupBy("n", "members").agg(F.min("ngram").alias("ngram"))
+    needed = columns.where("low != high").groupBy("n", "members").agg(F.max_by("ngram", "left").alias("ngram"))
     return entries.join(needed.select("ngram"), "ngram", "left_semi")
 
 
@@ -244,12 +263,14 @@ def similar_groups(docs: DataFrame, words: int = WORDS, percent: int = PERCENT)
     classes = sets.groupBy("class_id").agg(F.first("size").alias("size"), F.first("parity").alias("parity"))
 
     entries = _first_blocks(sets, percent)
+    shared = entries.groupBy("ngram").agg(F.count("*").alias("n"), F.max("leads").alias("leads")).where("n > 1 AND leads")
+    columns = landed(entries.drop("leads").join(shared.drop("leads"), "ngram"), "shared-ngrams")
     turn = F.xxhash64("class_id", F.pmod("ngram", F.lit(_PIVOTS)))
-    shared = entries.groupBy("ngram").agg(F.min_by("class_id", turn).alias("first_id"), F.count("*").alias("n")).where("n > 1")
-    columns = landed(entries.join(shared, "ngram"), "shared-ngrams")
+    pivots = columns.groupBy("ngram").agg(F.min_by("class_id", turn).alias("first_id"))
     first = classes.select(*[F.col(c).alias(f"first_{c}") for c in ("class_id", "size", "parity")])
     with_first = (
-        columns.where("class_id != first_id")
+        columns.join(pivots, "ngram")
+        .where("class_id != first_id")
         .select(F.greatest("class_id", "first_id").alias("class_id"), F.least("class_id", "first_id").alias("first_class_id"))
         .distinct()
         .join(classes, "class_id")
@@ -263,17 +284,18 @@ def similar_groups(docs: DataFrame, words: int = WORDS, percent: int = PERCENT)
     # With two entries the only pair has been compared.
     rooted = (
         columns.where("n > 2")
-        .select("ngram", "class_id")
+        .select("ngram", "class_id", "left")
         .distinct()
         .join(roots, "class_id", "left")
         .withColumn("root", F.coalesce("root", "class_id"))
     )
     rest = landed(_open_columns(rooted), "open-columns").join(classes, "class_id")
-    left, right = (rest.select("ngram", *[F.col(c).alias(side + c) for c in ("class_id", "size", "parity", "root")]) for side in ("a_", "b_"))
+    left, right = (rest.select("ngram", *[F.col(c).alias(side + c) for c in ("class_id", "size", "parity", "root", "left")]) for side in ("a_", "b_"))
     across = left.join(right, "ngram").where(
         (F.col("a_class_id") < F.col("b_class_id"))
         & (F.col("a_root") != F.col("b_root"))
         & _can_link("a_", "b_", percent)
+        & _may_start_overlap(percent)
         & _parities_allow("a_", "b_", percent)
     )
     pairs = across.select(F.col("a_class_id").alias("a"), F.col("b_class_id").alias("b")).distinct()
