@@ -5,7 +5,7 @@ from __future__ import annotations
 import numpy as np
 from pyspark.sql import functions as F
 
-from plainstats.plans import clustering, text_reports
+from plainstats.plans import building_blocks, clustering, text_reports
 from plainstats.streaming import reports as streaming
 
 
@@ -65,3 +65,9 @@ def test_initial_profile_agrees_with_mean_length_and_counts(spark, tables):
     joined = profile.join(means.withColumnRenamed("avg_length", "m"), ["source", "initial"], "full")
     assert joined.where(F.col("m").isNull() | F.col("avg_length").isNull()).count() == 0
     assert joined.where(F.abs(F.col("m") - F.col("avg_length")) > 1e-9).count() == 0
+
+
+def test_names_come_sorted_with_nulls_first(spark, tables):
+    names = [(r["lname"], r["fname"]) for r in building_blocks.multi_key_sort(spark, tables).collect()]
+    assert len(set(names)) > 1
+    assert names == sorted(names, key=lambda name: [(part is not None, (part or "").encode()) for part in name])
