@@ -1,10 +1,16 @@
-"""Remove repeated passages: whole lines of text that occur before.
+"""Remove repeated passages: runs of whole lines that occur before.
 
-A passage is a line (a piece between line feeds) of at least ``min_words``
-words. Passages are normalised (lower case, single spaces) and hashed; of all
-passages with one digest the earliest by document and place stays, and the
-others are removed. Shorter lines are ordinary language, licence lines and
-headings, and are left alone.
+A passage is a run of neighbouring lines (pieces between line feeds) with at
+least ``min_words`` words in all. From each line on, and up to each line, the
+shortest such run is hashed, so that every line of a longer repeated run lies in
+a repeated passage, wherever the run stands. A long line is a passage alone.
+Lines are normalised (lower case, single spaces); blank ones do not count.
+
+Of all passages with one digest the earliest by document and place stays, and
+the others are removed. Passages overlap, so an earlier one may itself have lost
+lines to a still earlier one; each removed line still stands where it came
+first. Short lines that repeat without their neighbours are ordinary language,
+licence lines and headings, and are left alone.
 
 Null and empty texts have no passages. Rows with a null ``doc_id`` rank first.
 Of repeated rows of a document, both are cut alike.
@@ -12,8 +18,10 @@ Of repeated rows of a document, both are cut alike.
 
 from __future__ import annotations
 
+from bisect import bisect_left, bisect_right
 from collections.abc import Iterator
 from hashlib import blake2b
+from itertools import accumulate
 
 import pandas as pd
 from pyspark.sql import DataFrame
@@ -23,31 +31,72 @@ from plainstats.llm.landing import landed
 
 MIN_WORDS = 20
 
+SPANS = "array<struct<start: bigint, end: bigint, first_doc_id: bigint, first_start: bigint>>"
+
+
+def _digest(data: bytes) -> bytes:
+    return blake2b(data, digest_size=16).digest()
+
+
+def line_runs(text: str, min_words: int) -> list[tuple[int, int, bytes]]:
+    """(start, end, digest) of the shortest runs of lines with ``min_words`` words from and up to each line."""
+    starts, ends, counts, digests, at = [], [], [], [], 0
+    for line in text.split("\n"):
+        if words := line.lower().split():
+            starts.append(at)
+            ends.append(at + len(line))
+            counts.append(len(words))
+            digests.append(_digest(" ".join(words).encode()))
+        at += len(line) + 1
+    before = list(accumulate(counts, initial=0))
+    runs = {(i, bisect_left(before, n + min_words)) for i, n in enumerate(before) if n + min_words <= before[-1]}
+    runs |= {(bisect_right(before, n - min_words) - 1, i) for i, n in enumerate(before) if n >= min_words}
+    return [(starts[i], ends[j - 1], _digest(b"".join(digests[i:j]))) for i, j in sorted(runs)]
+
 
 def _passages(min_words: int):
     def find(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
         for batch in batches:
-            rows = []
-            for doc_id, text in zip(batch["doc_id"], batch["text"]):
-                start = 0
-                for line in (text or "").split("\n"):
-                    words = line.lower().split()
-                    if len(words) >= min_words:
-                        digest = blake2b(" ".join(words).encode(), digest_size=16).digest()
-                        rows.append((doc_id, start, start + len(line), digest))
-                    start += len(line) + 1
+            rows = [
+                (doc_id, *run)
+                for doc_id, text in zip(batch["doc_id"], batch["text"])
+                for run in line_runs(text or "", min_words)
+            ]
             yield pd.DataFrame(rows, columns=["doc_id", "start", "end", "digest"])
 
     return find
 
 
+def _united(spans: pd.Series) -> pd.Series:
+    """Neighbouring passages that also are neighbours where they came first, as one; covered ones go."""
+    united = []
+    for found in spans:
+        kept, reach = [], -1
+        for span in sorted(found, key=lambda s: (s["start"], -s["end"])):
+            if span["end"] <= reach:
+                continue
+            last = kept[-1] if kept else None
+            if (
+                last
+                and span["start"] <= reach + 1
+                and span["first_doc_id"] == last["first_doc_id"]
+                and span["first_start"] - span["start"] == last["first_start"] - last["start"]
+            ):
+                last["end"] = span["end"]
+            else:
+                kept.append(dict(span))
+            reach = span["end"]
+        united.append(kept)
+    return pd.Series(united, dtype=object)
+
+
 def _without(texts: pd.Series, spans: pd.Series) -> pd.Series:
     kept = []
     for text, removed in zip(texts, spans):
         parts, at = [], 0
         for span in sorted(removed, key=lambda s: s["start"]):
-            parts.append(text[at : span["start"]])
-            at = min(span["end"] + 1, len(text))  # with the line feed
+            parts.append(text[at : max(at, span["start"])])
+            at = max(at, min(span["end"] + 1, len(text)))  # with the line feed
         kept.append("".join(parts) + text[at:])
     return pd.Series(kept, dtype=object)
 
@@ -56,8 +105,8 @@ def repeated_passages(docs: DataFrame, min_words: int = MIN_WORDS) -> DataFrame:
     """Every passage that an earlier one equals.
 
     Returns ``(doc_id, start, end, first_doc_id, first_start)``: offsets in
-    code points of the original text, end exclusive, and the occurrence that
-    stays.
+    code points of the original text, end exclusive, and the earliest
+    occurrence. What overlaps that occurrence itself is left out.
     """
     passages = landed(
         docs.select("doc_id", "text").mapInPandas(
@@ -65,17 +114,25 @@ def repeated_passages(docs: DataFrame, min_words: int = MIN_WORDS) -> DataFrame:
         ),
         "passages",
     )
+    place = F.struct("doc_id", "start", "end")
     first = (
         passages.groupBy("digest")
-        .agg(F.min(F.struct("doc_id", "start")).alias("first"), F.count("*").alias("n"))
+        .agg(F.min(place).alias("first"), F.count("*").alias("n"))
         .where("n > 1")
         .select("digest", "first")
     )
-    is_first = F.col("first").eqNullSafe(F.struct("doc_id", "start"))
+    overlap = F.when(F.col("first.doc_id").eqNullSafe(F.col("doc_id")), F.col("first.end") + 1)
     return (
         passages.join(first, "digest")
-        .where(~is_first)
-        .select("doc_id", "start", "end", F.col("first.doc_id").alias("first_doc_id"), F.col("first.start").alias("first_start"))
+        .where(~F.col("first").eqNullSafe(place))
+        .select(
+            "doc_id",
+            F.greatest("start", overlap).alias("start"),
+            "end",
+            F.col("first.doc_id").alias("first_doc_id"),
+            F.col("first.start").alias("first_start"),
+        )
+        .where("start < end")
     )
 
 
@@ -83,12 +140,13 @@ def without_repeats(docs: DataFrame, min_words: int = MIN_WORDS) -> DataFrame:
     """The documents that lose passages, with what was removed and what remains.
 
     Returns ``(doc_id, removed, text)``: the removed spans with their original
-    offsets and the document each still stands in, by start, and the rest of
-    the text.
+    offsets and the place where each came first, by start, and the rest of the
+    text. Spans overlap where passages with different first places do.
     """
-    spans = repeated_passages(docs, min_words).groupBy("doc_id").agg(
-        F.sort_array(F.collect_set(F.struct("start", "end", "first_doc_id", "first_start"))).alias("removed")
+    found = repeated_passages(docs, min_words).groupBy("doc_id").agg(
+        F.collect_set(F.struct("start", "end", "first_doc_id", "first_start")).alias("found")
     )
+    spans = found.select("doc_id", F.pandas_udf(_united, SPANS)("found").alias("removed"))
     cut = F.pandas_udf(_without, "string")
     texts = docs.select("doc_id", "text")
     return texts.join(spans, "doc_id").select("doc_id", "removed", cut("text", "removed").alias("text"))
