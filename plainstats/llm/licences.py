@@ -1,14 +1,10 @@
 """Find licence notices in documents.
 
-Overlapping windows of each text are compared with the notices by MinHash
-bands, and every notice so retrieved is verified by the exact share of its
-word shingles that the windows hold. A window's signature covers only those
-of its shingles that occur in some notice at all: no other shingle can make
-two signatures agree for the right reason, and the prose around a one-line
-notice then does not hide it. For a window that lies inside a notice the
-signature equals that of the notice's own window at the same place; where a
-fifth of the shingles differ, the bands still meet with a probability above
-0.999.
+A document holds a notice when most of the notice's word shingles occur in it.
+The shingles of all notices are few, so those of the documents are compared with
+them directly, and each notice is counted for itself: a short one is found
+beside, inside or between others. Where a notice stands is told by overlapping
+windows three times its length.
 
 Null and empty texts hold no notice. Repeated rows of a document count once.
 """
@@ -21,10 +17,6 @@ from pyspark.sql import functions as F
 from plainstats.llm.native_words import exploded_windows, split_words, window_hashes
 
 SHINGLE_WORDS = 5
-WINDOW = 32
-STRIDE = WINDOW // 2
-BANDS = 8
-ROWS_PER_BAND = 2
 
 #: Short notices and standard headers of public licences, by SPDX-like name.
 NOTICES = {
@@ -74,19 +66,6 @@ def _shingles(texts: DataFrame, key: str) -> DataFrame:
     return exploded_windows(windows, "shingles", key).withColumnRenamed("window", "shingle")
 
 
-def _signatures(shingles: DataFrame, *keys: str) -> DataFrame:
-    """One row per key and band: the band's MinHash values as one hash."""
-    values = [
-        F.min(F.xxhash64("shingle", F.lit(k))).alias(f"min_{k}") for k in range(BANDS * ROWS_PER_BAND)
-    ]
-    bands = [
-        F.xxhash64(F.lit(b), *[F.col(f"min_{b * ROWS_PER_BAND + r}") for r in range(ROWS_PER_BAND)])
-        for b in range(BANDS)
-    ]
-    signed = shingles.groupBy(*keys).agg(*values, F.collect_set("shingle").alias("shingles"))
-    return signed.select(*keys, "shingles", F.explode(F.array(*bands)).alias("band"))
-
-
 def _notice_table(spark: SparkSession, notices: dict[str, str]) -> DataFrame:
     rows = F.array(*[F.struct(F.lit(k).alias("notice"), F.lit(v).alias("text")) for k, v in notices.items()])
     return spark.range(1).select(F.inline(rows))
@@ -96,45 +75,36 @@ def find_notices(docs: DataFrame, notices: dict[str, str] | None = None, min_sha
     """Documents that hold at least ``min_share`` of a notice's shingles.
 
     Returns ``(doc_id, notice, share, first_word, last_word)``; the last two
-    bound the text windows, counted in words, that hold the notice. Notices
+    bound the words that hold the notice, all copies of it included. Notices
     under five words match nothing. ``notices`` comes with the call, so it is
     small, and its shingles are broadcast.
     """
     table = _notice_table(docs.sparkSession, notices or NOTICES)
-    known = _shingles(table, "notice").select("notice", "place", "shingle")
-    sizes = known.groupBy("notice").agg(F.count_distinct("shingle").alias("size"))
-    # Every window of a notice, at each place; the last ones are shorter.
-    windows = known.join(
-        F.broadcast(known.select("notice", F.col("place").alias("window"))), "notice"
-    ).where("place >= window AND place < window + " + str(WINDOW))
-    notice_bands = _signatures(windows, "notice", "window").select("notice", "band").distinct()
-
-    hits = _shingles(docs.select("doc_id", "text"), "doc_id").join(
-        F.broadcast(known.select("shingle").distinct()), "shingle", "left_semi"
+    shingles = _shingles(table, "notice").select("notice", "shingle").distinct()
+    sizes = shingles.groupBy("notice").agg(F.count("*").alias("size"))
+    known = shingles.join(F.broadcast(sizes), "notice")
+
+    last = F.floor(F.col("place") / F.col("size")).cast("long")
+    in_windows = (
+        _shingles(docs.select("doc_id", "text"), "doc_id")
+        .join(F.broadcast(known), "shingle")
+        .select("doc_id", "notice", "size", "place", "shingle", F.explode(F.array(last, last - 1, last - 2)).alias("window"))
     )
-    last = F.floor(F.col("place") / STRIDE).cast("long")
-    in_windows = hits.select("doc_id", "place", "shingle", F.explode(F.array(last, last - 1)).alias("window"))
-    candidates = (
-        _signatures(in_windows, "doc_id", "window")
-        .join(F.broadcast(notice_bands), "band")
-        .groupBy("doc_id", "window", "notice")
-        .agg(F.first("shingles").alias("shingles"))
+    windows = in_windows.groupBy("doc_id", "notice", "size", "window").agg(
+        F.collect_set("shingle").alias("shingles"), F.min("place").alias("first"), F.max("place").alias("last")
     )
-    held = (
-        candidates.select("doc_id", "window", "notice", F.explode("shingles").alias("shingle"))
-        .join(F.broadcast(known.select("notice", "shingle").distinct()), ["notice", "shingle"])
-        .groupBy("doc_id", "notice")
-        .agg(
-            F.count_distinct("shingle").alias("found"),
-            F.min("window").alias("first_window"),
-            F.max("window").alias("last_window"),
-        )
+    # A notice in scattered parts fills no window; all its parts bound it then.
+    is_full = F.size("shingles") >= min_share * F.col("size")
+    held = windows.groupBy("doc_id", "notice", "size").agg(
+        F.size(F.array_distinct(F.flatten(F.collect_list("shingles")))).alias("found"),
+        F.coalesce(F.min(F.when(is_full, F.col("first"))), F.min("first")).alias("first"),
+        F.coalesce(F.max(F.when(is_full, F.col("last"))), F.max("last")).alias("last"),
     )
     share = F.col("found") / F.col("size")
-    return held.join(F.broadcast(sizes), "notice").where(share >= min_share).select(
+    return held.where(share >= min_share).select(
         "doc_id",
         "notice",
         share.alias("share"),
-        F.greatest(F.lit(0), F.col("first_window") * STRIDE).alias("first_word"),
-        ((F.col("last_window") + 2) * STRIDE + SHINGLE_WORDS - 2).alias("last_word"),
+        F.col("first").cast("long").alias("first_word"),
+        (F.col("last") + SHINGLE_WORDS - 1).cast("long").alias("last_word"),
     )
