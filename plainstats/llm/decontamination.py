@@ -6,6 +6,9 @@ documents are joined by hash with those of the benchmark. A window that matches
 at a different distance from the start of the question belongs to another
 alignment; within one alignment the slots must be consistent, that is, each
 value of the question must stand for one value of the document throughout.
+Capitals alone tell names, so the plain words in lower case are compared as well:
+a copy in other letter case, or after a word that makes its first one look like a
+name, has other templates but the same words.
 A document is contaminated when consistent alignments cover at least
 ``min_share`` of the question's windows.
 
@@ -51,12 +54,29 @@ def template(text: Column) -> Column:
     return F.lower(F.regexp_replace(units, "(?<=[\\p{Ll}0-9,;] )\\p{Lu}\\p{L}*", NAME))
 
 
-def template_windows(texts: DataFrame, key: str) -> DataFrame:
-    """(key, text, place, window): hashed runs of template words, by first word."""
-    words = texts.select(key, "text", F.split(template(F.col("text")), _SEPARATORS).alias("words"))
-    hashed = words.select(key, "text", F.transform("words", lambda word: F.xxhash64(word)).alias("hashes"))
-    windows = hashed.select(key, "text", window_hashes(F.col("hashes"), WINDOW_WORDS).alias("windows"))
-    return exploded_windows(windows, "windows", key, "text")
+def text_windows(texts: DataFrame, key: str) -> DataFrame:
+    """(key, text, place, window): hashed runs of template words and of plain words, by first word.
+
+    Where both are the same there is one row.
+    """
+
+    def hashes(words: Column) -> Column:
+        return F.transform(F.split(words, _SEPARATORS), lambda word: F.xxhash64(word))
+
+    text = F.col("text")
+    hashed = texts.select(key, "text", hashes(template(text)).alias("slots"), hashes(F.lower(text)).alias("plain"))
+    both = hashed.select(
+        key,
+        "text",
+        window_hashes(F.col("slots"), WINDOW_WORDS).alias("slots"),
+        window_hashes(F.col("plain"), WINDOW_WORDS).alias("plain"),
+    )
+    others = F.transform("plain", lambda window, k: F.when(~window.eqNullSafe(F.get("slots", k)), window))
+    joined = both.select(key, "text", F.size("slots").alias("n"), F.concat("slots", others).alias("windows"))
+    place = F.col("place")
+    return exploded_windows(joined, "windows", key, "text", "n").select(
+        key, "text", F.when(place < F.col("n"), place).otherwise(place - F.col("n")).alias("place"), "window"
+    )
 
 
 def _words_at(text: Column, place: Column) -> Column:
@@ -76,7 +96,7 @@ def contaminated(docs: DataFrame, benchmark: DataFrame, min_share: float = MIN_S
         _words_at(F.lower("text"), place).alias("asked"),
     )
     questions = (
-        template_windows(benchmark.select("item_id", trimmed.alias("text")), "item_id")
+        text_windows(benchmark.select("item_id", trimmed.alias("text")), "item_id")
         .select("item_id", place.alias("item_place"), "window", asked.alias("item_words"))
         .dropDuplicates(["item_id", "item_place", "window"])
         .withColumn("has_slots", F.exists("item_words", lambda word: word["slot"] != word["asked"]))
@@ -92,7 +112,7 @@ def contaminated(docs: DataFrame, benchmark: DataFrame, min_share: float = MIN_S
     # Most questions have no slot; only for the others are a document's own words looked up.
     slots = F.when(F.col("has_slots"), F.filter(pairs, lambda pair: pair["is_slot"]))
     aligned = (
-        template_windows(docs.select("doc_id", "text"), "doc_id")
+        text_windows(docs.select("doc_id", "text"), "doc_id")
         .join(broadcast_if_small(questions, MAX_BROADCAST_WINDOWS), "window")
         .select("doc_id", "item_id", (place - F.col("item_place")).alias("shift"), "item_place", slots.alias("slots"))
         .groupBy("doc_id", "item_id", "shift")
