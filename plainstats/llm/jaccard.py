@@ -21,7 +21,7 @@ pairs of different texts that matter for the components are compared in full.
 Words are runs without ASCII whitespace, with A-Z in lower case. A text with
 fewer words than an n-gram has its whole sequence as one; a null text or one
 without words has no n-gram and is linked with nothing. Repeated rows of a
-document are in one class. N-grams are compared by 40-bit hashes.
+document are in one class. N-grams are compared by 64-bit hashes.
 """
 
 from __future__ import annotations
@@ -48,8 +48,6 @@ FREQUENT_SHARE = 1e-5
 #: Class ids that are broadcast at most, 16 bytes each.
 MAX_BROADCAST_CLASSES = 2_000_000
 
-_HASH_BYTES = 5
-
 #: Parity cells of the first comparison and of a finer one for the pairs that pass it.
 _CELLS = 2048
 _FINE_CELLS = 16384
@@ -61,7 +59,7 @@ SETS = "doc_id bigint, class_id bigint, size int, members binary, parity array<b
 
 
 def ngram_hashes(text: str, words: int, hashes: SubstringHashes) -> np.ndarray:
-    """The set of a text's n-grams, as sorted 40-bit numbers."""
+    """The set of a text's n-grams, as sorted 64-bit numbers."""
     data = np.frombuffer(text.encode().lower(), np.uint8)  # bytes: only A-Z change
     starts, ends = word_bounds(data)
     if not len(starts):
@@ -73,17 +71,15 @@ def ngram_hashes(text: str, words: int, hashes: SubstringHashes) -> np.ndarray:
     joined = single[:count]
     for k in range(1, size):
         joined = mixed(joined * np.uint64(5) + single[k : k + count])
-    return np.unique(joined >> np.uint64(64 - 8 * _HASH_BYTES))
+    return np.unique(joined)
 
 
 def _packed(members: np.ndarray) -> bytes:
-    return members.astype("<u8").view(np.uint8).reshape(-1, 8)[:, :_HASH_BYTES].tobytes()
+    return members.astype("<u8").tobytes()
 
 
 def _unpacked(packed: bytes) -> np.ndarray:
-    wide = np.zeros((len(packed) // _HASH_BYTES, 8), np.uint8)
-    wide[:, :_HASH_BYTES] = np.frombuffer(packed, np.uint8).reshape(-1, _HASH_BYTES)
-    return wide.view("<u8").ravel()
+    return np.frombuffer(packed, "<u8")
 
 
 def _parity(members: np.ndarray, cells: int) -> np.ndarray:
@@ -136,7 +132,7 @@ def _frequent(sets: DataFrame, percent: int) -> np.ndarray:
     entries = sets.agg(F.sum(size - F.ceil(size * percent / 100) + 1)).first()[0] or 0
     counts = sets.select("members", "size").mapInPandas(repeated, "ngram bigint, n bigint").groupBy("ngram").agg(F.sum("n").alias("n"))
     found = counts.where(F.col("n") > max(2, float(entries) * FREQUENT_SHARE)).select("ngram").collect()
-    return np.sort(np.array([row["ngram"] for row in found], np.uint64))
+    return np.sort(np.array([row["ngram"] for row in found], np.int64).view(np.uint64))
 
 
 def _first_blocks(sets: DataFrame, percent: int) -> DataFrame:
