@@ -21,8 +21,8 @@ def keep_good(spark: SparkSession, docs: DataFrame, tables_dir: str) -> DataFram
 
 
 def drop_shared_lines(spark: SparkSession, docs: DataFrame, tables_dir: str) -> DataFrame:
-    """Take the repeats of lines that many sites share out of the texts."""
-    return boilerplate.drop_shared_lines(docs)
+    """Take the repeats of lines that many sites share out of the texts, and drop the texts that this empties."""
+    return boilerplate.drop_shared_lines(docs, keep_emptied=False)
 
 
 def drop_near_copies(spark: SparkSession, docs: DataFrame, tables_dir: str) -> DataFrame:

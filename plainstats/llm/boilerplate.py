@@ -58,10 +58,11 @@ def shared_lines(lines: DataFrame, min_sites: int = MIN_SITES) -> DataFrame:
     return clear.unionByName(exact.select("digest", "first"))
 
 
-def drop_shared_lines(docs: DataFrame, min_sites: int = MIN_SITES) -> DataFrame:
+def drop_shared_lines(docs: DataFrame, min_sites: int = MIN_SITES, keep_emptied: bool = True) -> DataFrame:
     """``docs`` with the repeats of boilerplate lines taken out of ``text``.
 
-    Returns every row and column of ``docs``.
+    Returns every row and column of ``docs``; without ``keep_emptied``, the rows
+    of which only blanks remain are left out. Texts that were blank before stay.
     """
     lines = landed(_lines(docs), "line-digests")
     repeats = (
@@ -70,11 +71,12 @@ def drop_shared_lines(docs: DataFrame, min_sites: int = MIN_SITES) -> DataFrame:
         .groupBy(F.col("doc_id").alias("_cut_doc_id"))
         .agg(F.collect_set("place").alias("_cut_places"))
     )
-    return (
-        docs.join(repeats, F.col("doc_id") == F.col("_cut_doc_id"), "left")
-        .withColumn("text", _kept_text(F.col("text"), F.col("_cut_places")))
-        .drop("_cut_doc_id", "_cut_places")
+    cut = docs.join(repeats, F.col("doc_id") == F.col("_cut_doc_id"), "left").withColumn(
+        "text", _kept_text(F.col("text"), F.col("_cut_places"))
     )
+    if not keep_emptied:
+        cut = cut.where(F.col("_cut_places").isNull() | (F.btrim("text", F.lit(_BLANKS)) != ""))
+    return cut.drop("_cut_doc_id", "_cut_places")
 
 
 def _kept_text(text: Column, places: Column) -> Column:
