@@ -9,15 +9,19 @@ from __future__ import annotations
 import os
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from plainstats.llm import (
+    alignment,
     boilerplate,
     bpe,
     credentials,
     decontamination,
     jaccard,
     licences,
+    neighbours,
     passages,
+    phrases,
     quality,
     repeated_bytes,
     repetition,
@@ -82,3 +86,23 @@ def repetition_verdicts(spark: SparkSession, tables_dir: str) -> DataFrame:
 def quality_scores(spark: SparkSession, tables_dir: str) -> DataFrame:
     """A learned quality score per document."""
     return quality.scored(read_table(spark, tables_dir, "documents"), read_table(spark, tables_dir, "labels"))
+
+
+def nearest_vectors(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """The ten nearest vectors of every hundredth one."""
+    vectors = read_table(spark, tables_dir, "embeddings")
+    return neighbours.nearest(vectors, vectors.where(F.col("vec_id") % 100 == 0))
+
+
+def tokenizer_links(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """How the tokens of a byte-level and a sentencepiece vocabulary match in each document."""
+    return alignment.token_links(
+        read_table(spark, tables_dir, "documents"),
+        vocabulary_path("byte_bpe_50k.json"),
+        vocabulary_path("piece_bpe_32k.model"),
+    )
+
+
+def set_phrases(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Phrases per language whose words stand together far more often than by chance."""
+    return phrases.collocations(read_table(spark, tables_dir, "documents"))
