@@ -9,6 +9,7 @@ and counts. Only those partial sums, ``k`` rows per set and batch, go through
 the shuffle; Spark adds them up per cluster. The driver receives ``k`` rows per
 set, computes the new centres and the shift, and starts the next pass from
 the cached points, so the plan does not grow with the number of passes.
+``cached_points`` keeps them for several computations in a row.
 
 A pass moves each centre that received points to their mean; a centre that
 received none stays. The pass's shift is the sum over moved centres of the
@@ -20,6 +21,7 @@ from __future__ import annotations
 
 import sys
 from collections.abc import Iterator, Mapping, Sequence
+from contextlib import contextmanager
 from dataclasses import dataclass, field
 
 import numpy as np
@@ -82,36 +84,59 @@ def _x_names(width: int) -> list[str]:
 
 def with_elements(points: DataFrame, width: int, features: str = "features") -> DataFrame:
     """Points with their coordinates as double columns ``_x0 .. _x{width-1}``."""
+    if set(_x_names(width)) <= set(points.columns):
+        return points
     return points.select("*", *[element(features, i).alias(n) for i, n in enumerate(_x_names(width))])
 
 
+@contextmanager
+def cached_points(
+    points: DataFrame, width: int, keep: Sequence[str] = (), features: str = "features"
+) -> Iterator[DataFrame]:
+    """The coordinates and the columns ``keep`` of ``points``, cached on the executors until the block ends.
+
+    Every function here takes such a frame in place of points with a
+    ``features`` column. What is computed from it must be collected or written
+    within the block.
+    """
+    cached = with_elements(points, width, features).select(*keep, *_x_names(width)).persist()
+    try:
+        yield cached
+    finally:
+        cached.unpersist()
+
+
 # Rows of a batch compared with all centres at once are capped so that the
 # distance matrix stays near 32 MB whatever k is.
 _MAX_DISTANCE_CELLS = 4_000_000
 
 
-def nearest(x: np.ndarray, centres: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
-    """Index of, and squared distance to, the nearest centre for each row of ``x``.
+def sq_distances(x: np.ndarray, centres: np.ndarray) -> Iterator[tuple[slice, np.ndarray]]:
+    """Squared distances of the rows of ``x`` to all centres, a chunk of rows at a time.
 
-    Squares are added in coordinate order; ``argmin`` keeps the first
-    (lowest) index among equal distances. Rows are taken in chunks so the
-    distance matrix stays bounded for large k.
+    Squares are added in coordinate order. Chunks keep the distance matrix
+    bounded for large k.
     """
-    n, k = x.shape[0], centres.shape[0]
-    index = np.zeros(n, dtype=np.int64)
-    best = np.zeros(n)
-    if k == 0 or n == 0:
-        return index, best
-    step = max(1, _MAX_DISTANCE_CELLS // k)
-    for start in range(0, n, step):
+    step = max(1, _MAX_DISTANCE_CELLS // max(1, len(centres)))
+    for start in range(0, len(x), step):
         chunk = x[start : start + step]
-        dist = np.zeros((chunk.shape[0], k))
+        dist = np.zeros((len(chunk), len(centres)))
         for i in range(x.shape[1]):
             diff = chunk[:, i : i + 1] - centres[None, :, i]
             dist += diff * diff
-        j = dist.argmin(axis=1)
-        index[start : start + step] = j
-        best[start : start + step] = dist[np.arange(chunk.shape[0]), j]
+        yield slice(start, start + len(chunk)), dist
+
+
+def nearest(x: np.ndarray, centres: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    """Index of, and squared distance to, the nearest centre for each row of ``x``.
+
+    ``argmin`` keeps the first (lowest) index among equal distances.
+    """
+    index, best = np.zeros(len(x), dtype=np.int64), np.zeros(len(x))
+    if len(centres):
+        for rows, dist in sq_distances(x, centres):
+            index[rows] = dist.argmin(axis=1)
+            best[rows] = dist.min(axis=1)
     return index, best
 
 
@@ -137,47 +162,63 @@ def assign(points: DataFrame, sets: CentreSets, id_col: str = "point_id", featur
                 )
 
     schema = f"{id_col} bigint, model string, cluster int, sq_distance double"
-    return with_elements(points.select(id_col, features), width, features).select(id_col, *names).mapInPandas(label, schema)
+    return with_elements(points, width, features).select(id_col, *names).mapInPandas(label, schema)
 
 
-def partial_sums(points_x: DataFrame, sets: CentreSets, width: int) -> DataFrame:
+def partial_sums(
+    points_x: DataFrame, sets: CentreSets, width: int, by: str | None = None, earlier: CentreSets | None = None
+) -> DataFrame:
     """Per set and cluster: points, coordinate sums and squared distances.
 
     Each batch is reduced in the task to at most ``k`` rows per set before the
-    shuffle. Returns ``model, cluster, n, _s0.., cost``; only clusters that
-    received points appear.
+    shuffle. Returns ``model, cluster, n, _s0.., cost, farthest, relabelled``;
+    only clusters that received points appear. ``cost`` adds up the squared
+    distances and ``farthest`` is the largest. With ``by``, a bigint column
+    without nulls, the sums are kept apart for each of its values.
+    ``relabelled`` counts the points that the centres of ``earlier`` gave to
+    another cluster.
     """
     names = _x_names(width)
     mats = _matrices(sets)
+    before = dict(_matrices(earlier or {}))
 
     def reduce_batches(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
         for batch in batches:
             x = batch[names].to_numpy(dtype=float)
             if not len(x):
                 continue
+            groups, group = np.unique(batch[by], return_inverse=True) if by else (np.zeros(1, int), 0)
             for model, centres in mats:
                 index, dist = nearest(x, centres)
-                k = centres.shape[0]
-                counts = np.bincount(index, minlength=k)
-                sums = np.zeros((k, width))
-                np.add.at(sums, index, x)
-                costs = np.bincount(index, weights=dist, minlength=k)
+                k = len(centres)
+                cell = group * k + index
+                counts = np.bincount(cell, minlength=len(groups) * k)
                 hit = np.nonzero(counts)[0]
-                frame = {"model": model, "cluster": hit.astype("int32"), "n": counts[hit].astype("int64")}
-                frame.update({f"_s{i}": sums[hit, i] for i in range(width)})
-                frame["cost"] = costs[hit]
+                sums, farthest = np.zeros((len(counts), width)), np.zeros(len(counts))
+                np.add.at(sums, cell, x)
+                np.maximum.at(farthest, cell, dist)
+                moved = index != nearest(x, before[model])[0] if model in before else np.zeros(len(x), bool)
+                frame = {by: groups[hit // k]} if by else {}
+                frame |= {"model": model, "cluster": (hit % k).astype("int32"), "n": counts[hit]}
+                frame |= {f"_s{i}": sums[hit, i] for i in range(width)}
+                frame["cost"] = np.bincount(cell, weights=dist, minlength=len(counts))[hit]
+                frame["farthest"] = farthest[hit]
+                frame["relabelled"] = np.bincount(cell, weights=moved, minlength=len(counts))[hit].astype(int)
                 yield pd.DataFrame(frame)
 
-    schema = "model string, cluster int, n bigint, " + ", ".join(f"_s{i} double" for i in range(width)) + ", cost double"
+    keys = [by] if by else []
+    totals = ["n", *[f"_s{i}" for i in range(width)], "cost", "relabelled"]
+    schema = ", ".join(
+        [f"{key} bigint" for key in keys]
+        + ["model string, cluster int, n bigint"]
+        + [f"_s{i} double" for i in range(width)]
+        + ["cost double, farthest double, relabelled bigint"]
+    )
     return (
-        points_x.select(*names)
+        points_x.select(*keys, *names)
         .mapInPandas(reduce_batches, schema)
-        .groupBy("model", "cluster")
-        .agg(
-            F.sum("n").alias("n"),
-            *[F.sum(f"_s{i}").alias(f"_s{i}") for i in range(width)],
-            F.sum("cost").alias("cost"),
-        )
+        .groupBy(*keys, "model", "cluster")
+        .agg(*[F.sum(name).alias(name) for name in totals], F.max("farthest").alias("farthest"))
     )
 
 
@@ -187,43 +228,28 @@ def cluster_sums(points: DataFrame, sets: CentreSets, features: str = "features"
     Only clusters that receive at least one point appear.
     """
     width = _width(sets)
-    sums = partial_sums(with_elements(points.select(features), width, features), sets, width)
+    sums = partial_sums(with_elements(points, width, features), sets, width)
     return sums.select("model", "cluster", "n", F.array(*[F.col(f"_s{i}") for i in range(width)]).alias("total"))
 
 
 def cost(points: DataFrame, sets: CentreSets, features: str = "features") -> DataFrame:
     """Points and total squared distance to the nearest centre per set: ``model, n_points, cost``."""
     width = _width(sets)
-    sums = partial_sums(with_elements(points.select(features), width, features), sets, width)
+    sums = partial_sums(with_elements(points, width, features), sets, width)
     return sums.groupBy("model").agg(F.sum("n").alias("n_points"), F.sum("cost").alias("cost"))
 
 
-# Bytes of coordinates per task and pass that are worth a task of their own.
-_TARGET_PARTITION_BYTES = 128 * 1024 * 1024
-
-
-def _one_wave(cached: DataFrame, width: int) -> DataFrame:
-    """Read cached points in as few tasks as the cluster runs at once.
-
-    Every pass pays a fixed cost per task, so the cached points are read
-    through a narrow ``coalesce`` down to the cluster's parallelism, unless
-    that would put more than about 128 MB of coordinates in one task.
-    """
-    rows = cached.count()
-    try:
-        cores = cached.sparkSession.sparkContext.defaultParallelism
-    except Exception:  # sessions without a SparkContext (Spark Connect)
-        return cached
-    target = max(cores, -(-rows * width * 8 // _TARGET_PARTITION_BYTES))
-    return cached.coalesce(target) if target < cached.rdd.getNumPartitions() else cached
-
-
 @dataclass
 class ModelResult:
-    """Outcome of k-means for one centre set."""
+    """Outcome of k-means for one centre set.
+
+    ``assigned_to`` are the centres that the last pass assigned points to,
+    ``centres`` those it moved them to.
+    """
 
     centres: list[list[float]]
     sizes: list[int]
+    assigned_to: list[list[float]] = field(default_factory=list)
     passes: int = 0
     shift: float | None = None
     moved: int = 0
@@ -238,19 +264,19 @@ def _sq(a: Sequence[float], b: Sequence[float]) -> float:
 def lloyd(
     points: DataFrame,
     sets: CentreSets,
-    threshold: float,
+    threshold: float | None,
     max_iter: int = 100,
     features: str = "features",
 ) -> dict[str, ModelResult]:
     """Run k-means from every centre set until its shift is at most ``threshold``.
 
+    A threshold of None runs until a pass leaves every point in its cluster.
     ``points`` must hold only valid points of the centres' width. They are
-    cached for the duration of the loop, read in about one wave of tasks per
-    pass, and released afterwards. Each pass is
-    one Spark job over all unfinished sets; ``max_iter=0`` returns the given
-    centres unchanged.
+    cached for the loop, unless they come from ``cached_points`` or are read
+    only once. Each pass is one Spark job over all unfinished sets;
+    ``max_iter=0`` returns the given centres unchanged.
     """
-    if threshold < 0:
+    if threshold is not None and threshold < 0:
         raise ValueError("threshold must be non-negative")
     if max_iter < 0:
         raise ValueError("max_iter must be non-negative")
@@ -259,45 +285,42 @@ def lloyd(
         model: ModelResult(centres=[list(map(float, c)) for c in cs], sizes=[0] * len(cs))
         for model, cs in sets.items()
     }
-    cached = with_elements(points.select(features), width, features).select(*_x_names(width)).persist()
-    points_x = _one_wave(cached, width)
-    try:
-        active = [m for m in results if max_iter > 0]
-        while active:
-            current = {m: results[m].centres for m in active}
-            rows = partial_sums(points_x, current, width).collect()
-            by_model: dict[str, dict[int, tuple[int, list[float]]]] = {m: {} for m in active}
-            for r in rows:
-                by_model[r["model"]][int(r["cluster"])] = (
-                    int(r["n"]),
-                    [float(r[f"_s{i}"]) for i in range(width)],
-                )
-            still = []
-            for m in active:
-                res = results[m]
-                shift, moved = 0.0, 0
-                sizes = [0] * len(res.centres)
-                new_centres = [list(c) for c in res.centres]
-                for j, (n, total) in by_model[m].items():
-                    sizes[j] = n
-                    mean = [s / n for s in total]
-                    shift += _sq(res.centres[j], mean)
-                    moved += 1
-                    new_centres[j] = mean
-                res.centres, res.sizes = new_centres, sizes
-                res.passes += 1
-                res.shift, res.moved = shift, moved
-                res.history.append(shift)
-                if shift <= threshold:
-                    res.converged = True
-                elif res.passes < max_iter:
-                    still.append(m)
-            active = still
-    finally:
-        cached.unpersist()
+    points_x = with_elements(points, width, features)
+    if points_x is points or max_iter <= 1:
+        _run_passes(points_x, results, width, threshold, max_iter)
+    else:
+        with cached_points(points, width, features=features) as cached:
+            _run_passes(cached, results, width, threshold, max_iter)
     return results
 
 
+def _run_passes(
+    points_x: DataFrame, results: dict[str, ModelResult], width: int, threshold: float | None, max_iter: int
+) -> None:
+    active = [m for m in results if max_iter > 0]
+    while active:
+        earlier = {m: results[m].assigned_to for m in active if threshold is None and results[m].passes}
+        rows = partial_sums(points_x, {m: results[m].centres for m in active}, width, earlier=earlier).collect()
+        for m in active:
+            res = results[m]
+            res.assigned_to, res.centres = res.centres, list(res.centres)
+            res.sizes, res.shift = [0] * len(res.centres), 0.0
+            own = [row for row in rows if row["model"] == m]
+            for row in own:
+                j, n = row["cluster"], row["n"]
+                mean = [row[f"_s{i}"] / n for i in range(width)]
+                res.shift += _sq(res.centres[j], mean)
+                res.centres[j], res.sizes[j] = mean, n
+            res.moved = len(own)
+            res.passes += 1
+            res.history.append(res.shift)
+            if threshold is None:
+                res.converged = res.passes > 1 and not any(row["relabelled"] for row in own)
+            else:
+                res.converged = res.shift <= threshold
+        active = [m for m in active if not results[m].converged and results[m].passes < max_iter]
+
+
 def results_frame(spark: SparkSession, results: Mapping[str, ModelResult]) -> DataFrame:
     """``model, cluster, centroid, size, passes`` rows from k-means results."""
     rows = [
@@ -309,28 +332,31 @@ def results_frame(spark: SparkSession, results: Mapping[str, ModelResult]) -> Da
     return spark.createDataFrame(rows, schema)
 
 
-def seed_sample(points: DataFrame, k: int, seed: int = 1, id_cols: Sequence[str] = ("point_id",)) -> DataFrame:
+def seed_sample(
+    points: DataFrame, k: int, seed: int = 1, id_cols: Sequence[str] = ("point_id",), width: int | None = None
+) -> DataFrame:
     """``k`` distinct points drawn at random, repeatably: ``cluster, *id_cols, centroid``.
 
     Points are ranked by a seeded 64-bit hash of their identity and the first
     ``k`` are kept; Spark plans this as a distributed top-k, so each task sends
     at most ``k`` rows. Every point can be drawn, and the same seed and input
-    give the same points.
+    give the same points. ``width`` is given for points of ``cached_points``.
     """
     if k < 1:
         raise ValueError("k must be at least 1")
+    features = F.array(*_x_names(width)) if width else F.col("features")
     key = F.xxhash64(F.lit(int(seed)), *[F.col(c) for c in id_cols])
-    top = points.select(*id_cols, F.col("features").alias("centroid"), key.alias("_key")).orderBy(
+    top = points.select(*id_cols, features.alias("centroid"), key.alias("_key")).orderBy(
         "_key", *id_cols
     ).limit(k)
     w = Window.orderBy("_key", *id_cols)
     return top.select((F.row_number().over(w) - 1).cast("int").alias("cluster"), *id_cols, "centroid")
 
 
-def cluster_spread(points: DataFrame, sets: CentreSets, id_col: str = "point_id", features: str = "features") -> DataFrame:
+def cluster_spread(points: DataFrame, sets: CentreSets, features: str = "features") -> DataFrame:
     """How tight each cluster is: ``model, cluster, n, mean_sq_distance, max_sq_distance``."""
-    return assign(points, sets, id_col, features).groupBy("model", "cluster").agg(
-        F.count(F.lit(1)).alias("n"),
-        F.avg("sq_distance").alias("mean_sq_distance"),
-        F.max("sq_distance").alias("max_sq_distance"),
+    width = _width(sets)
+    return partial_sums(with_elements(points, width, features), sets, width).select(
+        "model", "cluster", "n", (F.col("cost") / F.col("n")).alias("mean_sq_distance"),
+        F.col("farthest").alias("max_sq_distance"),
     )

@@ -12,6 +12,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from plainstats.functions.text import initial, word_length
+from plainstats.functions.vectors import POINT_WIDTH
 from plainstats.operators import kmeans, reports, words
 from plainstats.plans import clustering
 from plainstats.sources.staff import register_view
@@ -99,10 +100,10 @@ def cluster_means(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 def kmeans_from_sample(spark: SparkSession, tables_dir: str) -> DataFrame:
     """k-means with four seeds drawn repeatably from the valid points: ``cluster, centroid``."""
-    points = clustering.valid_points(spark, tables_dir)
-    seeds = kmeans.seed_sample(points, SAMPLED_K, clustering.SEED).collect()
-    centres = [[float(x) for x in r["centroid"]] for r in sorted(seeds, key=lambda r: r["cluster"])]
-    result = kmeans.lloyd(points, {"sampled": centres}, threshold=SAMPLED_THRESHOLD)["sampled"]
+    with kmeans.cached_points(clustering.valid_points(spark, tables_dir), POINT_WIDTH, keep=["point_id"]) as points:
+        seeds = kmeans.seed_sample(points, SAMPLED_K, clustering.SEED, width=POINT_WIDTH).collect()
+        centres = [list(row["centroid"]) for row in sorted(seeds, key=lambda row: row["cluster"])]
+        result = kmeans.lloyd(points, {"sampled": centres}, threshold=SAMPLED_THRESHOLD)["sampled"]
     return spark.createDataFrame(
         [(j, [float(x) for x in c]) for j, c in enumerate(result.centres)], "cluster int, centroid array<double>"
     )

@@ -10,15 +10,23 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from plainstats.operators import kmeans
+from plainstats.functions.dates import monday
+from plainstats.functions.vectors import POINT_WIDTH
+from plainstats.operators import cluster_fit, kmeans
 from plainstats.sources.points import clean_points, parse_points, point_rejects
 from plainstats.sources.tables import read_table
+from plainstats.storage import landed
 
 CONVERGENCE_THRESHOLD = 1e-6
 MAX_PASSES = 100
 SEED_SAMPLE_K = 6
 SEED = 1
 
+OUTLIER_SET = "k6"
+
+#: Points that arrived before this day, a Monday, are the base that later weeks are compared with.
+BASE_END = "2026-11-02"
+
 
 def valid_points(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Valid points, one row per point_id: ``point_id, features``."""
@@ -63,29 +71,60 @@ def centroid_shift(spark: SparkSession, tables_dir: str) -> DataFrame:
     return spark.createDataFrame(rows, "model string, shift double, moved int")
 
 
+def _converged(points: DataFrame, sets: kmeans.CentreSets) -> dict[str, kmeans.ModelResult]:
+    return kmeans.lloyd(points, sets, threshold=CONVERGENCE_THRESHOLD, max_iter=MAX_PASSES)
+
+
+def _final_centres(points: DataFrame, sets: kmeans.CentreSets) -> kmeans.CentreSets:
+    return {model: result.centres for model, result in _converged(points, sets).items()}
+
+
 def kmeans_from_seed_centroids(spark: SparkSession, tables_dir: str) -> DataFrame:
     """k-means from every given set to convergence: ``model, cluster, centroid, size, passes``."""
-    results = kmeans.lloyd(
-        valid_points(spark, tables_dir),
-        centre_sets(spark, tables_dir),
-        threshold=CONVERGENCE_THRESHOLD,
-        max_iter=MAX_PASSES,
-    )
+    results = _converged(valid_points(spark, tables_dir), centre_sets(spark, tables_dir))
     return kmeans.results_frame(spark, results)
 
 
 def kmeans_cost_by_k(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Cost of the converged centres of every set: ``model, k, cost, passes``."""
-    points = valid_points(spark, tables_dir)
-    results = kmeans.lloyd(
-        points, centre_sets(spark, tables_dir), threshold=CONVERGENCE_THRESHOLD, max_iter=MAX_PASSES
-    )
-    final = {m: r.centres for m, r in results.items()}
-    meta = spark.createDataFrame(
-        [(m, len(r.centres), r.passes) for m, r in results.items()], "model string, k int, passes int"
+    with kmeans.cached_points(valid_points(spark, tables_dir), POINT_WIDTH) as points:
+        results = _converged(points, centre_sets(spark, tables_dir))
+        final = {model: result.centres for model, result in results.items()}
+        costs = {row["model"]: row["cost"] for row in kmeans.cost(points, final).collect()}
+    rows = [(model, len(result.centres), costs[model], result.passes) for model, result in results.items() if model in costs]
+    return spark.createDataFrame(rows, "model string, k int, cost double, passes int")
+
+
+def kmeans_silhouette(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """How well separated the converged clusters of every set are: ``model, k, silhouette``."""
+    with kmeans.cached_points(valid_points(spark, tables_dir), POINT_WIDTH) as points:
+        return cluster_fit.silhouette(points, _final_centres(points, centre_sets(spark, tables_dir)))
+
+
+def point_outliers(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Every point's distance from its converged k6 cluster, and whether it is an outlier there."""
+    sets = {OUTLIER_SET: centre_sets(spark, tables_dir)[OUTLIER_SET]}
+    with kmeans.cached_points(valid_points(spark, tables_dir), POINT_WIDTH, keep=["point_id"]) as points:
+        centres = _final_centres(points, sets)[OUTLIER_SET]
+        return landed(cluster_fit.outliers(points, centres), "point_outliers")
+
+
+def cluster_drift(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """How the points of each new week fit the clusters of the earlier ones.
+
+    Returns ``model, week_start, n_points, fit_ratio, share_shift``.
+    """
+    base_end = F.datediff(F.lit(BASE_END).cast("date"), F.lit("1970-01-01").cast("date")).cast("bigint")
+    week = monday("arrived_at")
+    # All points of the base share one value.
+    dated = clean_points(read_table(spark, tables_dir, "points")).withColumn("week", F.when(week >= base_end, week).otherwise(0))
+    with kmeans.cached_points(dated, POINT_WIDTH, keep=["week"]) as points:
+        centres = _final_centres(points.where("week = 0"), centre_sets(spark, tables_dir))
+        rows = cluster_fit.drift(points, centres, "week", base_period=0)
+    found = spark.createDataFrame(rows, "model string, week bigint, n_points bigint, fit_ratio double, share_shift double")
+    return found.select(
+        "model", F.date_from_unix_date(F.col("week").cast("int")).alias("week_start"), "n_points", "fit_ratio", "share_shift"
     )
-    costs = kmeans.cost(points, final)
-    return meta.join(costs, "model").select("model", "k", "cost", "passes")
 
 
 def kmeans_seed_sample(spark: SparkSession, tables_dir: str) -> DataFrame:

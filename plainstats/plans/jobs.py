@@ -15,6 +15,7 @@ from datetime import datetime, timezone
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from plainstats.functions.vectors import POINT_WIDTH
 from plainstats.operators import kmeans, words
 from plainstats.plans import clustering
 from plainstats.storage import job_dir
@@ -288,25 +289,18 @@ def run_kmeans(
         lines = read_point_files(spark, input_path).withColumn("line_no", F.monotonically_increasing_id())
     else:
         raise ValueError(f"unknown input_format {input_format!r}")
-    parsed = parse_point_lines(lines)
-    if rejects_path is not None:
-        write_table(
-            parsed.where(F.col("reason").isNotNull()).select("file", "line_no", "line", "reason"),
-            rejects_path,
-            mode="overwrite",
-        )
-    points = parsed.where(F.col("reason").isNull()).select("file", "line_no", "features")
-    if input_format == "csv":
-        points = points.persist()
-    seeds = kmeans.seed_sample(points, int(k), seed, id_cols=("file", "line_no")).collect()
-    if not seeds:
-        raise ValueError("no valid point remains in the input")
-    centres = [[float(x) for x in r["centroid"]] for r in sorted(seeds, key=lambda r: r["cluster"])]
-    try:
+    reason = F.col("reason")
+    parsed = parse_point_lines(lines).withColumn("line", F.when(reason.isNotNull(), F.col("line")))
+    with kmeans.cached_points(parsed, POINT_WIDTH, keep=["file", "line_no", "line", "reason"]) as cached:
+        if rejects_path is not None:
+            rejects = cached.where(reason.isNotNull()).select("file", "line_no", "line", "reason")
+            write_table(rejects, rejects_path, mode="overwrite")
+        points = cached.where(reason.isNull())
+        seeds = kmeans.seed_sample(points, int(k), seed, id_cols=("file", "line_no"), width=POINT_WIDTH).collect()
+        if not seeds:
+            raise ValueError("no valid point remains in the input")
+        centres = [list(row["centroid"]) for row in sorted(seeds, key=lambda row: row["cluster"])]
         result = kmeans.lloyd(points, {"kmeans": centres}, threshold=threshold, max_iter=max_iter)["kmeans"]
-    finally:
-        if input_format == "csv":
-            points.unpersist()
     frame = spark.createDataFrame(
         [(j, [float(x) for x in c]) for j, c in enumerate(result.centres)], CENTROID_SCHEMA
     )
