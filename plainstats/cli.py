@@ -10,11 +10,13 @@ Examples::
     spark-submit plainstats/cli.py kmeans /data/point_lines /results/centroids 6 0.001 \
         --rejects /results/rejected_point_lines
     spark-submit plainstats/cli.py kmeans /data/points.csv /results/centroids 6 0.001 --format csv
-    spark-submit plainstats/cli.py staff-reports /data/staff_lines
+    spark-submit plainstats/cli.py staff-reports "/data/extract/part-m-*" /results/staff
+    spark-submit plainstats/cli.py staff-merge "/data/extract/part-m-*" /stored/staff /results/rejected_staff_lines
 
 Input tables are Parquet; with ``--dir`` the text commands read a folder of
-plain-text files instead, one per source. The session comes from
-``spark-submit``.
+plain-text files instead, one per source. The staff commands read raw extract
+files; ``staff-merge`` updates a table made by ``plainstats.versions``. The
+session comes from ``spark-submit``.
 """
 
 from __future__ import annotations
@@ -45,31 +47,33 @@ def _parser() -> argparse.ArgumentParser:
     k.add_argument("--max-iter", type=int, default=100)
     k.add_argument("--seed", type=int, default=1)
     k.add_argument("--format", choices=("lines", "csv"), default="lines")
-    r = sub.add_parser("staff-reports")
-    r.add_argument("input")
+    r = sub.add_parser("staff-reports", help="write the three employee reports over extract files")
+    r.add_argument("input", help="path or pattern of the files")
+    r.add_argument("output")
     r.add_argument("--first", type=int, default=5)
+    m = sub.add_parser("staff-merge", help="merge extract files into the stored employee table")
+    m.add_argument("input", help="path or pattern of the files")
+    m.add_argument("store")
+    m.add_argument("rejects", help="new folder for rejected lines")
     return p
 
 
 def run(argv: list[str], spark: SparkSession) -> int:
     """Run one command; returns a process exit code."""
-    from plainstats.operators import reports, words
+    from plainstats.operators import words
     from plainstats.plans import jobs
-    from plainstats.sources.files import read_text_dir, write_by_source
-    from plainstats.sources.staff import parse_staff_lines, register_view
-    from plainstats.sources.text_lines import distinct_lines, tokens
+    from plainstats.sources.files import read_numbered_lines, read_text_dir, write_by_source
+    from plainstats.sources.text_lines import distinct_lines
 
     args = _parser().parse_args(argv)
     if args.command in ("word-count", "short-word-count", "avg-word-length"):
-        if args.dir:
-            toks = tokens(read_text_dir(spark, args.input), dedup=False)
-        else:
-            toks = tokens(spark.read.parquet(args.input))
+        # Lines of files have no copies.
+        lines = read_text_dir(spark, args.input) if args.dir else spark.read.parquet(args.input)
         if args.command == "avg-word-length":
-            write_by_source(words.avg_length_by_initial(toks), args.output, order=("initial",))
+            jobs.run_avg_word_length(lines, args.output, dedup=not args.dir)
         else:
             limit = words.SHORT_WORD_MAX_LENGTH if args.command == "short-word-count" else None
-            write_by_source(words.word_counts(toks, max_length=limit), args.output, order=("word",))
+            jobs.run_word_count(lines, args.output, max_length=limit, dedup=not args.dir)
     elif args.command == "land-lines":
         lines = distinct_lines(spark.read.parquet(args.input), ("text", "written_at", "arrived_at"))
         write_by_source(lines, args.output, order=("line_no",))
@@ -80,13 +84,9 @@ def run(argv: list[str], spark: SparkSession) -> int:
         )
         print(f"passes={result.passes} shift={result.shift} converged={result.converged}")
     elif args.command == "staff-reports":
-        staff = register_view(parse_staff_lines(spark.read.parquet(args.input)), "employees")
-        reports.first_n(staff, n=args.first).orderBy("pos").show(truncate=False)
-        reports.first_n_sql(spark, n=args.first).orderBy("pos").show(truncate=False)
-        reports.distinct_count(staff).show()
-        reports.distinct_count_sql(spark).show()
-        reports.count_and_mean(staff).orderBy("job_title").show(100, truncate=False)
-        reports.count_and_mean_sql(spark).orderBy("job_title").show(100, truncate=False)
+        jobs.run_staff_reports(spark, args.input, args.output, first=args.first)
+    elif args.command == "staff-merge":
+        jobs.run_staff_merge(read_numbered_lines(spark, args.input), args.store, args.rejects)
     return 0
 
 

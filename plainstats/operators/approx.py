@@ -74,6 +74,8 @@ def _summarise(capacity: int):
                 summaries[source], cut = _cut(summary, capacity)
                 cuts[source] += cut
         for source, summary in summaries.items():
+            if not summary:  # only blank lines
+                continue
             yield pd.DataFrame(
                 {
                     "source": [source] * len(summary),

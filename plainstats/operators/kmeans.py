@@ -145,7 +145,9 @@ def _matrices(sets: CentreSets) -> list[tuple[str, np.ndarray]]:
     return [(model, np.asarray(cs, dtype=float)) for model, cs in sets.items()]
 
 
-def assign(points: DataFrame, sets: CentreSets, id_col: str = "point_id", features: str = "features") -> DataFrame:
+def assign(
+    points: DataFrame, sets: CentreSets, id_col: str = "point_id", features: str = "features", id_type: str = "bigint"
+) -> DataFrame:
     """Nearest centre of every point in every set: ``point_id, model, cluster, sq_distance``."""
     width = _width(sets)
     names = _x_names(width)
@@ -161,7 +163,7 @@ def assign(points: DataFrame, sets: CentreSets, id_col: str = "point_id", featur
                      "cluster": index.astype("int32"), "sq_distance": dist}
                 )
 
-    schema = f"{id_col} bigint, model string, cluster int, sq_distance double"
+    schema = f"{id_col} {id_type}, model string, cluster int, sq_distance double"
     return with_elements(points, width, features).select(id_col, *names).mapInPandas(label, schema)
 
 

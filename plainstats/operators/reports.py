@@ -29,7 +29,7 @@ DISTINCT_TITLE_COUNT_SQL = """
 SELECT count(*) AS n FROM (SELECT DISTINCT job_title FROM {view})
 """
 TITLE_STATS_SQL = """
-SELECT job_title, count(*) AS n, avg(salary) AS avg_salary FROM {view} GROUP BY job_title
+SELECT job_title, count(*) AS n, sum(salary) / count(salary) AS avg_salary FROM {view} GROUP BY job_title
 """
 
 
@@ -101,9 +101,12 @@ def distinct_count(df: DataFrame, column: str = "job_title", include_null: bool
 def count_and_mean(
     df: DataFrame, key: Sequence[str] = ("job_title",), value: str = "salary", mean_name: str = "avg_salary"
 ) -> DataFrame:
-    """Rows and mean of non-null ``value`` per group: ``*key, n, <mean_name>``."""
+    """Rows and mean of non-null ``value``, a whole number, per group: ``*key, n, <mean_name>``.
+
+    The sum is one of whole numbers, so the mean does not depend on the order of the rows.
+    """
     return df.groupBy(*key).agg(
-        F.count(F.lit(1)).alias("n"), F.avg(value).alias(mean_name)
+        F.count(F.lit(1)).alias("n"), (F.sum(value) / F.count(value)).alias(mean_name)
     )
 
 

@@ -16,14 +16,28 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from plainstats.functions.vectors import POINT_WIDTH
-from plainstats.operators import kmeans, words
-from plainstats.plans import clustering
+from plainstats.operators import kmeans, reports, staff_merge, words
+from plainstats.plans import clustering, staff_reports
 from plainstats.storage import job_dir
-from plainstats.sources.files import read_by_source, write_by_source, write_table
-from plainstats.sources.points import clean_points, parse_point_lines, point_rejects, read_point_files
-from plainstats.sources.staff import parse_staff_lines, staff_line_rejects
+from plainstats.sources.files import (
+    read_by_source,
+    read_numbered_lines,
+    replace_by_source,
+    write_by_source,
+    write_table,
+    write_text_dir,
+)
+from plainstats.sources.points import clean_points, parse_point_lines, point_rejects
+from plainstats.sources.staff import (
+    STAFF_COLUMNS,
+    check_staff_lines,
+    parse_staff_lines,
+    register_view,
+    staff_line_rejects,
+)
 from plainstats.sources.tables import read_table
 from plainstats.sources.text_lines import distinct_lines, token_occurrences, tokens
+from plainstats.versions import create_table, replace_table, stored_table
 
 WORD_COUNT_SCHEMA = "word string, n bigint, source string"
 AVG_LENGTH_SCHEMA = "initial string, avg_length double, source string"
@@ -44,25 +58,16 @@ MERGE_CUTOFFS = ("2026-11-15T00:00:00Z", "2027-02-01T00:00:00Z")
 # Per-source text results -----------------------------------------------------
 
 
-def _with_every_source(results: DataFrame, lines: DataFrame) -> DataFrame:
-    """``results`` plus a row of nulls for every source of the run.
-
-    The row makes the write replace the earlier result of a source that holds
-    no tokens any more. Readers skip it.
-    """
-    return results.unionByName(lines.select("source").distinct(), allowMissingColumns=True)
-
-
-def run_word_count(lines: DataFrame, output: str, max_length: int | None = None) -> None:
+def run_word_count(lines: DataFrame, output: str, max_length: int | None = None, dedup: bool = True) -> None:
     """Count tokens per source and write them partitioned by source."""
-    counts = words.word_counts(tokens(lines), max_length=max_length)
-    write_by_source(_with_every_source(counts, lines), output, order=("word",))
+    counts = words.word_counts(tokens(lines, dedup=dedup), max_length=max_length)
+    replace_by_source(counts, lines, output, order=("word",))
 
 
-def run_avg_word_length(lines: DataFrame, output: str) -> None:
+def run_avg_word_length(lines: DataFrame, output: str, dedup: bool = True) -> None:
     """Mean token length by initial per source, written partitioned by source."""
-    averages = words.avg_length_by_initial(tokens(lines))
-    write_by_source(_with_every_source(averages, lines), output, order=("initial",))
+    averages = words.avg_length_by_initial(tokens(lines, dedup=dedup))
+    replace_by_source(averages, lines, output, order=("initial",))
 
 
 def _text_job(spark: SparkSession, tables_dir: str, name: str) -> tuple[DataFrame, str]:
@@ -74,7 +79,7 @@ def word_count_job(spark: SparkSession, tables_dir: str) -> DataFrame:
     lines, out = _text_job(spark, tables_dir, "word_count")
     path = os.path.join(out, WORD_COUNTS)
     run_word_count(lines, path)
-    return read_by_source(spark, path, WORD_COUNT_SCHEMA).where("word IS NOT NULL").select("source", "word", "n")
+    return read_by_source(spark, path, WORD_COUNT_SCHEMA).select("source", "word", "n")
 
 
 def short_word_count_job(spark: SparkSession, tables_dir: str) -> DataFrame:
@@ -82,7 +87,7 @@ def short_word_count_job(spark: SparkSession, tables_dir: str) -> DataFrame:
     lines, out = _text_job(spark, tables_dir, "short_word_count")
     path = os.path.join(out, SHORT_WORD_COUNTS)
     run_word_count(lines, path, max_length=words.SHORT_WORD_MAX_LENGTH)
-    return read_by_source(spark, path, WORD_COUNT_SCHEMA).where("word IS NOT NULL").select("source", "word", "n")
+    return read_by_source(spark, path, WORD_COUNT_SCHEMA).select("source", "word", "n")
 
 
 def avg_word_length_job(spark: SparkSession, tables_dir: str) -> DataFrame:
@@ -90,9 +95,7 @@ def avg_word_length_job(spark: SparkSession, tables_dir: str) -> DataFrame:
     lines, out = _text_job(spark, tables_dir, "avg_word_length")
     path = os.path.join(out, AVERAGES)
     run_avg_word_length(lines, path)
-    return read_by_source(spark, path, AVG_LENGTH_SCHEMA).where("initial IS NOT NULL").select(
-        "source", "initial", "avg_length"
-    )
+    return read_by_source(spark, path, AVG_LENGTH_SCHEMA).select("source", "initial", "avg_length")
 
 
 def token_table_job(spark: SparkSession, tables_dir: str) -> DataFrame:
@@ -223,6 +226,83 @@ def staff_tsv_rejects_job(spark: SparkSession, tables_dir: str) -> DataFrame:
     return spark.read.schema("file string, line_no bigint, reason string").parquet(os.path.join(out, "rejects"))
 
 
+def run_staff_merge(extract: DataFrame, store: str, rejects: str) -> None:
+    """Merge the extract lines ``file, line_no, line`` into the employee table stored in ``store``.
+
+    Rejected lines are written to the new folder ``rejects`` first; the stored
+    table changes only once its new version is complete.
+    """
+    records = check_staff_lines(extract)
+    write_table(records.where("reason IS NOT NULL").select("file", "line_no", "reason"), rejects)
+    replace_table(staff_merge.merged(stored_table(extract.sparkSession, store), records), store)
+
+
+def staff_extract_merge(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """The employee table after merging the raw extract into it."""
+    out = job_dir(spark, "staff_merge")
+    store = os.path.join(out, "staff")
+    create_table(read_table(spark, tables_dir, "staff").select(*STAFF_COLUMNS), store)
+    run_staff_merge(read_table(spark, tables_dir, "staff_lines"), store, os.path.join(out, "rejects"))
+    return stored_table(spark, store)
+
+
+def staff_extract_changes(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """What merging the raw extract would change; rejected lines are written apart.
+
+    Returns ``emp_id, change, changed_columns``.
+    """
+    records = check_staff_lines(read_table(spark, tables_dir, "staff_lines"))
+    rejected = records.where("reason IS NOT NULL").select("file", "line_no", "reason")
+    write_table(rejected, os.path.join(job_dir(spark, "staff_changes"), "rejects"))
+    return staff_merge.changes(read_table(spark, tables_dir, "staff"), records)
+
+
+STAFF_REPORTS_SCHEMA = (
+    "report string, pos int, fname string, lname string, job_title string, n bigint, avg_salary double"
+)
+
+
+def run_staff_reports(spark: SparkSession, extract: str, output: str, first: int = staff_reports.FIRST_N) -> None:
+    """The three employee reports over raw extract files, each written under ``output``.
+
+    ``extract`` is a path or pattern. The files are read and parsed once; each
+    report is answered through the DataFrame API and through SQL, which must
+    agree.
+    """
+    lines = spark.read.option("lineSep", "\n").text(extract).select(F.col("value").alias("line"))
+    view = f"extract_{uuid.uuid4().hex}"
+    staff = register_view(parse_staff_lines(lines, keep=()), view)
+    try:
+        answers = {
+            "first_five": (reports.first_n(staff, n=first), reports.first_n_sql(spark, view, n=first)),
+            "title_count": (reports.distinct_count(staff), reports.distinct_count_sql(spark, view)),
+            "title_stats": (reports.count_and_mean(staff), reports.count_and_mean_sql(spark, view)),
+        }
+        for name, (answer, sql_answer) in answers.items():
+            write_table(staff_reports.agreed(answer, sql_answer), os.path.join(output, name), mode="overwrite")
+    finally:
+        staff.unpersist()
+        spark.catalog.dropTempView(view)
+
+
+def written_staff_reports(spark: SparkSession, output: str) -> DataFrame:
+    """The reports written by ``run_staff_reports`` as one table; columns a report lacks are null."""
+    found = spark.createDataFrame([], STAFF_REPORTS_SCHEMA)
+    for name in ("first_five", "title_count", "title_stats"):
+        report = spark.read.parquet(os.path.join(output, name)).withColumn("report", F.lit(name))
+        found = found.unionByName(report, allowMissingColumns=True)
+    return found
+
+
+def staff_reports_from_files(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Write the raw extract as files, run the three employee reports over them, and read those back."""
+    out = job_dir(spark, "staff_reports")
+    files = os.path.join(out, "extract")
+    write_text_dir(read_table(spark, tables_dir, "staff_lines"), files, source="file", text="line")
+    run_staff_reports(spark, files, os.path.join(out, "reports"))
+    return written_staff_reports(spark, os.path.join(out, "reports"))
+
+
 # Points and k-means --------------------------------------------------------------
 
 
@@ -269,8 +349,7 @@ def run_kmeans(
     With ``input_format="lines"`` (the default), ``input_path`` is a Parquet
     table of ``file, line_no, line`` and only files ending in ``.csv`` are
     read. With ``input_format="csv"`` it is a comma-separated file or a folder
-    of them, read as text; a line is then identified by its file and its
-    position in the scan, which is stable for a fixed set of files.
+    of them.
 
     Lines are parsed and validated once; lines that are not exactly 8
     numbers are written to ``rejects_path``. Seeds are ``k`` distinct lines
@@ -286,7 +365,7 @@ def run_kmeans(
     if input_format == "lines":
         lines = spark.read.parquet(input_path).where(F.col("file").endswith(".csv"))
     elif input_format == "csv":
-        lines = read_point_files(spark, input_path).withColumn("line_no", F.monotonically_increasing_id())
+        lines = read_numbered_lines(spark, input_path)
     else:
         raise ValueError(f"unknown input_format {input_format!r}")
     reason = F.col("reason")

@@ -7,10 +7,13 @@ lazy DataFrame. Lines delivered more than once are counted once.
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
-from plainstats.operators import approx, words
+from plainstats.functions.dates import monday
+from plainstats.operators import approx, phrases, style, words
 from plainstats.sources.tables import read_table
-from plainstats.sources.text_lines import token_occurrences, tokens
+from plainstats.sources.text_lines import distinct_lines, token_occurrences, tokens
+from plainstats.storage import landed
 
 TOP_WORDS_K = 10
 
@@ -118,3 +121,27 @@ def daily_word_count(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Token occurrences per source and UTC day of writing: ``period_start, source, word, n``."""
     toks = tokens(_lines(spark, tables_dir), by=("source", "written_at"))
     return words.counts_per_period(toks, "1 day")
+
+
+def word_collocations(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """How much more often two words stand side by side than by chance: ``first_word, second_word, n, lift``."""
+    return phrases.lift(landed(phrases.word_pairs(distinct_lines(_lines(spark, tables_dir))), "word_pairs"))
+
+
+def source_keywords(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """The ten words that most set each source apart: ``source, rank, word, n, score``."""
+    return phrases.keywords(landed(word_count(spark, tables_dir), "word_counts"))
+
+
+def source_style_clusters(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Sources grouped by their use of the most frequent words: ``source, cluster, n_tokens``."""
+    shares = style.word_shares(landed(word_count(spark, tables_dir), "word_counts"))
+    return style.style_clusters(landed(shares, "word_shares"))
+
+
+def rising_words(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """The ten words whose use rose most in each week: ``week_start, rank, word, n, n_before, score``."""
+    lines = _lines(spark, tables_dir).withColumn("period", monday("written_at"))
+    counts = landed(words.word_counts(tokens(lines, by=("period",)), by=("period",)), "weekly_word_counts")
+    week = F.date_from_unix_date(F.col("period").cast("int")).alias("week_start")
+    return phrases.rising_words(counts).select(week, "rank", "word", "n", "n_before", "score")

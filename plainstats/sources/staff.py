@@ -60,18 +60,39 @@ def parse_salary(field: Column) -> Column:
     return F.when(field.rlike(SALARY_PATTERN), field.try_cast("int"))
 
 
+def _typed(fields: str) -> list[Column]:
+    """The 11 columns from an array of fields."""
+    values = [F.nullif(F.get(fields, i), F.lit("")) for i in range(len(STAFF_COLUMNS))]
+    return [v.alias(name) for v, name in zip(values[:-1], STAFF_COLUMNS[:-1])] + [parse_salary(values[-1]).alias("salary")]
+
+
 def parse_staff_lines(lines: DataFrame, line: str = "line", keep: tuple[str, ...] = ("file", "line_no")) -> DataFrame:
     """Typed employee rows from raw extract lines: ``*keep`` and the 11 columns.
 
     Every line that is not skipped gives one row, repeats included.
     """
     fields = lines.where(~is_skipped(F.col(line))).select(*keep, _fields(F.col(line)).alias("_f"))
-    values = [F.nullif(F.get("_f", i), F.lit("")) for i in range(len(STAFF_COLUMNS))]
-    return fields.select(
-        *keep,
-        *[v.alias(name) for v, name in zip(values[:-1], STAFF_COLUMNS[:-1])],
-        parse_salary(values[-1]).alias("salary"),
+    return fields.select(*keep, *_typed("_f"))
+
+
+def _unusable_salary(fields: Column) -> Column:
+    field = F.get(fields, len(STAFF_COLUMNS) - 1)
+    return (field != "") & parse_salary(field).isNull()
+
+
+def check_staff_lines(lines: DataFrame) -> DataFrame:
+    """Typed rows and why a record must not enter the employee table: ``file, line_no, *11 columns, reason``.
+
+    The reason is the first that applies of ``fields`` (not 11 of them),
+    ``emp_id`` (none) and ``salary`` (not empty, but no salary), or null.
+    """
+    fields = lines.where(~is_skipped(F.col("line"))).select("file", "line_no", _fields(F.col("line")).alias("_f"))
+    reason = (
+        F.when(F.size("_f") != len(STAFF_COLUMNS), F.lit("fields"))
+        .when(F.get("_f", 0) == "", F.lit("emp_id"))
+        .when(_unusable_salary(F.col("_f")), F.lit("salary"))
     )
+    return fields.select("file", "line_no", *_typed("_f"), reason.alias("reason"))
 
 
 def staff_line_rejects(lines: DataFrame, line: str = "line", keep: tuple[str, ...] = ("file", "line_no")) -> DataFrame:
@@ -82,11 +103,7 @@ def staff_line_rejects(lines: DataFrame, line: str = "line", keep: tuple[str, ..
     still parse; this lists them so that the extract can be fixed.
     """
     f = F.col("_f")
-    salary_field = F.get(f, len(STAFF_COLUMNS) - 1)
-    reason = (
-        F.when(F.size(f) != len(STAFF_COLUMNS), F.lit("fields"))
-        .when((salary_field != "") & parse_salary(salary_field).isNull(), F.lit("salary"))
-    )
+    reason = F.when(F.size(f) != len(STAFF_COLUMNS), F.lit("fields")).when(_unusable_salary(f), F.lit("salary"))
     return (
         lines.where(~is_skipped(F.col(line)))
         .select(*keep, _fields(F.col(line)).alias("_f"))
@@ -101,7 +118,7 @@ def read_staff_tsv(spark: SparkSession, path: str) -> DataFrame:
     This is Spark's own CSV reader (PERMISSIVE mode), for extracts stored as
     files rather than as a table of lines.
     """
-    return spark.read.csv(path, sep="\t", header=False, schema=STAFF_SCHEMA)
+    return spark.read.csv(path, sep="\t", header=False, schema=STAFF_SCHEMA).select(*STAFF_COLUMNS)
 
 
 def register_view(df: DataFrame, name: str = "employees", cache: bool = True) -> DataFrame:

@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+import datetime
 import math
 
 import duckdb
@@ -28,6 +29,8 @@ def _norm_value(v, digits: int):
         return float(f"{float(v):.{digits}g}")
     if isinstance(v, (np.integer,)):
         return int(v)
+    if isinstance(v, datetime.date):
+        v = pd.Timestamp(v)
     if isinstance(v, pd.Timestamp):
         return (v.tz_convert("UTC") if v.tzinfo else v.tz_localize("UTC")).isoformat()
     if v is None or (isinstance(v, float) and math.isnan(v)) or v is pd.NaT:

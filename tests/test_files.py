@@ -4,9 +4,10 @@ from __future__ import annotations
 
 import os
 
+from plainstats import cli
 from plainstats.operators import words
 from plainstats.plans import jobs
-from plainstats.sources.files import read_by_source, read_text_dir, write_by_source
+from plainstats.sources.files import read_by_source, read_numbered_lines, read_text_dir, write_by_source, write_text_dir
 from plainstats.sources.text_lines import tokens
 
 SCHEMA = "word string, n bigint, source string"
@@ -60,10 +61,50 @@ def test_directory_scan_line_endings(spark, scratch_dir):
     assert only_lf == ["a b\r", "c\rd e"]
 
 
-def test_a_source_that_became_blank_loses_its_old_counts(spark, scratch_dir):
+def test_a_source_without_results_loses_its_old_ones(spark, scratch_dir):
+    """The stored table is read without any filter, after runs of the job and of the command line."""
     out = f"{scratch_dir}/counts"
     schema = "source string, line_no bigint, text string"
-    jobs.run_word_count(spark.createDataFrame([("a", 1, "x y"), ("b", 1, "z")], schema), out)
-    jobs.run_word_count(spark.createDataFrame([("a", 1, "  ")], schema), out)
-    rows = read_by_source(spark, out, jobs.WORD_COUNT_SCHEMA).where("word IS NOT NULL").collect()
-    assert [(r["source"], r["word"], r["n"]) for r in rows] == [("b", "z", 1)]
+    odd = ["a b+c", "x/y:z", "100%", "a=b", "été"]
+    first = [(name, 1, "x longword") for name in odd] + [("kept", 1, "z"), ("long", 1, "a")]
+    jobs.run_word_count(spark.createDataFrame([("blank", 1, " ")], schema), out)
+    assert read_by_source(spark, out, jobs.WORD_COUNT_SCHEMA).count() == 0
+    jobs.run_word_count(spark.createDataFrame(first, schema), out, max_length=5)
+    again = spark.createDataFrame([(name, 1, None) for name in odd] + [("long", 1, "longer"), ("new", 1, "")], schema)
+    jobs.run_word_count(again, out, max_length=5)
+    assert [tuple(r) for r in read_by_source(spark, out, jobs.WORD_COUNT_SCHEMA).collect()] == [("z", 1, "kept")]
+    _write(f"{scratch_dir}/corpus/kept", "\n \n")
+    _write(f"{scratch_dir}/corpus/other", "one\n")
+    assert cli.run(["word-count", "--dir", f"{scratch_dir}/corpus", out], spark) == 0
+    assert [tuple(r) for r in spark.read.parquet(out).collect()] == [("one", 1, "other")]
+
+
+def test_a_large_source_becomes_several_files_of_one_name(spark, scratch_dir):
+    lines = spark.range(1, 2001).selectExpr("if(id % 5 = 0, 'x/y +z', 'big') AS source", "id AS line_no", "concat('line ', id, if(id % 7 = 0, '\r', '')) AS text")
+    folder = f"{scratch_dir}/corpus"
+    spark.conf.set("spark.sql.adaptive.coalescePartitions.enabled", "false")
+    try:
+        write_text_dir(lines, folder)
+    finally:
+        spark.conf.unset("spark.sql.adaptive.coalescePartitions.enabled")
+    assert len([name for name in os.listdir(f"{folder}/source=big") if name.startswith("part-")]) > 1
+    found = read_text_dir(spark, folder, line_sep="\n")
+    assert found.exceptAll(lines.select("source", "text")).count() == 0 and found.count() == 2000
+    numbered = read_numbered_lines(spark, folder).collect()
+    for source in ("big", "x/y +z"):
+        own = sorted((r["line_no"], r["line"]) for r in numbered if r["file"] == source)
+        assert [k for k, _ in own] == list(range(1, len(own) + 1))
+        places = [int(line.split()[1]) for _, line in own]
+        assert places == sorted(places)
+
+
+def test_lines_are_numbered_across_blocks(spark, scratch_dir):
+    text = "".join(f"{k}\n" for k in range(1, 3001))
+    _write(f"{scratch_dir}/in/a.csv", text)
+    _write(f"{scratch_dir}/in/b.csv", text)
+    spark.conf.set("spark.sql.files.maxPartitionBytes", "1000")
+    try:
+        found = read_numbered_lines(spark, f"{scratch_dir}/in").collect()
+    finally:
+        spark.conf.unset("spark.sql.files.maxPartitionBytes")
+    assert len(found) == 6000 and all(str(r["line_no"]) == r["line"] for r in found)

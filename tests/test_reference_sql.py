@@ -8,7 +8,7 @@ import pytest
 
 from helpers import duck_for
 from helpers import assert_same_rows, close_rows, rows
-from plainstats.plans import clustering, jobs, staff_reports, text_reports
+from plainstats.plans import clustering, file_scans, jobs, staff_reports, text_reports
 from plainstats.plans.sql import load_sql
 from plainstats.streaming import reports as streaming
 
@@ -67,6 +67,16 @@ EXACT = [
     (text_reports.daily_word_count, "daily_word_counts_per_source"),
     (staff_reports.title_variants, "staff_title_spellings"),
     (clustering.cluster_spread, "cluster_spread_per_model"),
+    (text_reports.word_collocations, "word_pair_lift"),
+    (text_reports.source_keywords, "keywords_per_source"),
+    (text_reports.rising_words, "rising_words_per_week"),
+    (jobs.staff_extract_merge, "staff_after_merge"),
+    (jobs.staff_extract_changes, "staff_changes"),
+    (jobs.staff_reports_from_files, "staff_file_reports"),
+    (file_scans.directory_scan, "lines_per_source"),
+    (file_scans.text_scan, "lines_as_written"),
+    (file_scans.points_csv_scan, "csv_file_points"),
+    (file_scans.points_text_scan, "txt_file_points"),
 ]
 
 # Coordinates summed in a different order differ in the last bits.
