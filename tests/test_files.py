@@ -4,10 +4,14 @@ from __future__ import annotations
 
 import os
 
+from pyspark.sql import functions as F
+
 from plainstats import cli
 from plainstats.operators import words
-from plainstats.plans import jobs
+from plainstats.plans import file_scans, jobs
 from plainstats.sources.files import read_by_source, read_numbered_lines, read_text_dir, write_by_source, write_text_dir
+from plainstats.sources.staff import parse_staff_lines
+from plainstats.sources.tables import read_table
 from plainstats.sources.text_lines import tokens
 
 SCHEMA = "word string, n bigint, source string"
@@ -108,3 +112,12 @@ def test_lines_are_numbered_across_blocks(spark, scratch_dir):
     finally:
         spark.conf.unset("spark.sql.files.maxPartitionBytes")
     assert len(found) == 6000 and all(str(r["line_no"]) == r["line"] for r in found)
+
+
+def test_spark_csv_reader_agrees_with_line_parser_on_clean_lines(spark, tables):
+    lines = read_table(spark, tables, "staff_lines")
+    clean = lines.where(
+        (F.size(F.split("line", "\t")) == 11) & F.col("line").rlike(r"\t-?[0-9]{1,9}\z") & ~F.col("line").contains('"')
+    )
+    want = parse_staff_lines(clean).drop("file", "line_no")
+    assert want.exceptAll(file_scans.tsv_scan(spark, tables)).count() == 0
