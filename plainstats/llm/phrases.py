@@ -1,12 +1,15 @@
 """Find phrases whose words stand together far more often than chance would have it.
 
-Texts are cut into pieces at punctuation and line ends, pieces into words. Each
-task turns the word sequences of its share into automata with counts, one for
-each range of first word pairs; those of one range are united and their counts
-added up, which gives every phrase's occurrences as the weight of its state.
-Counting runs twice: for pairs of frequent words, then for longer sequences of
-which every pair is frequent. What is left out can be part of no frequent
-phrase, so all reported counts are exact.
+Texts are cut into pieces at punctuation and line ends, pieces into words. A
+phrase can only be frequent if the two phrases one word shorter in it are. So
+runs of two words are counted first, then runs of three among the frequent ones,
+and so on: by short hashes, which count some runs together and so can only let
+too many pass. What is left out can be part of no frequent phrase.
+
+Each task then turns the runs that passed into automata with exact counts, one
+for each range of first word pairs; those of one range are united and their
+counts added up, which gives every phrase's occurrences as the weight of its
+state.
 
 The score of a phrase compares its count with those of the two parts it can be
 cut into, at the cut where it stands out least. The parts are looked up by
@@ -20,14 +23,14 @@ grows with the longest stretch of text without any punctuation.
 from __future__ import annotations
 
 import re
-from collections.abc import Callable, Iterator
+from collections.abc import Iterator, Sequence
 
 import numpy as np
 import pandas as pd
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from plainstats.llm.hash_filter import hash_filter
+from plainstats.llm.hash_filter import SHORT, HashFilter, frequent_filter, hash_filter
 from plainstats.llm.hashing import SubstringHashes, mixed
 from plainstats.llm.landing import landed
 from plainstats.llm.transducers import CountTransducer
@@ -52,10 +55,7 @@ _IS_END, _IS_OUTSIDE = np.zeros(256, bool), np.zeros(256, bool)
 _IS_END[list(_ENDS.encode())] = True
 _IS_OUTSIDE[list((_ENDS + _BLANKS).encode())] = True
 
-PHRASES = "lang string, path array<bigint>, n bigint, pair bigint"
-
-#: Which neighbours, given the words of a block, can stand side by side in a frequent phrase.
-Joined = Callable[[np.ndarray], np.ndarray]
+PHRASES = "lang string, path array<bigint>, n bigint"
 
 
 def _blocks(texts: list[str]) -> Iterator[str]:
@@ -88,29 +88,53 @@ def word_hashes(text: str, hashes: SubstringHashes) -> tuple[np.ndarray, np.ndar
     return hashes.of(starts, ends) | np.uint64(1), pieces
 
 
-def _pair_hashes(first: np.ndarray, second: np.ndarray) -> np.ndarray:
-    return mixed(first * np.uint64(5) + second)
+def open_runs(words: np.ndarray, pieces: np.ndarray, filters: Sequence[HashFilter]) -> Iterator[tuple[np.ndarray, np.ndarray]]:
+    """For runs of 2, 3, ... words, by first word: their hashes, and which can be frequent.
+
+    The first filter knows the frequent words, the next one the frequent runs
+    of two words, and so on. There is one step for each filter.
+    """
+    hashes, is_open = words, filters[0](words)
+    is_open, together = is_open[:-1] & is_open[1:], pieces[1:] == pieces[:-1]
+    for size, known in enumerate([*filters[1:], None], 2):
+        hashes = mixed(hashes[:-1] * np.uint64(5) + words[size - 1 :])
+        is_open = is_open & together if size == 2 else is_open[:-1] & is_open[1:]
+        if known:
+            is_open = is_open & known(hashes >> SHORT)
+        yield hashes, is_open
+
+
+def _longer_filter(texts: DataFrame, filters: Sequence[HashFilter], min_count: int, total: int) -> HashFilter:
+    """Knows the runs one word longer than those of the last filter that may occur ``min_count`` times."""
+
+    def runs(batches: Iterator[pd.DataFrame]) -> Iterator[np.ndarray]:
+        hashes = SubstringHashes()
+        for batch in batches:
+            for block in _blocks(batch["text"].tolist()):
+                *_, (found, is_open) = open_runs(*word_hashes(block, hashes), filters)
+                yield found[is_open]
 
+    return frequent_filter(texts.select("text"), runs, min_count, total)
 
-def sequences(words: np.ndarray, joined: np.ndarray, least: int, most: int) -> np.ndarray:
-    """From each word on the run of up to ``most`` joined neighbours, padded with zeros, if it has ``least``."""
-    run, lengths = joined, np.ones(len(words), np.int64)
-    for k in range(1, most):
-        lengths += run
-        run = run & np.append(joined[k:], np.zeros(min(k, len(joined)), bool))
-    starts = np.flatnonzero(lengths >= least)
-    padded = np.append(words, np.zeros(most, np.uint64))
-    places = np.arange(most)
+
+def sequences(words: np.ndarray, pieces: np.ndarray, filters: Sequence[HashFilter]) -> np.ndarray:
+    """From each word on the longest run that can be frequent, if it has two words, padded with zeros."""
+    lengths = np.ones(len(words), np.int64)
+    for _, is_open in open_runs(words, pieces, filters):
+        lengths[: len(is_open)] += is_open
+    starts = np.flatnonzero(lengths > 1)
+    places = np.arange(len(filters) + 1)
+    padded = np.append(words, np.zeros(len(filters), np.uint64))
     return np.where(places < lengths[starts, None], padded[starts[:, None] + places], np.uint64(0))
 
 
-def _count(docs: DataFrame, joined: Joined, least: int, most: int, min_count: int, ranges: int) -> DataFrame:
-    """Phrases of ``least`` to ``most`` words that occur ``min_count`` times or more."""
+def _count(docs: DataFrame, filters: Sequence[HashFilter], min_count: int, ranges: int) -> DataFrame:
+    """Phrases of two words or more, up to one more than there are filters, that occur ``min_count`` times or more."""
 
     def automata(found: dict[str, list[np.ndarray]]) -> Iterator[pd.DataFrame]:
         for lang, parts in found.items():
             rows = np.concatenate(parts)
-            places = (_pair_hashes(rows[:, 0], rows[:, 1]) % np.uint64(ranges)).astype(np.int32)
+            places = (mixed(rows[:, 0] * np.uint64(5) + rows[:, 1]) % np.uint64(ranges)).astype(np.int32)
             order = np.argsort(places, kind="stable")
             numbers, starts = np.unique(places[order], return_index=True)
             packed = [CountTransducer.of_sequences(rows[own]).packed() for own in np.split(order, starts[1:])]
@@ -123,10 +147,7 @@ def _count(docs: DataFrame, joined: Joined, least: int, most: int, min_count: in
         for batch in batches:
             for lang, texts in batch.groupby("lang")["text"]:
                 for block in _blocks(texts.tolist()):
-                    words, pieces = word_hashes(block, hashes)
-                    beside = np.append(pieces[1:] == pieces[:-1], False)[: len(words)]
-                    beside[:-1] &= joined(words)
-                    rows = sequences(words, beside, least, most)
+                    rows = sequences(*word_hashes(block, hashes), filters)
                     found.setdefault(lang, []).append(rows)
                     size += len(rows)
                     if size > SEQUENCES:
@@ -137,12 +158,10 @@ def _count(docs: DataFrame, joined: Joined, least: int, most: int, min_count: in
     def unite(group: pd.DataFrame) -> pd.DataFrame:
         whole = CountTransducer.union([CountTransducer.unpacked(data) for data in group["automaton"]])
         frames = []
-        for length in range(least, most + 1):
+        for length in range(2, len(filters) + 2):
             paths, counts = whole.frequent(length, min_count)
-            pairs = _pair_hashes(paths[:, 0], paths[:, 1]).view(np.int64)
-            paths = pd.Series(list(paths.view(np.int64)), dtype=object)
-            frames.append(pd.DataFrame({"path": paths, "n": counts, "pair": pairs}))
-        return pd.concat(frames).assign(lang=group["lang"].iloc[0])[["lang", "path", "n", "pair"]]
+            frames.append(pd.DataFrame({"path": pd.Series(list(paths.view(np.int64)), dtype=object), "n": counts}))
+        return pd.concat(frames).assign(lang=group["lang"].iloc[0])[["lang", "path", "n"]]
 
     shards = docs.mapInPandas(count, "lang string, place int, automaton binary")
     return shards.groupBy("lang", "place").applyInPandas(unite, PHRASES)
@@ -164,22 +183,11 @@ def frequent_phrases(texts: DataFrame, words: DataFrame, total: int, max_words:
     frequent word; ``total`` is the number of words in the texts.
     """
     ranges = -(-total // SEQUENCES) or 1
-    is_frequent = hash_filter(words, "label")
-
-    def both_frequent(found: np.ndarray) -> np.ndarray:
-        known = is_frequent(found)
-        return known[:-1] & known[1:]
-
-    pairs = landed(_count(texts, both_frequent, 2, 2, min_count, ranges), "pairs")
-    is_frequent_pair = hash_filter(pairs, "pair")
-
-    def frequent_together(found: np.ndarray) -> np.ndarray:
-        return is_frequent_pair(_pair_hashes(found[:-1], found[1:]))
-
-    phrases = words.select("lang", F.array("label").alias("path"), "n").unionByName(pairs.drop("pair"))
-    if max_words > 2:
-        phrases = phrases.unionByName(_count(texts, frequent_together, 3, max_words, min_count, ranges).drop("pair"))
-    return landed(phrases, "phrases")
+    filters = [hash_filter(words, "label")]
+    while len(filters) < max_words - 1:
+        filters.append(_longer_filter(texts, filters, min_count, total))
+    single = words.select("lang", F.array("label").alias("path"), "n")
+    return landed(single.unionByName(_count(texts, filters, min_count, ranges)), "phrases")
 
 
 def _weakest_cut(phrases: DataFrame, totals: DataFrame) -> DataFrame:
