@@ -211,11 +211,12 @@ def running_hourly_word_counts(lines: DataFrame) -> DataFrame:
 def finalised_hourly_word_counts(lines: DataFrame, delay: str = LATE_LINE_DELAY) -> DataFrame:
     """Hourly ``window_start, source, word, n`` that close ``delay`` after their hour.
 
-    The watermark follows writing time: a line written more than ``delay``
-    before the latest writing time seen is too late and is dropped, and an
-    hour is emitted once, when the watermark passes its end.
+    A line that arrives more than ``delay`` after it was written is too late and
+    is dropped, however the lines are dealt into batches. The watermark follows
+    writing time: an hour is emitted once, when the watermark passes its end.
     """
-    marked = lines.withWatermark("written_at", delay).dropDuplicatesWithinWatermark(["source", "line_no"])
+    on_time = lines.where(F.col("arrived_at") <= F.col("written_at") + F.expr(f"INTERVAL {delay}"))
+    marked = on_time.withWatermark("written_at", delay).dropDuplicatesWithinWatermark(["source", "line_no"])
     toks = tokens(marked, by=("source", "written_at"), dedup=False)
     return toks.groupBy(F.window("written_at", "1 hour").alias("window"), "source", "word").agg(
         F.count(F.lit(1)).alias("n")

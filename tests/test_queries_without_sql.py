@@ -6,6 +6,8 @@ import numpy as np
 from pyspark.sql import functions as F
 
 from plainstats.plans import building_blocks, clustering, text_reports
+from plainstats.sources.tables import read_table
+from plainstats.sources.text_lines import distinct_lines, tokens
 from plainstats.streaming import reports as streaming
 
 
@@ -40,6 +42,18 @@ def test_finalised_hours_never_exceed_the_full_counts(spark, tables):
     assert final.count() > 0
 
 
+def test_lines_over_two_hours_late_are_refused(spark, tables):
+    lines = distinct_lines(read_table(spark, tables, "text_lines"), ["text", "written_at", "arrived_at"])
+    in_time = tokens(lines.where("arrived_at <= written_at + INTERVAL 2 HOURS"), by=("source", "written_at"), dedup=False)
+    hour = F.window("written_at", "1 hour").start.alias("window_start")
+    want = in_time.groupBy(hour, "source", "word").agg(F.count("*").alias("n"))
+    final = streaming.hourly_word_count_watermark(spark, tables)
+    assert lines.where("arrived_at > written_at + INTERVAL 2 HOURS").count() > 0
+    assert final.exceptAll(want).count() == 0
+    still_open = want.exceptAll(final).agg(F.min("window_start")).first()[0]
+    assert final.where(F.col("window_start") >= F.lit(still_open)).count() == 0
+
+
 def test_top_words_ties_break_by_code_point(spark, tables):
     rows = text_reports.top_words_per_source(spark, tables).collect()
     by_source: dict = {}
