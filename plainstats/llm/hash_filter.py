@@ -16,6 +16,9 @@ from pyspark.sql import functions as F
 #: 2**26 bits are 8 MB, however many hashes there are.
 BITS = 26
 
+#: Words of the bitmap that the driver gets in one row.
+_ROW_WORDS = 1 << 14
+
 #: Hashes are counted by their upper 40 bits.
 SHORT, _SHORT_BITS = np.uint64(24), 40
 
@@ -45,9 +48,16 @@ def hash_filter(rows: DataFrame, column: str, bits: int = BITS) -> HashFilter:
     united = places.groupBy(F.shiftright("place", 6).alias("word")).agg(
         F.bit_or(F.expr("shiftleft(1L, cast(place & 63 AS int))")).alias("bits")
     )
-    found = united.toPandas()
+    size = min(1 << (bits - 6), _ROW_WORDS)
+
+    def filled(group: pd.DataFrame) -> pd.DataFrame:
+        words = np.zeros(size, np.int64)
+        words[group["word"] % size] = group["bits"]
+        return pd.DataFrame({"part": group["word"].iloc[:1] // size, "words": [words.tobytes()]})
+
     words = np.zeros(1 << (bits - 6), np.uint64)
-    words[found["word"].to_numpy(np.int64)] = found["bits"].to_numpy(np.int64).view(np.uint64)
+    for part, own in united.groupBy(F.floor(F.col("word") / size)).applyInPandas(filled, "part bigint, words binary").collect():
+        words[part * size : (part + 1) * size] = np.frombuffer(own, np.uint64)
     return HashFilter(words)
 
 

@@ -34,7 +34,11 @@ class SubstringHashes:
 
     def read(self, data: np.ndarray) -> None:
         """Take ``data`` (bytes as uint8) as the string to hash substrings of."""
-        n = len(data)
+        self.read_values(_BYTE_VALUES[data])
+
+    def read_values(self, values: np.ndarray) -> None:
+        """Take a sequence of 64-bit values, such as hashes of words, in place of a string."""
+        n = len(values)
         if len(self._powers) < n + 1:
             size = max(n + 1, 2 * len(self._powers))
             for name, base in (("_powers", _BASE), ("_inverses", _INVERSE)):
@@ -42,7 +46,7 @@ class SubstringHashes:
                 factors[0] = 1
                 setattr(self, name, np.cumprod(factors))
         self._sums = np.zeros(n + 1, np.uint64)
-        np.cumsum(_BYTE_VALUES[data] * self._powers[:n], out=self._sums[1:])
+        np.cumsum(values * self._powers[:n], out=self._sums[1:])
 
     def of(self, starts: np.ndarray, ends: np.ndarray) -> np.ndarray:
         """Hashes of ``data[start:end]``."""
@@ -56,6 +60,22 @@ class SubstringHashes:
         return mixed((self._sums[length:] - self._sums[:n]) * self._inverses[:n])
 
 
+def sliding_min(values: np.ndarray, width: int) -> np.ndarray:
+    """The smallest of every ``width`` neighbours."""
+    size, least = 1, values
+    while 2 * size <= width:
+        least = np.minimum(least[:-size], least[size:])
+        size *= 2
+    rest = width - size
+    return np.minimum(least[: len(least) - rest], least[rest:]) if rest else least
+
+
+def char_places(text: str) -> np.ndarray:
+    """The byte at which each character of ``text`` starts in UTF-8, and the length in bytes."""
+    codes = np.frombuffer(text.encode("utf-32-le"), np.uint32)
+    return np.append(0, np.cumsum(1 + (codes >= 0x80) + (codes >= 0x800) + (codes >= 0x10000)))
+
+
 def word_bounds(data: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
     """Starts and ends of the maximal runs without ASCII whitespace."""
     inside = np.zeros(len(data) + 2, np.int8)

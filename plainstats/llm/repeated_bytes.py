@@ -26,7 +26,7 @@ import pandas as pd
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from plainstats.llm.hashing import SubstringHashes, mixed
+from plainstats.llm.hashing import SubstringHashes, mixed, sliding_min
 from plainstats.llm.landing import landed
 from plainstats.llm.sizes import broadcast_if_small
 
@@ -47,21 +47,12 @@ RUNS = "anchor bigint, extent bigint, doc_id bigint, start bigint, windows int,
 RESULT = "doc_id bigint, n_bytes bigint, n_removed bigint, n_spans bigint, kept_sha256 string"
 
 
-def _sliding_min(values: np.ndarray, width: int) -> np.ndarray:
-    size, least = 1, values
-    while 2 * size <= width:
-        least = np.minimum(least[:-size], least[size:])
-        size *= 2
-    rest = width - size
-    return np.minimum(least[: len(least) - rest], least[rest:]) if rest else least
-
-
 def anchored_runs(data: np.ndarray, hashes: SubstringHashes) -> tuple[np.ndarray, ...]:
     """Runs of windows with one anchor: anchor and extent hashes, start, number of windows, distance to the anchor."""
     hashes.read(data)
     grams = hashes.of_length(GRAM)
     keys = (grams >> _PLACE_BITS << _PLACE_BITS) | np.arange(len(grams), dtype=np.uint64)
-    places = (_sliding_min(keys, LENGTH - GRAM + 1) & np.uint64((1 << 24) - 1)).astype(np.int64)
+    places = (sliding_min(keys, LENGTH - GRAM + 1) & np.uint64((1 << 24) - 1)).astype(np.int64)
     start = np.concatenate([[0], np.flatnonzero(np.diff(places)) + 1])
     windows = np.diff(np.append(start, len(places)))
     lead = places[start] - start
