@@ -12,11 +12,13 @@ they share, and when their members are dealt into cells, few cells may differ in
 parity. The other columns are accumulated only for the rest.
 
 Equal sets form one class before any pair is made. In a group of many near
-copies each first meets a few members chosen by hash, and only members of
-different components are paired afterwards, so a group of linked copies costs a
-number of pairs in proportion to its size. Columns whose members are all in one
-component, and columns equal to another one, add nothing and are left out. All
-pairs of different texts that matter for the components are compared in full.
+copies each first meets the member with the fewest rare n-grams, which most are
+likely to be copies of, and only members of different components are paired
+afterwards, so a group of linked copies costs a number of pairs in proportion to
+its size. Columns whose members are all in one component, columns equal to
+another one, and members that no other one of a column can reach add nothing and
+are left out. All pairs of different texts that matter for the components are
+compared in full.
 
 Words are runs without ASCII whitespace, with A-Z in lower case. A text with
 fewer words than an n-gram has its whole sequence as one; a null text or one
@@ -52,9 +54,6 @@ MAX_BROADCAST_CLASSES = 2_000_000
 _CELLS = 2048
 _FINE_CELLS = 16384
 
-#: Members of a group that all others meet first.
-_PIVOTS = 3
-
 SETS = "doc_id bigint, class_id bigint, size int, members binary, parity array<bigint>"
 
 
@@ -74,6 +73,13 @@ def ngram_hashes(text: str, words: int, hashes: SubstringHashes) -> np.ndarray:
     return np.unique(joined)
 
 
+def _parts(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
+    """Some hundred rows at a time, so that the sets made from them take little memory."""
+    for batch in batches:
+        for start in range(0, len(batch), 500):
+            yield batch.iloc[start : start + 500]
+
+
 def _packed(members: np.ndarray) -> bytes:
     return members.astype("<u8").tobytes()
 
@@ -93,9 +99,9 @@ def ngram_sets(docs: DataFrame, words: int) -> DataFrame:
 
     def make(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
         hashes = SubstringHashes()
-        for batch in batches:
+        for part in _parts(batches):
             rows = []
-            for doc_id, text in zip(batch["doc_id"], batch["text"]):
+            for doc_id, text in zip(part["doc_id"], part["text"]):
                 members = ngram_hashes(text or "", words, hashes)
                 packed = _packed(members)
                 class_id = int.from_bytes(blake2b(packed, digest_size=8).digest(), "little", signed=True)
@@ -138,35 +144,35 @@ def _frequent(sets: DataFrame, percent: int) -> np.ndarray:
 def _first_blocks(sets: DataFrame, percent: int) -> DataFrame:
     """The n-grams of the first blocks: frequent ones come last in the order.
 
-    ``left`` counts a set's members from this one on. ``leads`` says that they
-    are enough if this is the first n-gram shared with a set at least as large;
+    ``before`` counts a set's members ahead of this one. ``leads`` says that the rest
+    is enough if this is the first n-gram shared with a set at least as large;
     of two linked sets the smaller one has such an n-gram.
     """
     frequent = _frequent(sets, percent)
 
     def dealt(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
-        for batch in batches:
+        for batch in _parts(batches):
             blocks = [np.zeros(0, np.uint64)]
-            left = [np.zeros(0, np.int32)]
+            before = [np.zeros(0, np.int32)]
             for packed, size in zip(batch["members"], batch["size"]):
                 members = _unpacked(packed)
                 common = np.isin(members, frequent, assume_unique=True)
                 blocks.append(np.concatenate([members[~common], members[common]])[: _first_block_size(size, percent)])
-                left.append(np.arange(size, size - len(blocks[-1]), -1, dtype=np.int32))
+                before.append(np.arange(len(blocks[-1]), dtype=np.int32))
             lengths = [len(block) for block in blocks[1:]]
-            left = np.concatenate(left)
+            before = np.concatenate(before)
             sizes = np.repeat(batch["size"].to_numpy(np.int64), lengths)
             yield pd.DataFrame(
                 {
                     "ngram": np.concatenate(blocks).astype(np.int64),
                     "class_id": np.repeat(batch["class_id"].to_numpy(), lengths),
-                    "left": left,
-                    "leads": (100 + percent) * left.astype(np.int64) >= 2 * percent * sizes,
+                    "before": before,
+                    "leads": (100 + percent) * (sizes - before) >= 2 * percent * sizes,
                 }
             )
 
     return sets.where("size > 0").select("members", "class_id", "size").mapInPandas(
-        dealt, "ngram bigint, class_id bigint, left int, leads boolean"
+        dealt, "ngram bigint, class_id bigint, before int, leads boolean"
     )
 
 
@@ -233,7 +239,7 @@ def _linked(pairs: DataFrame, sets: DataFrame, percent: int) -> DataFrame:
 
 
 def _open_columns(entries: DataFrame) -> DataFrame:
-    """The rows of ``entries(ngram, class_id, left, root)`` that can still join components.
+    """The rows of ``entries(ngram, class_id, before, root)`` that can still join components.
 
     An n-gram whose classes have one root cannot, and of n-grams with the same
     classes the first is enough: more members follow it in every set.
@@ -243,12 +249,20 @@ def _open_columns(entries: DataFrame) -> DataFrame:
         F.max("root").alias("high"),
         F.count("*").alias("n"),
         F.bit_xor(F.xxhash64("class_id")).alias("members"),
-        F.max("left").alias("left"),
+        F.min("before").alias("before"),
     )
-    needed = columns.where("low != high").groupBy("n", "members").agg(F.max_by("ngram", "left").alias("ngram"))
+    needed = columns.where("low != high").groupBy("n", "members").agg(F.min_by("ngram", "before").alias("ngram"))
     return entries.join(needed.select("ngram"), "ngram", "left_semi")
 
 
+def _reachable(entries: DataFrame, percent: int) -> DataFrame:
+    """The rows of ``entries`` that have enough members left for the smallest other set of their column."""
+    least = entries.groupBy("ngram").agg(F.min("size").alias("least"))
+    smallest = F.greatest(F.col("least").cast("long"), F.ceil(F.col("size") * percent / 100))
+    is_enough = (100 + percent) * F.col("left").cast("long") >= percent * (F.col("size") + smallest)
+    return entries.join(least, "ngram").where(is_enough).drop("least")
+
+
 def similar_groups(docs: DataFrame, words: int = WORDS, percent: int = PERCENT) -> DataFrame:
     """One row per document: ``(doc_id, n_shingles, component_id)``.
 
@@ -259,10 +273,12 @@ def similar_groups(docs: DataFrame, words: int = WORDS, percent: int = PERCENT)
     classes = sets.groupBy("class_id").agg(F.first("size").alias("size"), F.first("parity").alias("parity"))
 
     entries = _first_blocks(sets, percent)
-    shared = entries.groupBy("ngram").agg(F.count("*").alias("n"), F.max("leads").alias("leads")).where("n > 1 AND leads")
-    columns = landed(entries.drop("leads").join(shared.drop("leads"), "ngram"), "shared-ngrams")
-    turn = F.xxhash64("class_id", F.pmod("ngram", F.lit(_PIVOTS)))
-    pivots = columns.groupBy("ngram").agg(F.min_by("class_id", turn).alias("first_id"))
+    shared = entries.groupBy("ngram").agg(
+        F.min("class_id").alias("low"), F.max("class_id").alias("high"), F.max("leads").alias("leads")
+    )
+    several = shared.where("low != high AND leads").select("ngram")
+    columns = landed(entries.drop("leads").join(several, "ngram").distinct(), "shared-ngrams")
+    pivots = columns.groupBy("ngram").agg(F.min_by("class_id", F.struct("before", "class_id")).alias("first_id"))
     first = classes.select(*[F.col(c).alias(f"first_{c}") for c in ("class_id", "size", "parity")])
     with_first = (
         columns.join(pivots, "ngram")
@@ -277,15 +293,9 @@ def similar_groups(docs: DataFrame, words: int = WORDS, percent: int = PERCENT)
     links = _linked(with_first, sets, percent)
 
     roots = components(links).withColumnRenamed("node", "class_id")
-    # With two entries the only pair has been compared.
-    rooted = (
-        columns.where("n > 2")
-        .select("ngram", "class_id", "left")
-        .distinct()
-        .join(roots, "class_id", "left")
-        .withColumn("root", F.coalesce("root", "class_id"))
-    )
-    rest = landed(_open_columns(rooted), "open-columns").join(classes, "class_id")
+    rooted = columns.join(roots, "class_id", "left").withColumn("root", F.coalesce("root", "class_id"))
+    open_columns = landed(_open_columns(rooted), "open-columns").join(classes, "class_id")
+    rest = _reachable(open_columns.withColumn("left", F.col("size") - F.col("before")), percent)
     left, right = (rest.select("ngram", *[F.col(c).alias(side + c) for c in ("class_id", "size", "parity", "root", "left")]) for side in ("a_", "b_"))
     across = left.join(right, "ngram").where(
         (F.col("a_class_id") < F.col("b_class_id"))
