@@ -21,7 +21,7 @@ import json
 import re
 from collections.abc import Iterator
 from hashlib import sha256
-from itertools import accumulate
+from itertools import chain
 from typing import NamedTuple
 
 import numpy as np
@@ -30,13 +30,16 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from plainstats.llm.bpe import byte_of_symbol
+from plainstats.llm.hashing import char_places
 from plainstats.llm.landing import landed
 
 #: Between two words that a single blank separates.
 _WORDS = re.compile(r"(?<=\S)(?= \S)")
 
-#: Aligned words kept by a task, some hundred bytes each.
-_KEPT_WORDS = 100_000
+#: Aligned words kept by a task, some hundred bytes each, beside those of the texts at hand.
+_KEPT_WORDS = 200_000
+#: New words that the tokenizers read at once.
+_TOGETHER = 2_000
 
 ALIGNED = "doc_id bigint, n_a bigint, n_b bigint, groups_sha256 string, links array<int>"
 RESULT = (
@@ -54,14 +57,12 @@ class Aligned(NamedTuple):
     links: bytes
 
 
-def token_ends(spans: list[tuple[int, int]], tokens: list[bytes]) -> list[int]:
-    """Where each token ends in bytes, given coarse byte spans and the tokens' own bytes."""
-    ends, at = [], 0
-    for k, (start, end) in enumerate(spans):
-        is_shared = start == end or (k + 1 < len(spans) and spans[k + 1][0] < end)
-        at = at + len(tokens[k]) if is_shared else end
-        ends.append(at)
-    return ends
+def token_ends(spans: np.ndarray, lengths: np.ndarray) -> np.ndarray:
+    """Where each token ends in bytes: at the end of its span or, if others share that, after its own bytes."""
+    starts, ends = spans.T
+    is_shared = starts == ends
+    is_shared[:-1] |= starts[1:] < ends[:-1]
+    return np.where(is_shared, np.cumsum(lengths), ends)
 
 
 class Aligner:
@@ -76,52 +77,88 @@ class Aligner:
         self.pieces = SentencePieceProcessor(model_proto=piece_model)
         symbols = byte_of_symbol()
         vocabulary = json.loads(tokenizer_json)["model"]["vocab"]
-        self.token_bytes = {k: bytes(symbols[c] for c in token) for token, k in vocabulary.items()}
-        self.piece_bytes = [
-            bytes([int(self.pieces.id_to_piece(k)[3:-1], 16)])
-            if self.pieces.is_byte(k)
-            else self.pieces.id_to_piece(k).replace("▁", " ").encode()
-            for k in range(len(self.pieces))
-        ]
-        if max(self.token_bytes) * len(self.piece_bytes) >= 2**31:
+        self.token_bytes = np.full(max(vocabulary.values()) + 1, b"", object)
+        for token, k in vocabulary.items():
+            self.token_bytes[k] = bytes(symbols[c] for c in token)
+        self.piece_bytes = np.empty(len(self.pieces), object)
+        for k in range(len(self.pieces)):
+            piece = self.pieces.id_to_piece(k)
+            self.piece_bytes[k] = bytes([int(piece[3:-1], 16)]) if self.pieces.is_byte(k) else piece.replace("▁", " ").encode()
+        n_ids = max(len(self.token_bytes), len(self.piece_bytes))
+        if n_ids * len(self.piece_bytes) >= 2**31:
             raise ValueError("links of vocabularies of this size do not fit 32 bits")
-        self.known: dict[str, Aligned | None] = {}
-
-    def align_word(self, word: str) -> Aligned | None:
-        """Align ``word``, which begins with a blank; None if its tokens do not spell it."""
-        data = word.encode()
-        first = self.byte_level.encode(word, add_special_tokens=False)
-        second = self.pieces.encode(word[1:], return_type="proto").pieces
-        a, b = first.ids, [piece.id for piece in second]
-        a_bytes, b_bytes = [self.token_bytes[k] for k in a], [self.piece_bytes[k] for k in b]
+        written = np.array([b"%d," % k for k in range(n_ids)])
+        self.written = written.view(np.uint8).reshape(n_ids, -1)  # padded with zeros
+        self.n_digits = np.char.str_len(written) - 1
+        #: The fields of ``Aligned`` by word; plain tuples are no work for the garbage collector.
+        self.known: dict[str, tuple | None] = {}
+
+    def _align_words(self, words: list[str]) -> list[tuple] | None:
+        """Align ``words``, each of which begins with a blank, in one go; None if the tokens do not spell them."""
+        text = "".join(words)
+        data = text.encode()
+        first = self.byte_level.encode(text, add_special_tokens=False)
+        # The second one takes more time a word the longer its texts are.
+        parts = ["".join(words[k : k + 20]) for k in range(0, len(words), 20)]
+        read = [list(own.pieces) for own in self.pieces.encode([part[1:] for part in parts], return_type="proto", num_threads=1)]
+        second = list(chain.from_iterable(read))
+        a, b = np.array(first.ids), np.array([piece.id for piece in second], int)
+        a_bytes, b_bytes = self.token_bytes[a].tolist(), self.piece_bytes[b].tolist()
         if b"".join(a_bytes) != data or b"".join(b_bytes) != data:
             return None
-        places = range(len(data) + 1) if len(data) == len(word) else list(accumulate((len(c.encode()) for c in word), initial=0))
-        a_ends = token_ends([(places[start], places[end]) for start, end in first.offsets], a_bytes)
-        b_ends = token_ends([(piece.begin + 1, piece.end + 1) for piece in second], b_bytes)
-        groups, links, i, j = [], [], 0, 0
-        for end in sorted({*a_ends} & {*b_ends}):
-            p, q = a_ends.index(end, i) + 1, b_ends.index(end, j) + 1
-            groups.append(f"{','.join(map(str, a[i:p]))}|{','.join(map(str, b[j:q]))}")
-            links.append(a[p - 1] * len(self.piece_bytes) + b[q - 1])
-            i, j = p, q
-        return Aligned(len(a), len(b), ";".join(groups), np.array(links, np.int32).tobytes())
-
-    def align(self, text: str) -> Aligned | None:
-        """Align ``text`` with a blank before it."""
-        found = []
-        for word in _WORDS.split(" " + text) if text else ():
-            if word not in self.known:
-                if len(self.known) >= _KEPT_WORDS:
-                    self.known.clear()
-                self.known[word] = self.align_word(word)
-            if self.known[word] is None:
-                return None
-            found.append(self.known[word])
-        if not found:
-            return None
-        n_a, n_b, groups, links = zip(*found)
-        return Aligned(sum(n_a), sum(n_b), ";".join(groups), b"".join(links))
+        a_spans = np.fromiter(chain.from_iterable(first.offsets), int, 2 * len(a)).reshape(-1, 2)
+        shifts = 1 + np.cumsum([0, *(len(part.encode()) for part in parts[:-1])])
+        b_spans = np.array([[piece.begin for piece in second], [piece.end for piece in second]])
+        b_spans = (b_spans + np.repeat(shifts, [len(own) for own in read])).T
+        places = char_places(text)
+        a_ends = token_ends(places[a_spans], np.fromiter(map(len, a_bytes), int, len(a)))
+        b_ends = token_ends(b_spans, np.fromiter(map(len, b_bytes), int, len(b)))
+        b_last = np.searchsorted(b_ends, a_ends)  # both end with the text
+        a_last = np.flatnonzero(b_ends[b_last] == a_ends)
+        b_last, cuts = b_last[a_last], a_ends[a_last]
+        links = (a[a_last] * len(self.piece_bytes) + b[b_last]).astype(np.int32)
+
+        # All ids in the order in which the groups list them; each is followed by a mark.
+        sides = np.concatenate([2 * np.searchsorted(cuts, a_ends), 2 * np.searchsorted(cuts, b_ends) + 1])
+        order = np.argsort(sides, kind="stable")
+        ids, sides = np.concatenate([a, b])[order], np.append(sides[order], -1)
+        marks = np.where(sides[1:] == sides[:-1], ord(","), np.where(sides[:-1] % 2, ord(";"), ord("|")))
+        written = self.written[ids]
+        written[np.arange(len(ids)), self.n_digits[ids]] = marks
+        groups = written[written != 0].tobytes().decode()
+        group_ends = np.cumsum(self.n_digits[ids] + 1)[marks == ord(";")]
+
+        last = np.searchsorted(cuts, places[np.cumsum([len(word) for word in words])])
+        found, n_a, n_b, n_groups, n_chars = [], 0, 0, 0, 0
+        for k, i, j, end in zip(last.tolist(), a_last[last].tolist(), b_last[last].tolist(), group_ends[last].tolist()):
+            found.append((i + 1 - n_a, j + 1 - n_b, groups[n_chars : end - 1], links[n_groups : k + 1].tobytes()))
+            n_a, n_b, n_groups, n_chars = i + 1, j + 1, k + 1, end
+        return found
+
+    def learn(self, words: set[str]) -> None:
+        """Align the words that are not known yet, many at a time unless they end in white space."""
+        new = words - self.known.keys()
+        if len(self.known) + len(new) > _KEPT_WORDS:  # those that come again stay
+            self.known = {word: self.known[word] for word in words & self.known.keys()}
+        plain = [word for word in new if not word[-1].isspace()]
+        for start in range(0, len(plain), _TOGETHER):
+            part = plain[start : start + _TOGETHER]
+            if (found := self._align_words(part)) is not None:
+                self.known.update(zip(part, found))
+        for word in new - self.known.keys():
+            self.known[word] = (self._align_words([word]) or [None])[0]
+
+    def align(self, texts: list[str]) -> Iterator[Aligned | None]:
+        """Align each text with a blank before it."""
+        split = [_WORDS.split(" " + text) if text else [] for text in texts]
+        self.learn(set().union(*split))
+        for words in split:
+            found = [self.known[word] for word in words]
+            if not found or not all(found):
+                yield None
+            else:
+                n_a, n_b, groups, links = zip(*found)
+                yield Aligned(sum(n_a), sum(n_b), ";".join(groups), b"".join(links))
 
 
 def aligned(docs: DataFrame, tokenizer_path: str, piece_model_path: str) -> DataFrame:
@@ -142,8 +179,7 @@ def aligned(docs: DataFrame, tokenizer_path: str, piece_model_path: str) -> Data
             for start in range(0, len(batch), 1000):  # a thousand texts' links at a time
                 part = batch[start : start + 1000]
                 rows = []
-                for doc_id, text in zip(part["doc_id"], part["text"]):
-                    found = aligner.align(text or "")
+                for doc_id, found in zip(part["doc_id"], aligner.align([text or "" for text in part["text"]])):
                     if found is None:
                         rows.append((doc_id, 0, 0, "", np.zeros(0, np.int32)))
                     else:

@@ -86,9 +86,10 @@ def test_links_match_the_tokens_of_whole_texts(spark, texts, vocabularies):
 def test_a_full_store_of_words_changes_nothing(texts, vocabularies, monkeypatch):
     with open(vocabularies[0], encoding="utf-8") as first, open(vocabularies[1], "rb") as second:
         aligner = alignment.Aligner(first.read(), second.read())
-    before = [aligner.align(text or "") for text in texts[:50]]
+    some = [text or "" for text in texts[:50]]
+    before = [found for text in some for found in aligner.align([text])]
     monkeypatch.setattr(alignment, "_KEPT_WORDS", 3)
-    assert [aligner.align(text or "") for text in texts[:50]] == before
+    assert [found for text in some for found in aligner.align([text])] == before == list(aligner.align(some))
 
 
 def test_no_documents(spark, vocabularies):
