@@ -13,7 +13,8 @@ text of which every line goes becomes empty.
 
 from __future__ import annotations
 
-from pyspark.sql import Column, DataFrame
+import pandas as pd
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from plainstats.llm.landing import landed
@@ -25,6 +26,9 @@ SKETCH_BITS = 12
 #: Estimates within this share of the threshold are counted exactly: six standard errors.
 NEAR = 0.1
 
+#: The occurrences of one line are spread over so many tasks.
+_SPLITS = 16
+
 _BLANKS = " \t\n\u000b\f\r"
 
 
@@ -65,21 +69,29 @@ def drop_shared_lines(docs: DataFrame, min_sites: int = MIN_SITES, keep_emptied:
     of which only blanks remain are left out. Texts that were blank before stay.
     """
     lines = landed(_lines(docs), "line-digests")
+    split = F.pmod(F.xxhash64("doc_id"), F.lit(_SPLITS)).alias("split")
+    shared = shared_lines(lines, min_sites).withColumn("split", F.explode(F.sequence(F.lit(0), F.lit(_SPLITS - 1))))
     repeats = (
-        lines.join(shared_lines(lines, min_sites), "digest")
+        lines.select("*", split)
+        .join(shared, ["digest", "split"])
         .where(~F.col("first").eqNullSafe(F.struct("doc_id", "place")))
         .groupBy(F.col("doc_id").alias("_cut_doc_id"))
         .agg(F.collect_set("place").alias("_cut_places"))
     )
+    is_cut = F.col("_cut_places").isNotNull()
+    kept = F.pandas_udf(_kept_texts, "string")(F.when(is_cut, F.col("text")), "_cut_places")
     cut = docs.join(repeats, F.col("doc_id") == F.col("_cut_doc_id"), "left").withColumn(
-        "text", _kept_text(F.col("text"), F.col("_cut_places"))
+        "text", F.when(is_cut, kept).otherwise(F.col("text"))
     )
     if not keep_emptied:
         cut = cut.where(F.col("_cut_places").isNull() | (F.btrim("text", F.lit(_BLANKS)) != ""))
     return cut.drop("_cut_doc_id", "_cut_places")
 
 
-def _kept_text(text: Column, places: Column) -> Column:
-    """``text`` without the lines at ``places`` (null: as it is)."""
-    kept = F.filter(F.split(text, "\n"), lambda line, place: ~F.array_contains(places, place))
-    return F.when(places.isNull(), text).otherwise(F.array_join(kept, "\n"))
+def _kept_texts(texts: pd.Series, places: pd.Series) -> pd.Series:
+    """Each text without the lines at its places; null where there are none."""
+    kept = []
+    for text, own in zip(texts, places):
+        gone = None if own is None else set(own)
+        kept.append(gone and "\n".join(line for k, line in enumerate(text.split("\n")) if k not in gone))
+    return pd.Series(kept, dtype=object)

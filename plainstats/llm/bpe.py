@@ -141,8 +141,10 @@ def encoded(docs: DataFrame, tokenizer_path: str) -> DataFrame:
     def run(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
         codec = FragmentCodec(tokenizer_json)
         for batch in batches:
-            ids = [codec.encode(text or "") for text in batch["text"]]
-            exact = [codec.decode(own) == (text or "") for own, text in zip(ids, batch["text"])]
-            yield pd.DataFrame({"doc_id": batch["doc_id"], "token_ids": ids, "is_exact": exact})
+            for start in range(0, len(batch), 500):  # some hundred texts' ids at a time
+                part = batch.iloc[start : start + 500]
+                ids = [codec.encode(text or "") for text in part["text"]]
+                exact = [codec.decode(own) == (text or "") for own, text in zip(ids, part["text"])]
+                yield pd.DataFrame({"doc_id": part["doc_id"], "token_ids": ids, "is_exact": exact})
 
     return docs.select("doc_id", "text").mapInPandas(run, "doc_id bigint, token_ids array<int>, is_exact boolean")

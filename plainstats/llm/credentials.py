@@ -47,7 +47,7 @@ _PIECE = re.compile(rf"(?<![A-Za-z0-9+]){_UUID}(?![A-Za-z0-9+])|[A-Za-z0-9+]+")
 #: Of random letters and digits, 95% have 1.6 characters a token or fewer; words have over 2.
 MAX_CHARS_PER_TOKEN = 1.6
 
-RESULT = "doc_id bigint, n_assign bigint, n_access bigint, n_hex bigint, n_random bigint, base_sha256 string, spans string"
+RESULT = "doc_id bigint, n_assign bigint, n_access bigint, n_hex bigint, base_sha256 string, spans string, n_random bigint"
 
 
 def _is_known(text: str) -> bool:
@@ -141,8 +141,8 @@ def _scan(ranks_file: bytes, max_ratio: float):
                 extra = random_spans(text, base, n_tokens, max_ratio)
                 kinds = [kind for _, kind, _ in base]
                 rows.append(
-                    (doc_id, kinds.count(0), kinds.count(1), kinds.count(2), len(extra),
-                     sha256(_listed(base).encode()).hexdigest(), _listed(base + extra))
+                    (doc_id, kinds.count(0), kinds.count(1), kinds.count(2), sha256(_listed(base).encode()).hexdigest(),
+                     _listed(base + extra), len(extra))
                 )
             yield pd.DataFrame(rows, columns=[c.split()[0] for c in RESULT.split(", ")])
 
