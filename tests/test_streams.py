@@ -228,3 +228,40 @@ def test_no_line_is_lost_when_files_arrive_out_of_order(spark, scratch_dir):
         frame.select("source", "line_no", "text", at.alias("written_at"), at.alias("arrived_at")).write.mode("append").parquet(folder)
     got = {(r["word"], r["n"]) for r in streaming.word_count_stream(spark, scratch_dir).collect()}
     assert got == {("new", 1), ("old", 1), ("words", 2)}
+
+
+def _state_rows(query):
+    return sum(op["numRowsUpdated"] for progress in query.recentProgress for op in progress["stateOperators"])
+
+
+def _made_up_line(line_no, text, written, arrived):
+    from datetime import datetime
+
+    return ("s", line_no, text, datetime(2026, 10, 1, written), datetime(2026, 10, 1, arrived))
+
+
+LINES = "source string, line_no bigint, text string, written_at timestamp, arrived_at timestamp"
+HOURLY = "window_start timestamp, source string, word string, n bigint"
+
+
+def test_hourly_counts_keep_lines_and_not_words_as_state(spark, scratch_dir):
+    landing, table, ckpt = (os.path.join(scratch_dir, x) for x in ("landing", "table", "ckpt"))
+    key = ("window_start", "source", "word")
+
+    def run():
+        stream = streaming.read_stream(spark, landing + "/*", TEXT_LINE_SCHEMA, files_per_batch=1)
+        query = streaming.start(streaming.running_hourly_word_counts(stream), table, ckpt)
+        query.awaitTermination()
+        return _state_rows(query)
+
+    first = _made_up_line(1, "a b c d e f g h", 9, 9)
+    _land_rows(spark, [first, _made_up_line(2, "a a", 12, 12)], LINES, landing, "0")
+    assert run() == 2
+    # The first line comes again, beside a late one of its hour.
+    _land_rows(spark, [first, _made_up_line(3, "a", 9, 20)], LINES, landing, "1")
+    assert run() == 1
+    rows = streaming.current_rows(spark, table, HOURLY, key, additive=True).collect()
+    got = {(r["window_start"].hour, r["word"]): r["n"] for r in rows}
+    assert got == {(9, "a"): 2, (12, "a"): 2} | {(9, word): 1 for word in "bcdefgh"}
+    streaming.compact_changelog(spark, table, HOURLY, key, additive=True)
+    assert sorted(streaming.current_rows(spark, table, HOURLY, key, additive=True).collect()) == sorted(rows)
\ No newline at end of file
