@@ -266,19 +266,21 @@ def running_hourly_word_counts(lines: DataFrame) -> BatchSummary:
     return BatchSummary(new, _hourly_counts)
 
 
-def finalised_hourly_word_counts(lines: DataFrame, delay: str = LATE_LINE_DELAY) -> DataFrame:
+def finalised_hourly_word_counts(lines: DataFrame, delay: str = LATE_LINE_DELAY) -> BatchSummary:
     """Hourly ``window_start, source, word, n`` that close ``delay`` after their hour.
 
     A line that arrives more than ``delay`` after it was written is too late and
     is dropped, however the lines are dealt into batches. The watermark follows
     writing time: an hour is emitted once, when the watermark passes its end.
+    Until then the state holds its lines, each once; they are counted as they
+    leave it, all lines of an hour in one batch.
     """
     on_time = lines.where(F.col("arrived_at") <= F.col("written_at") + F.expr(f"INTERVAL {delay}"))
-    marked = on_time.withWatermark("written_at", delay).dropDuplicatesWithinWatermark(["source", "line_no"])
-    toks = tokens(marked, by=("source", "written_at"), dedup=False)
-    return toks.groupBy(F.window("written_at", "1 hour").alias("window"), "source", "word").agg(
-        F.count(F.lit(1)).alias("n")
-    ).select(F.col("window.start").alias("window_start"), "source", "word", "n")
+    hour = F.window("written_at", "1 hour").alias("window")
+    closed = on_time.withWatermark("written_at", delay).groupBy(hour, "source", "line_no", "text").agg(
+        F.min("written_at").alias("written_at")
+    )
+    return BatchSummary(closed.select("source", "text", "written_at"), _hourly_counts)
 
 
 def _text_stream(spark: SparkSession, tables_dir: str) -> DataFrame:

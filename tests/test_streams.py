@@ -264,4 +264,16 @@ def test_hourly_counts_keep_lines_and_not_words_as_state(spark, scratch_dir):
     got = {(r["window_start"].hour, r["word"]): r["n"] for r in rows}
     assert got == {(9, "a"): 2, (12, "a"): 2} | {(9, word): 1 for word in "bcdefgh"}
     streaming.compact_changelog(spark, table, HOURLY, key, additive=True)
-    assert sorted(streaming.current_rows(spark, table, HOURLY, key, additive=True).collect()) == sorted(rows)
\ No newline at end of file
+    assert sorted(streaming.current_rows(spark, table, HOURLY, key, additive=True).collect()) == sorted(rows)
+
+
+def test_finalised_hours_keep_lines_and_not_words_as_state(spark, scratch_dir):
+    landing, table, ckpt = (os.path.join(scratch_dir, x) for x in ("landing", "table", "ckpt"))
+    first = _made_up_line(1, "a b c d e f g a", 9, 9)
+    _land_rows(spark, [first, first, _made_up_line(2, "x", 15, 15)], LINES, landing, "0")
+    stream = streaming.read_stream(spark, landing + "/*", TEXT_LINE_SCHEMA, files_per_batch=1)
+    query = streaming.start(streaming.finalised_hourly_word_counts(stream), table, ckpt, output_mode="append")
+    query.awaitTermination()
+    assert _state_rows(query) == 2
+    got = {(r["window_start"].hour, r["word"]): r["n"] for r in spark.read.schema(HOURLY).parquet(table).collect()}
+    assert got == {(9, "a"): 2} | {(9, word): 1 for word in "bcdefg"}
