@@ -115,28 +115,35 @@ def sq_distances(x: np.ndarray, centres: np.ndarray) -> Iterator[tuple[slice, np
     """Squared distances of the rows of ``x`` to all centres, a chunk of rows at a time.
 
     Squares are added in coordinate order. Chunks keep the distance matrix
-    bounded for large k.
+    bounded for large k. Points run along its fastest axis in memory, as they
+    are many and centres may be few.
     """
     step = max(1, _MAX_DISTANCE_CELLS // max(1, len(centres)))
     for start in range(0, len(x), step):
-        chunk = x[start : start + step]
-        dist = np.zeros((len(chunk), len(centres)))
-        for i in range(x.shape[1]):
-            diff = chunk[:, i : i + 1] - centres[None, :, i]
-            dist += diff * diff
-        yield slice(start, start + len(chunk)), dist
+        columns = np.ascontiguousarray(x[start : start + step].T)
+        dist = np.zeros((len(centres), columns.shape[1]))
+        for row, centre in zip(dist, centres):
+            for column, coordinate in zip(columns, centre):
+                diff = column - coordinate
+                diff *= diff
+                row += diff
+        yield slice(start, start + columns.shape[1]), dist.T
 
 
 def nearest(x: np.ndarray, centres: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
     """Index of, and squared distance to, the nearest centre for each row of ``x``.
 
-    ``argmin`` keeps the first (lowest) index among equal distances.
+    The first (lowest) index among equal distances is kept.
     """
     index, best = np.zeros(len(x), dtype=np.int64), np.zeros(len(x))
     if len(centres):
         for rows, dist in sq_distances(x, centres):
-            index[rows] = dist.argmin(axis=1)
-            best[rows] = dist.min(axis=1)
+            least, which = dist[:, 0].copy(), index[rows]
+            for j in range(1, len(centres)):
+                closer = dist[:, j] < least
+                np.copyto(which, j, where=closer)
+                np.minimum(least, dist[:, j], out=least)
+            best[rows] = least
     return index, best
 
 
@@ -196,13 +203,13 @@ def partial_sums(
                 cell = group * k + index
                 counts = np.bincount(cell, minlength=len(groups) * k)
                 hit = np.nonzero(counts)[0]
-                sums, farthest = np.zeros((len(counts), width)), np.zeros(len(counts))
-                np.add.at(sums, cell, x)
+                sums = [np.bincount(cell, weights=column, minlength=len(counts)) for column in x.T]
+                farthest = np.zeros(len(counts))
                 np.maximum.at(farthest, cell, dist)
                 moved = index != nearest(x, before[model])[0] if model in before else np.zeros(len(x), bool)
                 frame = {by: groups[hit // k]} if by else {}
                 frame |= {"model": model, "cluster": (hit % k).astype("int32"), "n": counts[hit]}
-                frame |= {f"_s{i}": sums[hit, i] for i in range(width)}
+                frame |= {f"_s{i}": sums[i][hit] for i in range(width)}
                 frame["cost"] = np.bincount(cell, weights=dist, minlength=len(counts))[hit]
                 frame["farthest"] = farthest[hit]
                 frame["relabelled"] = np.bincount(cell, weights=moved, minlength=len(counts))[hit].astype(int)

@@ -200,3 +200,13 @@ def test_nearest_matches_brute_force_across_chunks():
     full = ((x[:, None, :] - centres[None]) ** 2).sum(-1)
     np.testing.assert_array_equal(idx, full.argmin(1))
     np.testing.assert_allclose(dist, full.min(1), rtol=1e-12)
+
+
+@pytest.mark.parametrize("k", [1, 3, 40])
+def test_nearest_centres_equal_a_plain_search_with_ties(k):
+    rng = np.random.default_rng(k)
+    x, centres = rng.integers(-3, 4, (500, 8)) / 2, rng.integers(-3, 4, (k, 8)) / 2
+    centres[-1] = centres[0]
+    index, dist = kmeans.nearest(x, centres)
+    every = ((x[:, None, :] - centres[None]) ** 2).sum(axis=2)
+    assert (index == every.argmin(axis=1)).all() and (dist == every.min(axis=1)).all()
