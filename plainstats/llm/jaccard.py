@@ -38,14 +38,20 @@ from pyspark.sql import functions as F
 
 from plainstats.llm.components import components
 from plainstats.llm.hashing import SubstringHashes, mixed, word_bounds
-from plainstats.llm.landing import landed
+from plainstats.llm.landing import batches_of, landed
 from plainstats.llm.sizes import broadcast_if_small
 
 WORDS = 5
 PERCENT = 80
 
-#: An n-gram is frequent with more than this share of all entries of the first block, so at most 100,000 are.
-FREQUENT_SHARE = 1e-5
+#: An n-gram is frequent if more documents than this were seen to share it with others of their batch.
+FREQUENT = 16
+
+#: So many of the frequent n-grams, the most frequent ones, are put last in the order. They are 8 bytes each.
+MAX_FREQUENT = 200_000
+
+#: Documents that go to Python at once, so that their texts and sets take little memory.
+_BATCH_ROWS = 1000
 
 #: Class ids that are broadcast at most, 16 bytes each.
 MAX_BROADCAST_CLASSES = 2_000_000
@@ -116,29 +122,39 @@ def _first_block_size(size: int, percent: int) -> int:
     return size - -(-percent * size // 100) + 1
 
 
-def _frequent(sets: DataFrame, percent: int) -> np.ndarray:
-    """N-grams that many first blocks hold when these are filled in order of the hashes.
+def _frequent(sets: DataFrame) -> np.ndarray:
+    """N-grams that many documents hold, the rarest of them first.
 
     Only the order of the n-grams depends on them, not the result, so those
-    that no batch of documents holds twice need no count.
+    that no batch of documents holds twice need no count. Whole sets are counted:
+    where frequent n-grams are put last, any other member can move up into the
+    first block.
     """
 
     def repeated(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
         for batch in batches:
-            blocks = [
-                _unpacked(members)[: _first_block_size(size, percent)]
-                for members, size in zip(batch["members"], batch["size"])
-                if size
-            ]
-            ngrams, counts = np.unique(np.concatenate(blocks or [np.zeros(0, np.uint64)]), return_counts=True)
+            members = [np.zeros(0, np.uint64), *map(_unpacked, batch["members"])]
+            ngrams, counts = np.unique(np.concatenate(members), return_counts=True)
             several = counts > 1
             yield pd.DataFrame({"ngram": ngrams[several].astype(np.int64), "n": counts[several]})
 
-    size = F.col("size")
-    entries = sets.agg(F.sum(size - F.ceil(size * percent / 100) + 1)).first()[0] or 0
-    counts = sets.select("members", "size").mapInPandas(repeated, "ngram bigint, n bigint").groupBy("ngram").agg(F.sum("n").alias("n"))
-    found = counts.where(F.col("n") > max(2, float(entries) * FREQUENT_SHARE)).select("ngram").collect()
-    return np.sort(np.array([row["ngram"] for row in found], np.int64).view(np.uint64))
+    counts = sets.select("members").mapInPandas(repeated, "ngram bigint, n bigint").groupBy("ngram").agg(F.sum("n").alias("n"))
+    most = counts.where(F.col("n") > FREQUENT).orderBy(F.desc("n"), "ngram").limit(MAX_FREQUENT)
+    found = most.toArrow()
+    ngrams, counts = (found[name].to_numpy() for name in ("ngram", "n"))
+    return ngrams[np.lexsort((ngrams, counts))].view(np.uint64)
+
+
+def _frequent_last(members: np.ndarray, ordered: np.ndarray, ranks: np.ndarray) -> np.ndarray:
+    """``members`` with those among the frequent n-grams at the end, by rank.
+
+    ``ordered`` are the frequent n-grams as sorted numbers; the time hardly depends on how many these are.
+    """
+    if not len(ordered):
+        return members
+    places = np.minimum(np.searchsorted(ordered, members), len(ordered) - 1)
+    common = ordered[places] == members
+    return np.concatenate([members[~common], members[common][np.argsort(ranks[places[common]])]])
 
 
 def _first_blocks(sets: DataFrame, percent: int) -> DataFrame:
@@ -148,16 +164,17 @@ def _first_blocks(sets: DataFrame, percent: int) -> DataFrame:
     is enough if this is the first n-gram shared with a set at least as large;
     of two linked sets the smaller one has such an n-gram.
     """
-    frequent = _frequent(sets, percent)
+    frequent = _frequent(sets)
+    ranks = np.argsort(frequent)
+    ordered = frequent[ranks]
 
     def dealt(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
         for batch in _parts(batches):
             blocks = [np.zeros(0, np.uint64)]
             before = [np.zeros(0, np.int32)]
             for packed, size in zip(batch["members"], batch["size"]):
-                members = _unpacked(packed)
-                common = np.isin(members, frequent, assume_unique=True)
-                blocks.append(np.concatenate([members[~common], members[common]])[: _first_block_size(size, percent)])
+                members = _frequent_last(_unpacked(packed), ordered, ranks)
+                blocks.append(members[: _first_block_size(size, percent)])
                 before.append(np.arange(len(blocks[-1]), dtype=np.int32))
             lengths = [len(block) for block in blocks[1:]]
             before = np.concatenate(before)
@@ -269,6 +286,11 @@ def similar_groups(docs: DataFrame, words: int = WORDS, percent: int = PERCENT)
     ``n_shingles`` is the size of its set, ``component_id`` the smallest
     ``doc_id`` that links lead to, its own included.
     """
+    with batches_of(docs.sparkSession, _BATCH_ROWS):
+        return _similar_groups(docs, words, percent)
+
+
+def _similar_groups(docs: DataFrame, words: int, percent: int) -> DataFrame:
     sets = landed(ngram_sets(docs, words), "ngram-sets")
     classes = sets.groupBy("class_id").agg(F.first("size").alias("size"), F.first("parity").alias("parity"))
 
